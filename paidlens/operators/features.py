@@ -90,3 +90,8 @@ SELECT billing_provider_npi_num, hcpcs_code, claim_from_month,
        ln(1 + CASE WHEN total_paid < 0 THEN 0.0 ELSE total_paid END) AS log_total_paid_target
 FROM provider_spending
 """
+
+LOAD_SPENDING_TABLE_SQL = """
+SELECT billing_provider_npi_num, hcpcs_code, claim_from_month, total_unique_beneficiaries, total_claims, total_paid
+FROM provider_spending
+"""

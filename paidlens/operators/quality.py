@@ -209,3 +209,23 @@ SELECT billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, year, m
        total_unique_beneficiaries, total_claims, total_paid, event_at AS updated_at, source
 FROM r WHERE rn = 1 AND NOT is_delete
 """
+
+
+CLEAN_SPENDING_SQL = f"""
+WITH p AS (SELECT *, {YEAR_SQL} AS year, {MONTH_SQL} AS month FROM provider_spending)
+SELECT billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_from_month,
+       total_unique_beneficiaries, total_claims, total_paid, loaded_at, year, month
+FROM p
+WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND hcpcs_code IS NOT NULL AND trim(hcpcs_code) <> ''
+  AND total_paid IS NOT NULL
+"""
+
+LATEST_UPSERT_CORRECTIONS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (
+             PARTITION BY billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_from_month
+             ORDER BY corrected_at DESC, correction_id DESC) AS rn
+           FROM spending_corrections)
+SELECT billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_from_month,
+       total_unique_beneficiaries, total_claims, total_paid, corrected_at, correction_id
+FROM r WHERE rn = 1 AND lower(trim(action)) = 'upsert'
+"""

@@ -283,3 +283,13 @@ SELECT a.year, a.month, a.total_paid, b.total_paid AS prev_total_paid,
             THEN (a.total_paid - b.total_paid) / abs(b.total_paid) * 100 END AS change_pct
 FROM o a LEFT JOIN o b ON b.ord = a.ord - 1
 """
+
+
+MONTHLY_VOLUME_REPORTS_SQL = f"""
+WITH m AS ({MONTHLY_THROUGHPUT_SQL}),
+s AS (SELECT avg(num_records) AS mu, stddev_samp(num_records) AS sd FROM m)
+SELECT m.*, CASE WHEN s.sd IS NOT NULL AND m.num_records > s.mu + 2 * s.sd THEN 1 ELSE 0 END AS is_anomaly,
+       sum(num_records) OVER (ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cumulative_records
+FROM m, s
+"""

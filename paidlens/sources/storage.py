@@ -7,11 +7,17 @@ never on a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster an unset folder is an error. A ``local`` session without
+    one gets a scratch folder of its own, since all its tasks share a disk.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -20,7 +26,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        # A single-machine session has no shared storage to name; its own scratch folder serves.
+        root = tempfile.mkdtemp(prefix="paidlens-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
