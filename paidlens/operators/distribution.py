@@ -10,25 +10,44 @@ from pyspark.sql import functions as F
 
 from paidlens.functions.periods import claim_year, clean_code
 from paidlens.operators.features import YEAR_SQL
+from paidlens.sources.storage import cut_lineage
 
 QUANTILES = (("p50", "0.5"), ("p90", "0.9"), ("p99", "0.99"))
 
 
-def paid_quantiles_by_year(spending: DataFrame, quantiles: Sequence[tuple[str, str]] = QUANTILES) -> DataFrame:
+def paid_quantiles_by_year(spending: DataFrame, quantiles: Sequence[tuple[str, str]] = QUANTILES,
+                           partitions: int | None = None) -> DataFrame:
     """Exact lower quantiles of row payments per claim year, without interpolation.
 
     The ``p`` quantile is the smallest value v with at least ``p * n`` values
-    <= v. Rows are first collapsed to one row per distinct (year, value) with
-    its multiplicity, so the ordered running count per year scans distinct
-    amounts rather than rows; the ranks are compared as exact decimals.
+    <= v; ranks are compared as exact decimals. The running count is computed
+    in parallel, never one task per year:
+
+    1. collapse rows to one row per distinct (year, value) with its count;
+    2. range-partition those rows by (year, value) and checkpoint them, so
+       each partition holds one contiguous slice of the ordering;
+    3. total each (partition, year) slice; the running sum over that small
+       table (at most partitions x years rows) gives each slice's offset;
+    4. inside each slice, offset + running count is the global rank.
     """
+    spark = spending.sparkSession
     vals = spending.select(claim_year().alias("year"), F.col("total_paid").alias("v")).where(
         F.col("year").isNotNull() & F.col("v").isNotNull()
     )
     counts = vals.groupBy("year", "v").agg(F.count(F.lit(1)).alias("c"))
-    w_all = Window.partitionBy("year")
-    w_run = w_all.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"cum": F.sum("c").over(w_run), "n": F.sum("c").over(w_all)})
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = cut_lineage(counts.repartitionByRange(n_parts, "year", "v").withColumn("slice", F.spark_partition_id()))
+    totals = slices.groupBy("slice", "year").agg(F.sum("c").alias("t"))
+    before = Window.partitionBy("year").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "slice", "year",
+        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
+        F.sum("t").over(Window.partitionBy("year")).alias("n"),
+    )
+    # One row per (slice, year): bounded by the partition count times the distinct years.
+    ranked = slices.join(F.broadcast(offsets), ["slice", "year"])
+    running = Window.partitionBy("slice", "year").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("cum", F.col("offset") + F.sum("c").over(running))
     aggs = [F.first("n").alias("n")]
     for name, p in quantiles:
         target = F.ceil(F.lit(Decimal(p)) * F.col("n"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from paidlens.operators import quality, rankings, volume
 from paidlens.operators.encoding import (
     as_array,
     code_index_table,
+    code_indexer,
     complete_numeric,
+    fit_feature_model,
     numeric_vector,
     one_hot_rows,
 )
@@ -256,8 +259,7 @@ def run_service_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_service_code_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     spending = _spending(spark, data_dir)
-    data = modeling_data(spark, data_dir)
-    return one_hot_rows(spending, data.feature_model.stages[0])
+    return one_hot_rows(spending, code_indexer().fit(spending))
 
 
 def run_numeric_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,14 +269,12 @@ def run_numeric_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_full_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    assembled = data.feature_model.transform(add_spending_features(_spending(spark, data_dir)))
+    assembled = feature_model(spark, data_dir).transform(add_spending_features(_spending(spark, data_dir)))
     return assembled.select("year", "month", "hcpcs_code", as_array("raw_features").alias("features"), LABEL)
 
 
 def run_scaled_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    assembled = data.feature_model.transform(add_spending_features(_spending(spark, data_dir)))
+    assembled = feature_model(spark, data_dir).transform(add_spending_features(_spending(spark, data_dir)))
     return assembled.select("year", "month", "hcpcs_code", as_array("features").alias("scaled_features"), LABEL)
 
 
@@ -316,6 +316,7 @@ def run_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ modelling
 
 
+_FEATURES: dict[tuple[str, str], PipelineModel] = {}
 _DATA: dict[tuple[str, str], modeling.ModelingData] = {}
 _RUNS: dict[tuple[str, str], modeling.ModelingRun] = {}
 
@@ -324,11 +325,20 @@ def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
+def feature_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Code index (all rows) and scaler (all assembled rows) for ``data_dir``, fitted once per session."""
+    key = _key(spark, data_dir)
+    if key not in _FEATURES:
+        _FEATURES[key] = fit_feature_model(add_spending_features(_spending(spark, data_dir)))
+    return _FEATURES[key]
+
+
 def modeling_data(spark: SparkSession, data_dir: str) -> modeling.ModelingData:
     """Feature stages and checkpointed sample for ``data_dir``, prepared once per session."""
     key = _key(spark, data_dir)
     if key not in _DATA:
-        _DATA[key] = modeling.prepare_modeling_data(_spending(spark, data_dir))
+        _DATA[key] = modeling.prepare_modeling_data(_spending(spark, data_dir),
+                                                    feature_model=feature_model(spark, data_dir))
     return _DATA[key]
 
 
@@ -342,6 +352,7 @@ def modeling_run(spark: SparkSession, data_dir: str) -> modeling.ModelingRun:
 
 def forget_fitted() -> None:
     """Drop shared modelling runs so the next job prepares and fits afresh."""
+    _FEATURES.clear()
     _DATA.clear()
     _RUNS.clear()
 

@@ -110,11 +110,12 @@ class ModelingRun:
 
 def prepare_modeling_data(spending: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8,
                           seed: int = 42, partitions: int | None = None,
-                          numeric: Sequence[str] = NUMERIC_FEATURES) -> ModelingData:
-    """Fit the feature stages on all rows, then build and checkpoint the split sample."""
+                          numeric: Sequence[str] = NUMERIC_FEATURES,
+                          feature_model: PipelineModel | None = None) -> ModelingData:
+    """Fit the feature stages on all rows (unless given), then build and checkpoint the split sample."""
     spark = spending.sparkSession
     feats = add_spending_features(spending)
-    feature_model = fit_feature_model(feats, numeric)
+    feature_model = feature_model or fit_feature_model(feats, numeric)
     sampled = keyed_split(keyed_sample(feats.where(complete_numeric(numeric)), fraction, seed), train_fraction, seed)
     assembled = feature_model.transform(sampled).select(*SAMPLE_COLUMNS)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
