@@ -12,8 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +84,45 @@ def fit_feature_model(features_df: DataFrame, numeric: Sequence[str] = NUMERIC_F
     return Pipeline(stages=feature_stages(numeric)).fit(features_df)
 
 
+def fit_feature_model_one_pass(features_df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
+                               code: str = CODE) -> PipelineModel:
+    """The same stages as :func:`fit_feature_model`, fitted from one aggregation.
+
+    A rollup over the code gives, in a single scan: each code's row count
+    (the index), each code's count among assembled rows (an indicator slot's
+    sample deviation is sqrt(c (N - c) / (N (N - 1))) for c of N rows), and the
+    sample deviations of the numeric slots over assembled rows. No K + 7 wide
+    vector is built for the fit; only K codes and K + 7 numbers reach the
+    driver. Scaling multiplies by 1 / deviation (0 for a constant slot).
+    """
+    ok = complete_numeric(numeric)
+    aggs = [
+        F.grouping_id(code).alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(ok, 1)).alias("complete"),
+    ]
+    aggs += [F.stddev_samp(F.when(ok, F.col(c).cast("double"))).alias(f"sd_{i}") for i, c in enumerate(numeric)]
+    stats = features_df.rollup(code).agg(*aggs).collect()
+    per_code = [r for r in stats if r["gid"] == 0]
+    total = next(r for r in stats if r["gid"] == 1)
+    ranked = sorted((r for r in per_code if r[code] is not None), key=lambda r: (-r["rows"], r[code]))
+    labels = [r[code] for r in ranked]
+    n = total["complete"]
+    null_complete = sum(r["complete"] for r in per_code if r[code] is None)
+
+    def indicator_sd(c: int) -> float:
+        return math.sqrt(c * (n - c) / (n * (n - 1))) if n > 1 else 0.0
+
+    sds = [total[f"sd_{i}"] or 0.0 for i in range(len(numeric))]
+    sds += [indicator_sd(r["complete"]) for r in ranked] + [indicator_sd(null_complete)]
+    inverse = Vectors.dense([1.0 / s if s > 0 else 0.0 for s in sds])
+    indexer = StringIndexerModel.from_labels(labels, inputCol=code, outputCol="hcpcs_index", handleInvalid="keep")
+    encoder = code_one_hot().fit(indexer.transform(features_df.limit(0)))
+    assembler = VectorAssembler(inputCols=[*numeric, "hcpcs_encoded"], outputCol="raw_features", handleInvalid="skip")
+    scaler = ElementwiseProduct(scalingVec=inverse, inputCol="raw_features", outputCol="features")
+    return PipelineModel(stages=[indexer, encoder, assembler, scaler])
+
+
 def code_labels(model: PipelineModel) -> list[str]:
     """Codes in index order (index i -> labels[i]); index K means NULL or unseen."""
     return list(model.stages[0].labels)

@@ -26,7 +26,7 @@ from paidlens.operators.encoding import (
     code_index_table,
     code_indexer,
     complete_numeric,
-    fit_feature_model,
+    fit_feature_model_one_pass,
     numeric_vector,
     one_hot_rows,
 )
@@ -329,7 +329,7 @@ def feature_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Code index (all rows) and scaler (all assembled rows) for ``data_dir``, fitted once per session."""
     key = _key(spark, data_dir)
     if key not in _FEATURES:
-        _FEATURES[key] = fit_feature_model(add_spending_features(_spending(spark, data_dir)))
+        _FEATURES[key] = fit_feature_model_one_pass(add_spending_features(_spending(spark, data_dir)))
     return _FEATURES[key]
 
 

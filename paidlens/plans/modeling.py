@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from paidlens.operators.encoding import (
     code_labels,
     complete_numeric,
-    fit_feature_model,
+    fit_feature_model_one_pass,
     slot_codes,
     slot_names,
 )
@@ -115,7 +115,7 @@ def prepare_modeling_data(spending: DataFrame, fraction: float = 0.05, train_fra
     """Fit the feature stages on all rows (unless given), then build and checkpoint the split sample."""
     spark = spending.sparkSession
     feats = add_spending_features(spending)
-    feature_model = feature_model or fit_feature_model(feats, numeric)
+    feature_model = feature_model or fit_feature_model_one_pass(feats, numeric)
     sampled = keyed_split(keyed_sample(feats.where(complete_numeric(numeric)), fraction, seed), train_fraction, seed)
     assembled = feature_model.transform(sampled).select(*SAMPLE_COLUMNS)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

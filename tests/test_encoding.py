@@ -45,3 +45,24 @@ def test_assembly_drops_rows_with_missing_inputs(spark):
     out = fit_feature_model(df).transform(df)
     assert [r["month"] for r in out.select("month").collect()] == [1]
     assert out.where(F.col("features").isNull()).count() == 0
+
+
+def test_one_pass_fit_equals_pipeline_fit(spark, odd_dir):
+    import numpy as np
+
+    from paidlens.operators.encoding import fit_feature_model_one_pass
+    from paidlens.operators.features import add_spending_features
+    from paidlens.sources.spending import read_spending
+
+    feats = add_spending_features(read_spending(spark, odd_dir))
+    two = fit_feature_model(feats)
+    one = fit_feature_model_one_pass(feats)
+    assert list(two.stages[0].labels) == list(one.stages[0].labels)
+    sd = two.stages[3].std.toArray()
+    inv = one.stages[3].getScalingVec().toArray()
+    expected = np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0)
+    assert np.allclose(inv, expected, rtol=1e-12, atol=0.0)
+    a = two.transform(feats).select(vector_to_array("features").alias("f")).collect()
+    b = one.transform(feats).select(vector_to_array("features").alias("f")).collect()
+    assert len(a) == len(b)
+    assert all(np.allclose(x.f, y.f, rtol=1e-12, atol=0.0) for x, y in zip(a[:500], b[:500]))
