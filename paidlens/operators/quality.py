@@ -109,6 +109,14 @@ def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -
     checked.where("NOT valid").select(*SPENDING_COLUMNS, "reason").write.mode("overwrite").parquet(quarantine_path)
 
 
+def read_validated(spark, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Both written parts as one table of the eight columns plus ``valid`` and ``reason``."""
+    clean = spark.read.parquet(clean_path).select(
+        *SPENDING_COLUMNS, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(quarantine_path).select(*SPENDING_COLUMNS, F.lit(False).alias("valid"), "reason")
+    return clean.unionByName(held)
+
+
 def drop_repeated_rows(spending: DataFrame) -> DataFrame:
     """One copy of each exactly repeated row (all eight columns, NULL equal to NULL)."""
     return spending.select(*SPENDING_COLUMNS).distinct()

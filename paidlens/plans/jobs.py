@@ -163,7 +163,7 @@ def run_validate_and_quarantine_spending(spark: SparkSession, data_dir: str) ->
     checked = quality.validate_spending(_spending(spark, data_dir))
     out = job_dir(spark, "tables", "validated_spending")
     quality.write_validated(checked, f"{out}/clean", f"{out}/quarantine")
-    return quality.validate_and_quarantine(_spending(spark, data_dir))
+    return quality.read_validated(spark, f"{out}/clean", f"{out}/quarantine")
 
 
 def run_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

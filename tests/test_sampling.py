@@ -40,3 +40,32 @@ def test_ordered_preview_takes_first_rows_nulls_first(spark):
     got = [(r["pos"], r["billing_provider_npi_num"], r["hcpcs_code"], r["total_paid"])
            for r in ordered_preview(df, 5).orderBy("pos").collect()]
     assert got == [(1, "1", None, 1.0), (2, "1", "A", None), (3, "1", "A", 2.0), (4, "1", "A", 2.0), (5, "2", "A", 1.0)]
+
+
+def test_native_sample_keeps_three_to_seven_percent_per_large_year(spark, medium_dir):
+    from paidlens.functions import claim_year
+
+    df = read_spending(spark, medium_dir).withColumn("year", claim_year())
+    full = {r["year"]: r["count"] for r in df.groupBy("year").count().collect()}
+    kept = {r["year"]: r["count"] for r in native_sample(df).groupBy("year").count().collect()}
+    for year, n in full.items():
+        if n >= 2000:
+            assert 0.03 * n <= kept.get(year, 0) <= 0.07 * n
+
+
+def test_approx_unique_providers_error(spark, medium_dir):
+    from paidlens.operators.volume import approx_monthly_unique_providers, monthly_throughput
+
+    df = read_spending(spark, medium_dir)
+    exact = {(r["year"], r["month"]): r["unique_providers"] for r in monthly_throughput(df).collect()}
+    approx = {(r["year"], r["month"]): (r["approx_unique_providers"], r["num_records"])
+              for r in approx_monthly_unique_providers(df).collect()}
+    assert set(exact) == set(approx)
+    within_10 = 0
+    for key, true in exact.items():
+        est = approx[key][0]
+        assert abs(est - true) <= 0.2 * true
+        if true < 100:
+            assert abs(est - true) <= 0.05 * true
+        within_10 += abs(est - true) <= 0.1 * true
+    assert within_10 >= 0.9 * len(exact)
