@@ -110,3 +110,39 @@ SELECT hcpcs_code, count(*) AS n, avg(ratio) AS mean_ratio, stddev_samp(ratio) A
        min(ratio) AS min_ratio, max(ratio) AS max_ratio
 FROM r WHERE hcpcs_code IS NOT NULL GROUP BY 1
 """
+
+
+def provider_code_peer_outliers(spending: DataFrame, k: float = 3.5, min_peers: int = 5,
+                                accuracy: int = 10_000) -> DataFrame:
+    """Providers whose payment per claim for a code and year sits far above their peers'.
+
+    Per (cleaned code, claim year, provider): claims and payments over rows
+    with claims > 0 and a payment, giving the provider's payment per claim.
+    Per (code, year) with at least ``min_peers`` providers: the peer median
+    and the median absolute deviation from it (quantile sketches, bounded
+    memory per group). A provider is flagged when its robust z-score
+    (value - median) / (1.4826 MAD) exceeds ``k``; a zero MAD flags nobody.
+    """
+    rows = spending.select(
+        clean_code("hcpcs_code").alias("hcpcs_code"), claim_year().alias("year"), "billing_provider_npi_num",
+        "total_claims", "total_paid",
+    ).where(F.col("hcpcs_code").isNotNull() & F.col("year").isNotNull() & (F.col("total_claims") > 0)
+            & F.col("total_paid").isNotNull())
+    group = ["hcpcs_code", "year"]
+    per_provider = rows.groupBy(*group, "billing_provider_npi_num").agg(
+        F.sum("total_claims").alias("claims"), F.sum("total_paid").alias("paid")
+    ).withColumn("paid_per_claim", F.col("paid") / F.col("claims"))
+    medians = per_provider.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("peers"), F.percentile_approx("paid_per_claim", 0.5, accuracy).alias("peer_median")
+    ).where(F.col("peers") >= min_peers)
+    with_median = per_provider.join(medians, group)
+    mads = with_median.groupBy(*group).agg(
+        F.percentile_approx(F.abs(F.col("paid_per_claim") - F.col("peer_median")), 0.5, accuracy).alias("peer_mad")
+    )
+    scored = with_median.join(mads, group).where(F.col("peer_mad") > 0).withColumn(
+        "robust_z", (F.col("paid_per_claim") - F.col("peer_median")) / (F.lit(1.4826) * F.col("peer_mad"))
+    )
+    return scored.where(F.col("robust_z") > k).select(
+        "hcpcs_code", "year", "billing_provider_npi_num", "claims", "paid", "paid_per_claim", "peers",
+        "peer_median", "peer_mad", "robust_z",
+    )

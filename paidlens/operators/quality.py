@@ -237,3 +237,103 @@ SELECT billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_f
        total_unique_beneficiaries, total_claims, total_paid, corrected_at, correction_id
 FROM r WHERE rn = 1 AND lower(trim(action)) = 'upsert'
 """
+
+
+def restatement_audit(spending: DataFrame) -> DataFrame:
+    """Spending keys submitted in more than one version, with their first and latest values.
+
+    Versions are distinct load instants of a key (exact repeats collapse). The
+    first version is the earliest load (ties: smallest payment, NULL lowest);
+    the latest follows the rule of :func:`latest_row_per_key`. All three
+    parts are aggregates, so a heavily restated key is reduced map-side.
+    """
+    df = _spending_key(spending)
+    version = F.struct("loaded_at", "total_paid", "total_claims", "total_unique_beneficiaries")
+    agg = df.groupBy(*KEY_COLUMNS).agg(
+        F.count_distinct("loaded_at").alias("versions"),
+        F.min(version).alias("first"),
+        F.max(version).alias("last"),
+    )
+    change = F.col("last.total_paid") - F.col("first.total_paid")
+    return agg.where(F.col("versions") > 1).select(
+        *KEY_COLUMNS,
+        "versions",
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        F.col("last.loaded_at").alias("last_loaded_at"),
+        F.col("first.total_paid").alias("first_paid"),
+        F.col("last.total_paid").alias("last_paid"),
+        change.alias("paid_change"),
+        F.col("first.total_claims").alias("first_claims"),
+        F.col("last.total_claims").alias("last_claims"),
+    )
+
+
+RESTATEMENT_AUDIT_SQL = f"""
+WITH k AS (SELECT billing_provider_npi_num, servicing_provider_npi_num, upper(trim(hcpcs_code)) AS hcpcs_code,
+                  {YEAR_SQL} AS year, {MONTH_SQL} AS month, total_unique_beneficiaries, total_claims,
+                  total_paid, loaded_at FROM provider_spending),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, year, month
+                           ORDER BY loaded_at, total_paid NULLS FIRST, total_claims NULLS FIRST,
+                                    total_unique_beneficiaries NULLS FIRST) AS rf,
+        row_number() OVER (PARTITION BY billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, year, month
+                           ORDER BY loaded_at DESC, total_paid DESC NULLS LAST, total_claims DESC NULLS LAST,
+                                    total_unique_beneficiaries DESC NULLS LAST) AS rl,
+        count(DISTINCT loaded_at) OVER (PARTITION BY billing_provider_npi_num, servicing_provider_npi_num,
+                                        hcpcs_code, year, month) AS versions
+      FROM k)
+SELECT f.billing_provider_npi_num, f.servicing_provider_npi_num, f.hcpcs_code, f.year, f.month, f.versions,
+       f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at, f.total_paid AS first_paid,
+       l.total_paid AS last_paid, l.total_paid - f.total_paid AS paid_change,
+       f.total_claims AS first_claims, l.total_claims AS last_claims
+FROM r f JOIN r l
+  ON f.billing_provider_npi_num IS NOT DISTINCT FROM l.billing_provider_npi_num
+ AND f.servicing_provider_npi_num IS NOT DISTINCT FROM l.servicing_provider_npi_num
+ AND f.hcpcs_code IS NOT DISTINCT FROM l.hcpcs_code AND f.year IS NOT DISTINCT FROM l.year
+ AND f.month IS NOT DISTINCT FROM l.month
+WHERE f.rf = 1 AND l.rl = 1 AND f.versions > 1
+"""
+
+
+def correction_impact_by_month(latest: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per claim month: net payments before and after corrections, keys updated, inserted and deleted.
+
+    ``latest`` is the latest row per key, ``corrected`` the merge with the
+    corrections feed; they are joined on the key with NULL equal to NULL.
+    """
+    before = latest.select(*[F.col(k).alias(f"b_{k}") for k in KEY_COLUMNS],
+                           F.col("total_paid").alias("paid_before"), F.lit(True).alias("in_before"))
+    after = corrected.select(*[F.col(k).alias(f"a_{k}") for k in KEY_COLUMNS],
+                             F.col("total_paid").alias("paid_after"), F.lit(True).alias("in_after"), "source")
+    cond = [F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}")) for k in KEY_COLUMNS]
+    joined = before.join(after, cond, "full_outer").select(
+        F.coalesce("b_year", "a_year").alias("year"),
+        F.coalesce("b_month", "a_month").alias("month"),
+        "paid_before", "paid_after", "in_before", "in_after", "source",
+    )
+    has_b, has_a = F.col("in_before").isNotNull(), F.col("in_after").isNotNull()
+    return joined.groupBy("year", "month").agg(
+        F.sum("paid_before").alias("paid_before"),
+        F.sum("paid_after").alias("paid_after"),
+        F.count(F.when(has_b & has_a & (F.col("source") == "correction"), 1)).alias("updated_keys"),
+        F.count(F.when(~has_b & has_a, 1)).alias("inserted_keys"),
+        F.count(F.when(has_b & ~has_a, 1)).alias("deleted_keys"),
+    )
+
+
+CORRECTION_IMPACT_BY_MONTH_SQL = f"""
+WITH b AS ({LATEST_ROW_PER_KEY_SQL}), a AS ({APPLY_SPENDING_CORRECTIONS_SQL}),
+j AS (SELECT coalesce(b.year, a.year) AS year, coalesce(b.month, a.month) AS month,
+             b.total_paid AS paid_before, a.total_paid AS paid_after,
+             b.loaded_at IS NOT NULL AS in_b, a.updated_at IS NOT NULL AS in_a, a.source
+      FROM b FULL OUTER JOIN a
+        ON b.billing_provider_npi_num IS NOT DISTINCT FROM a.billing_provider_npi_num
+       AND b.servicing_provider_npi_num IS NOT DISTINCT FROM a.servicing_provider_npi_num
+       AND b.hcpcs_code IS NOT DISTINCT FROM a.hcpcs_code AND b.year IS NOT DISTINCT FROM a.year
+       AND b.month IS NOT DISTINCT FROM a.month)
+SELECT year, month, sum(paid_before) AS paid_before, sum(paid_after) AS paid_after,
+       count(*) FILTER (WHERE in_b AND in_a AND source = 'correction') AS updated_keys,
+       count(*) FILTER (WHERE NOT in_b AND in_a) AS inserted_keys,
+       count(*) FILTER (WHERE in_b AND NOT in_a) AS deleted_keys
+FROM j GROUP BY 1, 2
+"""

@@ -184,6 +184,16 @@ def run_apply_spending_corrections(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def run_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restatement_audit(_spending(spark, data_dir))
+
+
+def run_correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = quality.latest_row_per_key(_spending(spark, data_dir))
+    corrected = quality.apply_corrections(latest, read_corrections(spark, data_dir))
+    return quality.correction_impact_by_month(latest, corrected)
+
+
 # ------------------------------------------------------------------ distributions and rankings
 
 
@@ -199,6 +209,10 @@ def run_code_unit_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.code_unit_cost_stats(_spending(spark, data_dir))
 
 
+def run_provider_code_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.provider_code_peer_outliers(_spending(spark, data_dir))
+
+
 def run_top_providers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_providers_by_year(_spending(spark, data_dir))
 
