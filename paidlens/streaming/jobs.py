@@ -62,7 +62,7 @@ def run_streaming_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _stream_dir(spark, "streaming_dedup_ingest", data_dir)
     q = dedup_ingest(spending_stream(spark, data_dir), f"{base}/table", f"{base}/_checkpoint")
     q.awaitTermination()
-    return spark.read.schema(SPENDING_SCHEMA).parquet(f"{base}/table")
+    return read_appended(spark, f"{base}/table", SPENDING_SCHEMA)
 
 
 def run_streaming_monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def test_dedup_ingest_restart(spark, arrivals, odd_dir):
     ck = str(tmp / "ck")
     _run_in_waves(lambda: dedup_ingest(spending_stream(spark, inbox, max_files_per_trigger=1),
                                        str(tmp / "table"), ck), release, ck)
-    table = spark.read.schema(SPENDING_SCHEMA).parquet(str(tmp / "table"))
+    table = read_appended(spark, str(tmp / "table"), SPENDING_SCHEMA)
     assert_matches_sql(table, odd_dir, quality.DROP_REPEATED_ROWS_SQL)
 
 
