@@ -14,23 +14,33 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def claim_year(month_text: str | Column = "claim_from_month") -> Column:
+def _int_part(text: Column, start: int, length: int, strict: bool, what: str) -> Column:
+    part = F.substring(text, start, length)
+    value = part.try_cast("int")
+    if not strict:
+        return value
+    message = F.concat(F.lit(f"claim month {what} is not a whole number: '"), text, F.lit("'"))
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast("int")).otherwise(value)
+
+
+def claim_year(month_text: str | Column = "claim_from_month", strict: bool = False) -> Column:
     """Characters 1-4 of the claim month read as an integer.
 
-    Text that is not a whole number (``'n/a'``, ``'UNKNOWN'``, empty) and
-    missing values give NULL instead of failing the job.
+    Text that is not a whole number (``'n/a'``, ``'UNKNOWN'``, empty) gives
+    NULL; with ``strict`` it fails the job instead. A missing value is NULL
+    in both modes.
     """
-    return F.substring(_col(month_text), 1, 4).try_cast("int")
+    return _int_part(_col(month_text), 1, 4, strict, "year")
 
 
-def claim_month(month_text: str | Column = "claim_from_month") -> Column:
+def claim_month(month_text: str | Column = "claim_from_month", strict: bool = False) -> Column:
     """Characters 6-7 of the claim month read as an integer.
 
     The separator and any suffix are ignored, so ``'2021-03-15'`` gives 3 and
     ``'202103'`` gives 3 (character 6 is ``'3'``). No range check: month 13
-    stays 13.
+    stays 13. Unparseable text gives NULL, or fails the job with ``strict``.
     """
-    return F.substring(_col(month_text), 6, 2).try_cast("int")
+    return _int_part(_col(month_text), 6, 2, strict, "month")
 
 
 def valid_calendar_month(year: str | Column = "year", month: str | Column = "month") -> Column:

@@ -71,13 +71,21 @@ def monthly_error_pct(scored: DataFrame) -> DataFrame:
     return m.withColumn("error_pct", pct)
 
 
-def monthly_paid_vs_predicted(scored: DataFrame) -> DataFrame:
-    """Mean dollar payment, mean log prediction and rows per claim month (two scales, as reported)."""
-    return scored.groupBy("year", "month").agg(
+def monthly_paid_vs_predicted(scored: DataFrame, with_dollar_prediction: bool = False) -> DataFrame:
+    """Mean dollar payment, mean log prediction and rows per claim month (two scales, as reported).
+
+    ``with_dollar_prediction`` adds ``avg_predicted_paid`` = mean of
+    e^prediction - 1, on the payment's scale; back-transforming a log
+    prediction tends to underestimate the mean payment.
+    """
+    aggs = [
         F.avg("total_paid").alias("avg_actual"),
         F.avg("prediction").alias("avg_predicted"),
         F.count(F.lit(1)).alias("num_records"),
-    )
+    ]
+    if with_dollar_prediction:
+        aggs.append(F.avg(F.expm1("prediction")).alias("avg_predicted_paid"))
+    return scored.groupBy("year", "month").agg(*aggs)
 
 
 def seasonal_cycle(rows: DataFrame) -> DataFrame:

@@ -22,9 +22,13 @@ NUMERIC_FEATURES = [
 ]
 
 
-def parse_period(df: DataFrame, month_col: str = "claim_from_month") -> DataFrame:
-    """Add integer ``year`` and ``month`` parsed from the claim month text."""
-    return df.withColumns({"year": claim_year(month_col), "month": claim_month(month_col)})
+def parse_period(df: DataFrame, month_col: str = "claim_from_month", strict: bool = False) -> DataFrame:
+    """Add integer ``year`` and ``month`` parsed from the claim month text.
+
+    Lenient by default (unparseable text gives NULL); ``strict`` fails the
+    job on the first unparseable value.
+    """
+    return df.withColumns({"year": claim_year(month_col, strict), "month": claim_month(month_col, strict)})
 
 
 def claim_period_parse(spending: DataFrame) -> DataFrame:

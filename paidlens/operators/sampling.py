@@ -55,6 +55,38 @@ def native_sample(df: DataFrame, fraction: float = 0.05, seed: int = 42) -> Data
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def sample_rows(df: DataFrame, fraction: float = 0.05, seed: int = 42,
+                keys: Sequence[str] | None = None) -> DataFrame:
+    """A ``fraction`` sample: keyed (repeatable at any layout) when ``keys`` are given, else Bernoulli."""
+    if keys:
+        return keyed_sample(df, fraction, seed, keys=keys).drop("u")
+    return native_sample(df, fraction, seed)
+
+
+def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42,
+                     keys: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Disjoint, exhaustive split: by a keyed hash when ``keys`` are given, else Spark's random split."""
+    if keys:
+        share = weights[0] / (weights[0] + weights[1])
+        marked = keyed_split(df, share, seed, keys=keys)
+        return (marked.where(F.col("split") == "train").drop("split"),
+                marked.where(F.col("split") == "test").drop("split"))
+    train, test = df.randomSplit(list(weights), seed)
+    return train, test
+
+
+def take_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
+    """At most ``n`` rows; repeatable when ``order_by`` is given (ascending, NULLs first)."""
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    return df.limit(n)
+
+
+def sort_by_period(df: DataFrame, cols: Sequence[str] = ("year", "month")) -> DataFrame:
+    """Ascending total order by period columns, NULLs first."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+
+
 def ordered_preview(df: DataFrame, n: int = 5,
                     order: Sequence[str] = ("billing_provider_npi_num", "hcpcs_code", "claim_from_month",
                                             "total_paid", "total_claims", "total_unique_beneficiaries")) -> DataFrame:

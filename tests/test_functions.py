@@ -99,3 +99,14 @@ def test_utc_day_start_ignores_session_zone(spark, tz):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == (1_700_000_000_000_000 // 86_400_000_000) * 86_400_000_000
+
+
+def test_strict_parsing_fails_on_text(spark):
+    from paidlens.operators.features import parse_period
+
+    good = spark.createDataFrame([("2021-03",), (None,)], "claim_from_month string")
+    assert [(r["year"], r["month"]) for r in parse_period(good, strict=True).collect()] == [(2021, 3), (None, None)]
+    bad = spark.createDataFrame([("2021-03",), ("n/a",)], "claim_from_month string")
+    with pytest.raises(Exception, match="not a whole number"):
+        parse_period(bad, strict=True).collect()
+    assert [r["year"] for r in parse_period(bad).collect()] == [2021, None]

@@ -166,3 +166,25 @@ def test_repeatable_trees_across_runs(spark, small_dir, small_run):
     again = {r["model"]: r["rmse"] for r in jobs.modeling_run(spark, small_dir).metrics().collect()}
     for m in ("DecisionTree", "RandomForest", "GBT"):
         assert again[m] == pytest.approx(first[m], rel=1e-12)
+
+
+def test_linear_model_past_normal_solver_feature_limit(spark):
+    """More than 4,096 slots: the fit switches to L-BFGS over the data and still beats the mean."""
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    from paidlens.operators.models import linear_regression
+
+    rng = np.random.default_rng(3)
+    n, codes = 12_000, 4_500
+    code = rng.integers(0, codes, n)
+    x = rng.normal(size=n)
+    y = 2.0 * x + (code % 7) * 0.3 + rng.normal(0, 0.1, n)
+    df = spark.createDataFrame([(f"C{c}", float(a), float(b)) for c, a, b in zip(code, x, y)],
+                               f"code string, x double, {LABEL} double")
+    idx = StringIndexer(inputCol="code", outputCol="ci", handleInvalid="keep").fit(df).transform(df)
+    enc = OneHotEncoder(inputCols=["ci"], outputCols=["cv"], handleInvalid="keep").fit(idx).transform(idx)
+    vec = VectorAssembler(inputCols=["x", "cv"], outputCol="features").transform(enc)
+    assert vec.first()["features"].size > 4096
+    model, _ = fit_timed(linear_regression(), vec)
+    r = regression_metrics(model.transform(vec), by=None).first()
+    assert np.isfinite(r["rmse"]) and r["r2"] > 0.5

@@ -69,3 +69,19 @@ def test_approx_unique_providers_error(spark, medium_dir):
             assert abs(est - true) <= 0.05 * true
         within_10 += abs(est - true) <= 0.1 * true
     assert within_10 >= 0.9 * len(exact)
+
+
+def test_generic_sample_and_split_helpers(spark, medium_dir):
+    from paidlens.operators.sampling import sample_rows, sort_by_period, take_rows, train_test_split
+
+    df = read_spending(spark, medium_dir)
+    keys = ["billing_provider_npi_num", "hcpcs_code", "claim_from_month"]
+    s = sample_rows(df, 0.05, keys=keys)
+    train, test = train_test_split(s, keys=keys)
+    assert train.count() + test.count() == s.count()
+    assert train.join(test, keys, "left_semi").count() == 0
+    native_train, native_test = train_test_split(df)
+    assert native_train.count() + native_test.count() == df.count()
+    assert take_rows(df, 7, ["billing_provider_npi_num"]).count() == 7
+    periods = spark.createDataFrame([(2021, 1), (None, None), (2020, 5)], "year int, month int")
+    assert [r["year"] for r in sort_by_period(periods).collect()] == [None, 2020, 2021]
