@@ -15,40 +15,51 @@ from paidlens.sources.storage import cut_lineage
 QUANTILES = (("p50", "0.5"), ("p90", "0.9"), ("p99", "0.99"))
 
 
+def running_total_in_order(df: DataFrame, group: str, order: Sequence[str | F.Column], value: str,
+                           partitions: int | None = None, out: str = "cum") -> DataFrame:
+    """Add ``out`` = running sum of ``value`` within ``group`` in ``order`` (inclusive), in parallel.
+
+    A plain ordered window would run each group in one task. Instead the rows
+    are range-partitioned by (group, order) and checkpointed, so each slice
+    holds a contiguous piece of the ordering; the totals of each
+    (slice, group) give every slice's offset through a running sum over that
+    small table (at most partitions x groups rows), and inside each slice the
+    offset plus the local running sum is the global one. ``order`` must make
+    rows unique within a group for a well-defined result.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    slices = cut_lineage(df.repartitionByRange(n_parts, F.col(group), *order_cols)
+                         .withColumn("_slice", F.spark_partition_id()))
+    totals = slices.groupBy("_slice", group).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    # One row per (slice, group): bounded by the partition count times the number of groups.
+    joined = slices.join(F.broadcast(offsets), ["_slice", group])
+    running = Window.partitionBy("_slice", group).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(out, F.col("_offset") + F.sum(value).over(running)).drop("_slice", "_offset")
+
+
 def paid_quantiles_by_year(spending: DataFrame, quantiles: Sequence[tuple[str, str]] = QUANTILES,
                            partitions: int | None = None) -> DataFrame:
     """Exact lower quantiles of row payments per claim year, without interpolation.
 
     The ``p`` quantile is the smallest value v with at least ``p * n`` values
-    <= v; ranks are compared as exact decimals. The running count is computed
-    in parallel, never one task per year:
-
-    1. collapse rows to one row per distinct (year, value) with its count;
-    2. range-partition those rows by (year, value) and checkpoint them, so
-       each partition holds one contiguous slice of the ordering;
-    3. total each (partition, year) slice; the running sum over that small
-       table (at most partitions x years rows) gives each slice's offset;
-    4. inside each slice, offset + running count is the global rank.
+    <= v; ranks are compared as exact decimals. Rows collapse to one row per
+    distinct (year, value) with its count, and the running count comes from
+    :func:`running_total_in_order`, so no year is ranked in a single task.
     """
-    spark = spending.sparkSession
     vals = spending.select(claim_year().alias("year"), F.col("total_paid").alias("v")).where(
         F.col("year").isNotNull() & F.col("v").isNotNull()
     )
     counts = vals.groupBy("year", "v").agg(F.count(F.lit(1)).alias("c"))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = cut_lineage(counts.repartitionByRange(n_parts, "year", "v").withColumn("slice", F.spark_partition_id()))
-    totals = slices.groupBy("slice", "year").agg(F.sum("c").alias("t"))
-    before = Window.partitionBy("year").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "slice", "year",
-        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
-        F.sum("t").over(Window.partitionBy("year")).alias("n"),
-    )
-    # One row per (slice, year): bounded by the partition count times the distinct years.
-    ranked = slices.join(F.broadcast(offsets), ["slice", "year"])
-    running = Window.partitionBy("slice", "year").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("cum", F.col("offset") + F.sum("c").over(running))
-    aggs = [F.first("n").alias("n")]
+    ranked = running_total_in_order(counts, "year", ["v"], "c", partitions)
+    # One row per year (a four-digit number), so the broadcast stays small.
+    sizes = counts.groupBy("year").agg(F.sum("c").alias("n"))
+    ranked = ranked.join(F.broadcast(sizes), "year")
+    aggs = [F.max("n").alias("n")]
     for name, p in quantiles:
         target = F.ceil(F.lit(Decimal(p)) * F.col("n"))
         aggs.append(F.min(F.when(F.col("cum") >= target, F.col("v"))).alias(name))
@@ -146,3 +157,96 @@ def provider_code_peer_outliers(spending: DataFrame, k: float = 3.5, min_peers:
         "hcpcs_code", "year", "billing_provider_npi_num", "claims", "paid", "paid_per_claim", "peers",
         "peer_median", "peer_mad", "robust_z",
     )
+
+
+def code_seasonality_index(spending: DataFrame) -> DataFrame:
+    """Per cleaned procedure code and calendar month: mean payment relative to the code's overall mean.
+
+    Uses rows with a valid claim month (1-12) and a non-NULL payment, all
+    years pooled. ``seasonality_index`` = month mean / overall mean, NULL when
+    the overall mean is 0. The per-code window sees at most twelve rows.
+    """
+    rows = spending.select(
+        clean_code("hcpcs_code").alias("hcpcs_code"), claim_year().alias("year"),
+        F.substring("claim_from_month", 6, 2).try_cast("int").alias("month"), "total_paid",
+    ).where(F.col("hcpcs_code").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12)
+            & F.col("total_paid").isNotNull())
+    # Amounts carry two decimals; exact decimal sums make the means independent of summation order.
+    monthly = rows.groupBy("hcpcs_code", "month").agg(
+        F.count(F.lit(1)).alias("num_records"), F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("paid")
+    )
+    w = Window.partitionBy("hcpcs_code")
+    code_avg = F.sum("paid").over(w).cast("double") / F.sum("num_records").over(w)
+    out = monthly.withColumns({"avg_paid": F.col("paid").cast("double") / F.col("num_records"),
+                               "code_avg_paid": code_avg})
+    index = F.when(F.col("code_avg_paid") != 0, F.col("avg_paid") / F.col("code_avg_paid"))
+    return out.select("hcpcs_code", "month", "num_records", "avg_paid", "code_avg_paid",
+                      index.alias("seasonality_index"))
+
+
+CODE_SEASONALITY_INDEX_SQL = """
+WITH r AS (SELECT nullif(upper(trim(hcpcs_code)), '') AS hcpcs_code,
+                  TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year,
+                  TRY_CAST(substring(claim_from_month, 6, 2) AS INTEGER) AS month, total_paid
+           FROM provider_spending),
+m AS (SELECT hcpcs_code, month, count(*) AS num_records, sum(CAST(total_paid AS DECIMAL(18, 2))) AS paid FROM r
+      WHERE hcpcs_code IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12 AND total_paid IS NOT NULL
+      GROUP BY 1, 2),
+c AS (SELECT *, CAST(paid AS DOUBLE) / num_records AS avg_paid,
+             CAST(sum(paid) OVER (PARTITION BY hcpcs_code) AS DOUBLE) / sum(num_records) OVER (PARTITION BY hcpcs_code)
+               AS code_avg_paid
+      FROM m)
+SELECT hcpcs_code, month, num_records, avg_paid, code_avg_paid,
+       CASE WHEN code_avg_paid <> 0 THEN avg_paid / code_avg_paid END AS seasonality_index
+FROM c
+"""
+
+
+def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
+                                 partitions: int | None = None) -> DataFrame:
+    """Per claim year: how concentrated net payments are among billing providers.
+
+    Providers with positive net payments in the year count. ``top_providers``
+    = ceil(top_share x providers); ``top_paid_share`` = their share of the
+    year's positive payments, taking providers by descending payment (ties by
+    number); ``hhi`` = sum of squared shares. Ranks come from a parallel
+    running count, never from one task per year.
+    """
+    per = (
+        spending.withColumn("year", claim_year())
+        .where(F.col("year").isNotNull())
+        .groupBy("year", "billing_provider_npi_num")
+        .agg(F.sum("total_paid").alias("paid"))
+        .where(F.col("paid") > 0)
+        .withColumn("one", F.lit(1))
+    )
+    ranked = running_total_in_order(per, "year", [F.col("paid").desc(), F.col("billing_provider_npi_num")], "one",
+                                    partitions, out="rank")
+    sizes = per.groupBy("year").agg(F.count(F.lit(1)).alias("providers"), F.sum("paid").alias("total_paid"))
+    top_n = F.ceil(F.lit(Decimal(top_share)) * F.col("providers"))
+    # One row per year, so the broadcast stays small.
+    joined = ranked.join(F.broadcast(sizes), "year")
+    out = joined.groupBy("year").agg(
+        F.max("providers").alias("providers"),
+        F.max("total_paid").alias("total_paid"),
+        F.max(top_n).cast("long").alias("top_providers"),
+        (F.sum(F.when(F.col("rank") <= top_n, F.col("paid"))) / F.max("total_paid")).alias("top_paid_share"),
+        F.sum(F.pow(F.col("paid") / F.col("total_paid"), 2)).alias("hhi"),
+    )
+    return out
+
+
+PROVIDER_SHARE_CONCENTRATION_SQL = """
+WITH a AS (SELECT TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year, billing_provider_npi_num,
+                  sum(total_paid) AS paid
+           FROM provider_spending WHERE TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) IS NOT NULL
+           GROUP BY 1, 2),
+p AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY paid DESC, billing_provider_npi_num) AS rank,
+             count(*) OVER (PARTITION BY year) AS providers, sum(paid) OVER (PARTITION BY year) AS total_paid
+      FROM a WHERE paid > 0)
+SELECT year, max(providers) AS providers, max(total_paid) AS total_paid,
+       max(ceil(0.01 * providers))::BIGINT AS top_providers,
+       sum(paid) FILTER (WHERE rank <= ceil(0.01 * providers)) / max(total_paid) AS top_paid_share,
+       sum((paid / total_paid) ^ 2) AS hhi
+FROM p GROUP BY year
+"""

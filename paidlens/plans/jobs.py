@@ -213,6 +213,14 @@ def run_provider_code_peer_outliers(spark: SparkSession, data_dir: str) -> DataF
     return dist.provider_code_peer_outliers(_spending(spark, data_dir))
 
 
+def run_code_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.code_seasonality_index(_spending(spark, data_dir))
+
+
+def run_provider_share_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.provider_share_concentration(_spending(spark, data_dir))
+
+
 def run_top_providers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_providers_by_year(_spending(spark, data_dir))
 
