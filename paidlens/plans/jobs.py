@@ -374,6 +374,8 @@ def modeling_run(spark: SparkSession, data_dir: str) -> modeling.ModelingRun:
 
 def forget_fitted() -> None:
     """Drop shared modelling runs so the next job prepares and fits afresh."""
+    for data in _DATA.values():
+        data.release()
     _FEATURES.clear()
     _DATA.clear()
     _RUNS.clear()

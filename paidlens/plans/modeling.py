@@ -3,15 +3,16 @@
 Plan of one run:
 
 1. Add period, ratio, target and label columns (projections, no shuffle).
-2. Fit the code index on every spending row and the scaler on every
-   assembled row (two distributed aggregations; only K labels and K + 7
-   deviations reach the driver).
+2. Fit the code index on every spending row and the slot deviations on
+   every assembled row, both from one rollup aggregation (only K labels and
+   K + 7 deviations reach the driver).
 3. Keep the keyed 5% sample (a filter inside the scan stage), split it 80/20
    by a second keyed hash, and transform only the sampled rows.
 4. Hash-partition the sample by its key, sort within partitions and
    checkpoint it to the shared folder: every fit then reads the same rows in
    the same order (tree training is repeatable) and an executor loss never
-   replays the full-table scan.
+   replays the full-table scan. The checkpointed sample is also kept in
+   memory for the fits' repeated passes.
 5. Fit the four regressors on the training part; score the test part.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +74,10 @@ class ModelingData:
     sample: DataFrame
     numeric: list[str] = field(default_factory=lambda: list(NUMERIC_FEATURES))
 
+    def release(self) -> None:
+        """Drop the in-memory copy of the sample (the checkpoint stays)."""
+        self.sample.unpersist()
+
     @property
     def names(self) -> list[str]:
         return slot_names(self.labels, self.numeric)
@@ -121,7 +127,10 @@ def prepare_modeling_data(spending: DataFrame, fraction: float = 0.05, train_fra
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*SAMPLE_KEY, "u", LABEL, "total_paid", "total_claims", "total_unique_beneficiaries"]
     stable = assembled.repartition(n, *SAMPLE_KEY).sortWithinPartitions(*order)
-    return ModelingData(feature_model, code_labels(feature_model), cut_lineage(stable), list(numeric))
+    # Kept in memory (spilling to disk) for the repeated passes of the fits; lost blocks are
+    # re-read from the checkpoint, never recomputed from the full table.
+    sample = cut_lineage(stable).persist(StorageLevel.MEMORY_AND_DISK)
+    return ModelingData(feature_model, code_labels(feature_model), sample, list(numeric))
 
 
 def train_models(data: ModelingData, estimators: Mapping[str, Estimator] | None = None) -> ModelingRun:
