@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paidlens.functions.features import clamp_at_zero, guarded_ratio, log_target
 from paidlens.functions.periods import claim_month, claim_year

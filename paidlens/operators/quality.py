@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.periods import clean_code, valid_calendar_month
+from paidlens.functions.periods import valid_calendar_month
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
 from paidlens.sources.spending import SPENDING_COLUMNS
 

@@ -34,7 +34,6 @@ from paidlens.operators.evaluation import (
     monthly_error_pct,
     monthly_fit_report,
     monthly_paid_vs_predicted,
-    regression_metrics,
     residual_outliers,
     residuals,
     residuals_by_code,
@@ -43,7 +42,7 @@ from paidlens.operators.evaluation import (
 )
 from paidlens.operators.explain import importance_matrix, top_coefficients, top_importances, training_cost
 from paidlens.operators.features import add_spending_features, claim_period_parse, spending_features
-from paidlens.operators.models import LABEL, MODEL_ORDER
+from paidlens.operators.models import LABEL
 from paidlens.operators.sampling import keyed_sample, keyed_split, native_sample, ordered_preview, with_keyed_unit
 from paidlens.plans import modeling
 from paidlens.plans.diagnostics import model_diagnostic_reports
@@ -520,4 +519,4 @@ def run_model_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFram
     return model_diagnostic_reports(modeling_run(spark, data_dir), job_dir(spark, "reports", "diagnostics"))
 
 
-__all__ = [n for n in dir() if n.startswith("run_")] + ["modeling_run", "modeling_data", "forget_fitted", "MODEL_ORDER"]
+__all__ = [n for n in dir() if n.startswith("run_")] + ["feature_model", "modeling_run", "modeling_data", "forget_fitted"]

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paidlens.operators.encoding import (
@@ -43,7 +43,9 @@ from paidlens.operators.models import (
     fit_all,
     fit_timed,
     linear_regression,
+    num_trees,
     random_forest,
+    tree_depth,
 )
 from paidlens.operators.sampling import SAMPLE_KEY, keyed_fold, keyed_sample, keyed_split
 from paidlens.sources.storage import cut_lineage
@@ -152,8 +154,6 @@ def model_summary(run: ModelingRun) -> DataFrame:
 
 def tree_summary(run: ModelingRun, name: str) -> DataFrame:
     """Shape and test accuracy of one tree model of the run."""
-    from paidlens.operators.models import num_trees, tree_depth
-
     spark = run.data.sample.sparkSession
     m = run.models[name]
     metrics = regression_metrics(score(m, run.data.test, name)).first()
@@ -261,7 +261,3 @@ def full_table_scoring(spending: DataFrame, run: ModelingRun, model: str = "GBT"
         F.col("prediction").cast("double").alias("prediction"),
         F.expm1("prediction").alias("predicted_paid"),
     )
-
-
-def modeling_spark(run: ModelingRun) -> SparkSession:
-    return run.data.sample.sparkSession

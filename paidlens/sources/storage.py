@@ -56,11 +56,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed versions of a versioned table (folders ``v=<n>`` holding ``_SUCCESS``)."""
     p, fs = _hadoop_path(spark, table_dir)
@@ -82,10 +77,3 @@ def latest_version_below(spark: SparkSession, table_dir: str, version: int) -> i
 
 def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/v={version}"
-
-
-def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = list_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(table_dir, versions[-1]))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.sources.spending import CORRECTIONS_SCHEMA
@@ -56,9 +57,6 @@ def corrections_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
 
 def current_upserts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Keys whose latest correction is an upsert, with that correction's values."""
-    schema = CORRECTIONS_SCHEMA
-    empty_cols = [f for f in schema.fields if f.name in TABLE_COLUMNS]
-    from pyspark.sql import types as T
-
-    table = read_current(spark, table_dir, T.StructType(empty_cols))
+    fields = {f.name: f for f in CORRECTIONS_SCHEMA.fields}
+    table = read_current(spark, table_dir, T.StructType([fields[c] for c in TABLE_COLUMNS]))
     return table.where(F.col("action") == "upsert").select(*CORRECTION_KEY, *MEASURES, "corrected_at", "correction_id")
