@@ -1,85 +1,134 @@
 """Incremental reports kept current while spending rows stream in.
 
-Exact distinct counts cannot be a streaming aggregate, so each report keeps
-one state row per (period, provider) in the state store: rows, payment sum
-and payment count. Each micro-batch emits the state rows it changed; they
-replace their earlier versions in a keyed provider-period table, and the
-report is re-aggregated from that table, whose size is periods x providers,
-not rows. No watermark is set, so no row is ever dropped for arriving late.
+Each report is per period (claim month, or UTC load day) with rows, payment
+sum and mean, and the exact number of distinct billing providers. Exact
+distinct counts cannot be a streaming aggregate, so the work is split into
+two queries over the same feed, each doing O(batch) work per micro-batch:
+
+* **deltas**: a stateless query that appends, per batch, each period's row
+  count, payment sum and payment count;
+* **first sightings**: a streaming aggregation keyed by (period, provider)
+  whose state records the batch times a pair was first and last seen; in
+  update mode a batch emits only the pairs it contained, so pairs with
+  first == last are new, and their count per period is appended.
+
+Both logs hold one row per (batch, touched period), and the report is their
+per-period sum. Copies of one provider's rows combine map-side before the
+stateful shuffle. No watermark is set, so no row is dropped for arriving
+late. Writes are keyed by batch id, so a replayed batch overwrites itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.functions.periods import claim_month, claim_year
-from paidlens.sources.storage import version_path
-from paidlens.streaming.tables import merge_version, union_by_key
+from paidlens.streaming.tables import append_batch, read_appended
 
+MONTH_PERIOD = ["year", "month"]
+DAY_PERIOD = ["day_start"]
 
-def provider_period_state(stream: DataFrame, period: Sequence[F.Column | str]) -> DataFrame:
-    return stream.groupBy(*period, "billing_provider_npi_num").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("total_paid").alias("paid_sum"),
-        F.count("total_paid").alias("paid_count"),
-    )
 
+def monthly_periods(stream: DataFrame) -> DataFrame:
+    return stream.withColumns({"year": claim_year(), "month": claim_month()})
 
-def report_from_state(state: DataFrame, period: Sequence[str]) -> DataFrame:
-    return state.groupBy(*period).agg(
-        F.sum("rows").alias("num_records"),
-        F.count("billing_provider_npi_num").alias("unique_providers"),
-        F.sum("paid_sum").alias("total_paid"),
-        F.try_divide(F.sum("paid_sum"), F.sum("paid_count")).alias("avg_paid"),
-    )
+
+def daily_periods(stream: DataFrame) -> DataFrame:
+    """Tumbling one-day windows of load time (aligned to 00:00 UTC)."""
+    return stream.withColumn("day_start", F.window("loaded_at", "1 day").start)
+
+
+def _writer(df: DataFrame, fn, checkpoint: str, mode: str | None, available_now: bool):
+    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    if mode:
+        w = w.outputMode(mode)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w
 
 
-def _keep_current(state_dir: str, results_dir: str | None, key: list[str], period: list[str], report_cols: list[str]):
+def start_deltas(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append each batch's per-period rows, payment sum and payment count."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_version(batch, state_dir, batch_id, lambda prev, b: union_by_key(prev, b, key))
-        if results_dir:
-            spark = batch.sparkSession
-            current = spark.read.parquet(version_path(state_dir, batch_id))
-            report = report_from_state(current, period).select(*report_cols)
-            report.write.mode("overwrite").parquet(version_path(results_dir, batch_id))
+        deltas = batch.groupBy(*period).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("total_paid").alias("paid_sum"),
+            F.count("total_paid").alias("paid_count"),
+        )
+        append_batch(deltas, f"{out_dir}/deltas", batch_id)
+
+    rows = periods.select(*period, "total_paid")
+    return _writer(rows, write, f"{checkpoint}/deltas", None, available_now).start()
+
+
+def start_first_sightings(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Append each batch's per-period count of providers seen for the first time."""
+    stamped = periods.select(*period, "billing_provider_npi_num").withColumn("seen_at", F.current_timestamp())
+    pairs = stamped.groupBy(*period, "billing_provider_npi_num").agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where((F.col("first_seen") == F.col("last_seen")) & F.col("billing_provider_npi_num").isNotNull())
+        append_batch(fresh.groupBy(*period).agg(F.count(F.lit(1)).alias("new_providers")),
+                     f"{out_dir}/first_sightings", batch_id)
+
+    return _writer(pairs, write, f"{checkpoint}/first_sightings", "update", available_now).start()
 
-    return write
 
+def run_period_report(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str) -> None:
+    """Process everything available: deltas first, then first sightings."""
+    start_deltas(periods, period, out_dir, checkpoint).awaitTermination()
+    start_first_sightings(periods, period, out_dir, checkpoint).awaitTermination()
 
-MONTHLY_KEY = ["year", "month", "billing_provider_npi_num"]
-DAILY_KEY = ["day_start", "billing_provider_npi_num"]
 
+def _period_fields(period: Sequence[str]) -> list[T.StructField]:
+    kinds = {"year": T.IntegerType(), "month": T.IntegerType(), "day_start": T.TimestampType()}
+    return [T.StructField(p, kinds[p]) for p in period]
 
-def monthly_throughput_stream(stream: DataFrame, state_dir: str, results_dir: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Keep the monthly throughput report current; each batch writes an updated results version."""
-    state = provider_period_state(stream, [claim_year().alias("year"), claim_month().alias("month")])
-    cols = ["year", "month", "num_records", "unique_providers", "avg_paid"]
-    writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(_keep_current(state_dir, results_dir, MONTHLY_KEY, ["year", "month"], cols))
-        .option("checkpointLocation", checkpoint)
+
+def read_period_report(spark: SparkSession, period: Sequence[str], out_dir: str) -> DataFrame:
+    """The report as of the logs written so far: rows, providers, payment total and mean per period."""
+    fields = _period_fields(period)
+    delta_schema = T.StructType([*fields, T.StructField("rows", T.LongType()),
+                                 T.StructField("paid_sum", T.DoubleType()), T.StructField("paid_count", T.LongType())])
+    first_schema = T.StructType([*fields, T.StructField("new_providers", T.LongType())])
+    deltas = read_appended(spark, f"{out_dir}/deltas", delta_schema).groupBy(*period).agg(
+        F.sum("rows").alias("num_records"), F.sum("paid_sum").alias("total_paid"),
+        F.sum("paid_count").alias("paid_count"),
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def daily_load_volume_stream(stream: DataFrame, state_dir: str, results_dir: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Rows, dollars and distinct providers per UTC load day, as a tumbling one-day window."""
-    windowed = stream.withColumn("day_start", F.window("loaded_at", "1 day").start)
-    state = provider_period_state(windowed, ["day_start"])
-    cols = ["day_start", "num_records", "total_paid", "unique_providers"]
-    writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(_keep_current(state_dir, results_dir, DAILY_KEY, ["day_start"], cols))
-        .option("checkpointLocation", checkpoint)
+    firsts = read_appended(spark, f"{out_dir}/first_sightings", first_schema).groupBy(*period).agg(
+        F.sum("new_providers").alias("unique_providers")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    cond = [deltas[p].eqNullSafe(firsts[p]) for p in period]
+    joined = deltas.join(firsts, cond, "left")
+    keys: list[Column] = [deltas[p].alias(p) for p in period]
+    return joined.select(
+        *keys,
+        F.col("num_records"),
+        F.coalesce(F.col("unique_providers"), F.lit(0)).cast("long").alias("unique_providers"),
+        F.col("total_paid"),
+        F.try_divide(F.col("total_paid"), F.col("paid_count")).alias("avg_paid"),
+    )
+
+
+def monthly_throughput_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_period_report(spark, MONTH_PERIOD, out_dir).select(
+        "year", "month", "num_records", "unique_providers", "avg_paid")
+
+
+def daily_load_volume_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_period_report(spark, DAY_PERIOD, out_dir).select(
+        "day_start", "num_records", "total_paid", "unique_providers")
+
+
+def write_results(report: DataFrame, results_dir: str) -> None:
+    """Replace the results table with the current report (one row per period, small)."""
+    report.write.mode("overwrite").parquet(results_dir)

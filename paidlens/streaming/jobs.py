@@ -16,11 +16,20 @@ from pyspark.sql import types as T
 
 from paidlens.sources.spending import SPENDING_SCHEMA
 from paidlens.sources.storage import job_dir
-from paidlens.streaming.aggregates import daily_load_volume_stream, monthly_throughput_stream
+from paidlens.streaming.aggregates import (
+    DAY_PERIOD,
+    MONTH_PERIOD,
+    daily_load_volume_report,
+    daily_periods,
+    monthly_periods,
+    monthly_throughput_report,
+    run_period_report,
+    write_results,
+)
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
 from paidlens.streaming.sources import corrections_stream, spending_stream
-from paidlens.streaming.tables import read_appended, read_current
+from paidlens.streaming.tables import read_appended
 
 CLEAN_SCHEMA = T.StructType(
     [*SPENDING_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
@@ -68,19 +77,19 @@ def run_streaming_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_streaming_monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed while keeping the monthly throughput report current; return the report."""
     base = _stream_dir(spark, "streaming_monthly_throughput", data_dir)
-    q = monthly_throughput_stream(spending_stream(spark, data_dir), f"{base}/state", f"{base}/results",
-                                  f"{base}/_checkpoint")
-    q.awaitTermination()
-    return read_current(spark, f"{base}/results", MONTHLY_REPORT_SCHEMA)
+    run_period_report(monthly_periods(spending_stream(spark, data_dir)), MONTH_PERIOD, base, f"{base}/_checkpoint")
+    report = monthly_throughput_report(spark, base)
+    write_results(report, f"{base}/results")
+    return spark.read.schema(MONTHLY_REPORT_SCHEMA).parquet(f"{base}/results")
 
 
 def run_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into per-UTC-day load volume; return the report."""
     base = _stream_dir(spark, "daily_load_volume", data_dir)
-    q = daily_load_volume_stream(spending_stream(spark, data_dir), f"{base}/state", f"{base}/results",
-                                 f"{base}/_checkpoint")
-    q.awaitTermination()
-    return read_current(spark, f"{base}/results", DAILY_REPORT_SCHEMA)
+    run_period_report(daily_periods(spending_stream(spark, data_dir)), DAY_PERIOD, base, f"{base}/_checkpoint")
+    report = daily_load_volume_report(spark, base)
+    write_results(report, f"{base}/results")
+    return spark.read.schema(DAILY_REPORT_SCHEMA).parquet(f"{base}/results")
 
 
 def run_streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

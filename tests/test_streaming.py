@@ -15,12 +15,22 @@ import pytest
 
 from paidlens.operators import quality, volume
 from paidlens.sources.spending import SPENDING_SCHEMA
-from paidlens.streaming.aggregates import daily_load_volume_stream, monthly_throughput_stream
+from paidlens.streaming.aggregates import (
+    DAY_PERIOD,
+    MONTH_PERIOD,
+    daily_load_volume_report,
+    daily_periods,
+    monthly_periods,
+    monthly_throughput_report,
+    run_period_report,
+    start_deltas,
+    start_first_sightings,
+)
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
-from paidlens.streaming.jobs import CLEAN_SCHEMA, DAILY_REPORT_SCHEMA, MONTHLY_REPORT_SCHEMA
+from paidlens.streaming.jobs import CLEAN_SCHEMA
 from paidlens.streaming.sources import corrections_stream, spending_stream
-from paidlens.streaming.tables import read_appended, read_current
+from paidlens.streaming.tables import read_appended
 
 from .conftest import assert_matches_sql, rows_of
 
@@ -95,22 +105,33 @@ def test_dedup_ingest_restart(spark, arrivals, odd_dir):
     assert_matches_sql(table, odd_dir, quality.DROP_REPEATED_ROWS_SQL)
 
 
+def _run_report_in_waves(spark, periods_of, period, inbox, release, tmp):
+    base, ck = str(tmp / "report"), str(tmp / "ck")
+
+    def stream():
+        return periods_of(spending_stream(spark, inbox, max_files_per_trigger=1))
+
+    release(0, 2)
+    start_deltas(stream(), period, base, ck).awaitTermination()
+    start_first_sightings(stream(), period, base, ck).awaitTermination()
+    for part in ("deltas", "first_sightings"):
+        _drop_last_commit(f"{ck}/{part}")
+    release(2, PARTS)
+    run_period_report(stream(), period, base, ck)
+    run_period_report(stream(), period, base, ck)
+    return base
+
+
 def test_monthly_throughput_restart(spark, arrivals, odd_dir):
     inbox, release, tmp = arrivals
-    ck = str(tmp / "ck")
-    _run_in_waves(lambda: monthly_throughput_stream(spending_stream(spark, inbox, max_files_per_trigger=1),
-                                                    str(tmp / "state"), str(tmp / "results"), ck), release, ck)
-    assert_matches_sql(read_current(spark, str(tmp / "results"), MONTHLY_REPORT_SCHEMA), odd_dir,
-                       volume.MONTHLY_THROUGHPUT_SQL)
+    base = _run_report_in_waves(spark, monthly_periods, MONTH_PERIOD, inbox, release, tmp)
+    assert_matches_sql(monthly_throughput_report(spark, base), odd_dir, volume.MONTHLY_THROUGHPUT_SQL)
 
 
 def test_daily_load_volume_restart(spark, arrivals, odd_dir):
     inbox, release, tmp = arrivals
-    ck = str(tmp / "ck")
-    _run_in_waves(lambda: daily_load_volume_stream(spending_stream(spark, inbox, max_files_per_trigger=1),
-                                                   str(tmp / "state"), str(tmp / "results"), ck), release, ck)
-    assert_matches_sql(read_current(spark, str(tmp / "results"), DAILY_REPORT_SCHEMA), odd_dir,
-                       volume.DAILY_LOAD_VOLUME_SQL)
+    base = _run_report_in_waves(spark, daily_periods, DAY_PERIOD, inbox, release, tmp)
+    assert_matches_sql(daily_load_volume_report(spark, base), odd_dir, volume.DAILY_LOAD_VOLUME_SQL)
 
 
 def test_corrections_upsert_restart_and_order(spark, arrivals, odd_dir):
