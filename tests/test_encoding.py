@@ -21,6 +21,7 @@ def test_index_by_frequency_then_code(spark):
 
 
 def test_scaler_divides_by_sample_deviation_without_centring(spark):
+    # Feature rows made up for the test: month runs 1-6, two slots are constant.
     rows = [(2020, m, 1, 1, float(m), 5.0, "X" if m % 2 else "Y", 1.0) for m in range(1, 7)]
     df = spark.createDataFrame(
         rows, "year int, month int, total_unique_beneficiaries long, total_claims long, paid_per_claim double, "

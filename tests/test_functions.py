@@ -13,6 +13,7 @@ from paidlens.operators.features import add_spending_features
 
 from .conftest import duck_for
 
+# Payment rows made up for the test, one per edge case.
 EDGE_ROWS = [
     # case, claim_month, beneficiaries, claims, paid
     ("ordinary", "2020-03", 4, 10, 200.0),

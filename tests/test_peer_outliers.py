@@ -46,6 +46,7 @@ def brute_force(rows, k=3.5, min_peers=5):
 
 
 def test_small_rows_built_for_the_test(spark):
+    # Provider numbers and payments are made up for the test; the seventh provider charges four times the rest.
     rows = [(f"{p:010d}", "a1 ", "2020-01", 1, 2, float(2 * v)) for p, v in
             zip(range(1, 8), [10.0, 11.0, 9.0, 10.5, 9.5, 10.0, 40.0])]
     rows += [(f"{p:010d}", "B2", "2020-02", 1, 1, 5.0) for p in range(1, 8)]  # no spread: nobody flagged

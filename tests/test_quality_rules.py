@@ -16,6 +16,7 @@ T1, T2, T3 = datetime(2021, 1, 1), datetime(2021, 2, 1), datetime(2021, 3, 1)
 
 
 def test_latest_row_prefers_later_load_then_larger_values(spark):
+    # Provider numbers and amounts are made up for the test.
     rows = [
         ("1", None, "a1 ", "2020-01", 1, 1, 10.0, T1),
         ("1", None, "A1", "2020-01-05", 1, 1, 5.0, T2),      # same key after cleaning, later: wins
@@ -33,6 +34,7 @@ def test_latest_row_prefers_later_load_then_larger_values(spark):
 
 
 def test_corrections_rules(spark):
+    # Spending rows and corrections made up for the test.
     spending = spark.createDataFrame(
         [
             ("1", None, "A1", "2020-01", 1, 1, 10.0, T2),  # corrected later by an upsert
@@ -66,6 +68,7 @@ def test_corrections_rules(spark):
 
 
 def test_validation_reason_order(spark):
+    # Rows made up for the test, one per rule.
     rows = [
         ("1", None, None, "2020-13", 1, 1, None, T1),   # bad month first
         ("1", None, "  ", "2020-12", 1, 1, None, T1),   # then missing code

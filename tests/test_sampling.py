@@ -33,6 +33,7 @@ def test_native_sample_within_four_deviations(spark, medium_dir):
 
 
 def test_ordered_preview_takes_first_rows_nulls_first(spark):
+    # Rows made up for the test.
     rows = [("2", "A", "2020-01", 1, 1, 1.0), ("1", None, "2020-01", 1, 1, 1.0), ("1", "A", "2020-01", 1, 1, None),
             ("1", "A", "2020-01", 1, 1, 2.0), ("1", "A", "2020-01", 1, 1, 2.0), ("3", "B", "2020-01", 1, 1, 1.0)]
     df = spark.createDataFrame(rows, "billing_provider_npi_num string, hcpcs_code string, claim_from_month string, "

@@ -156,6 +156,7 @@ def test_older_correction_arriving_late_never_wins(spark, tmp_path):
     schema = pa.schema(list(zip(names, types)))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    # Two corrections of one key, made up for the test: the newer delete arrives first.
     newer = [(2, "1", None, "A1", "2020-01", "delete", None, None, None, None, datetime(2021, 2, 1, tzinfo=timezone.utc))]
     older = [(1, "1", None, "A1", "2020-01", "upsert", 1, 1, 5.0, None, datetime(2021, 1, 1, tzinfo=timezone.utc))]
     ck = str(tmp_path / "ck")
