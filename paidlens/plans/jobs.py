@@ -78,18 +78,22 @@ def run_load_spending_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_claim_period_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer claim year and month parsed from each row's claim month text (unparseable parts NULL)."""
     return claim_period_parse(_spending(spark, data_dir))
 
 
 def run_spending_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with period, payment ratios, clamped payment target and its log, the model label."""
     return spending_features(_spending(spark, data_dir))
 
 
 def run_ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five spending rows in a stated order, numbered, for checking a load by eye."""
     return ordered_preview(_spending(spark, data_dir), 5)
 
 
 def run_native_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's seeded 5% Bernoulli sample of the role columns; its size is only approximately fixed."""
     return native_sample(run_load_spending_table(spark, data_dir), 0.05, 42)
 
 
@@ -97,52 +101,64 @@ def run_native_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per claim month, written as a single sorted CSV report (a data-quality monitor)."""
     return _write_report(spark, volume.monthly_record_counts(_spending(spark, data_dir)), "monthly_record_counts", PERIOD)
 
 
 def run_monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact distinct billing providers and mean payment per claim month, written as a CSV report."""
     return _write_report(spark, volume.monthly_throughput(_spending(spark, data_dir)), "monthly_throughput", PERIOD)
 
 
 def run_annual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, net payments and mean payment per claim year, written as a CSV report."""
     return _write_report(spark, volume.annual_volume(_spending(spark, data_dir)), "annual_volume", ["year"])
 
 
 def run_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of monthly row counts, the thresholds of the anomaly report."""
     return volume.volume_stats(volume.monthly_throughput(_spending(spark, data_dir)))
 
 
 def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly throughput with months above mean + 2 deviations flagged, written as a CSV report."""
     return _write_report(spark, volume.volume_anomalies(_spending(spark, data_dir)), "volume_anomalies", PERIOD)
 
 
 def run_cumulative_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly throughput with a running total of rows across months, written as a CSV report."""
     monthly = volume.monthly_throughput(_spending(spark, data_dir))
     return _write_report(spark, volume.cumulative_records(monthly), "cumulative_records", PERIOD)
 
 
 def run_monthly_volume_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scan feeding the five monthly volume CSV reports; returns the combined monthly table."""
     spending = run_load_spending_table(spark, data_dir)
     return monthly_volume_reports(spending, job_dir(spark, "reports", "monthly_volume"))
 
 
 def run_approx_monthly_unique_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheaper HyperLogLog estimate of distinct billing providers per claim month."""
     return volume.approx_monthly_unique_providers(_spending(spark, data_dir))
 
 
 def run_provider_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim months where a provider's row count exceeds its own mean + 2 deviations."""
     return volume.provider_volume_anomalies(_spending(spark, data_dir))
 
 
 def run_load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load days whose row count exceeds the mean + 2 deviations over all load days."""
     return volume.load_volume_anomalies(_spending(spark, data_dir))
 
 
 def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim month, rows loaded more than 90 days after the month closed and the longest delay."""
     return volume.late_arrival_profile(_spending(spark, data_dir))
 
 
 def run_monthly_paid_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net payments per claim month with the percentage change from the calendar month before."""
     return volume.monthly_paid_change(_spending(spark, data_dir))
 
 
@@ -150,10 +166,12 @@ def run_monthly_paid_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim month, rows and missing values in each key and measure column."""
     return quality.monthly_null_profile(_spending(spark, data_dir))
 
 
 def run_reversal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim year, reversal (negative), zero-claim and zero-payment rows and the reversed amount."""
     return quality.reversal_summary(_spending(spark, data_dir))
 
 
@@ -166,10 +184,12 @@ def run_validate_and_quarantine_spending(spark: SparkSession, data_dir: str) ->
 
 
 def run_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each exactly resubmitted spending row."""
     return quality.drop_repeated_rows(_spending(spark, data_dir))
 
 
 def run_latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest loaded version of each spending key, so restatements replace earlier rows."""
     return quality.latest_row_per_key(_spending(spark, data_dir))
 
 
@@ -184,10 +204,12 @@ def run_apply_spending_corrections(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending keys submitted in several versions, with first and latest values and the payment change."""
     return quality.restatement_audit(_spending(spark, data_dir))
 
 
 def run_correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim month, net payments before and after the corrections merge and the keys it changed."""
     latest = quality.latest_row_per_key(_spending(spark, data_dir))
     corrected = quality.apply_corrections(latest, read_corrections(spark, data_dir))
     return quality.correction_impact_by_month(latest, corrected)
@@ -197,46 +219,57 @@ def run_correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_paid_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of row payments per claim year."""
     return dist.paid_quantiles_by_year(_spending(spark, data_dir))
 
 
 def run_approx_paid_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based payment percentiles per claim year in one bounded-memory pass."""
     return dist.approx_paid_quantiles_by_year(_spending(spark, data_dir))
 
 
 def run_code_unit_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of payment per claim for each cleaned procedure code."""
     return dist.code_unit_cost_stats(_spending(spark, data_dir))
 
 
 def run_provider_code_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers whose payment per claim for a code and year far exceeds their peers'."""
     return dist.provider_code_peer_outliers(_spending(spark, data_dir))
 
 
 def run_code_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code's calendar-month mean payment relative to its overall mean."""
     return dist.code_seasonality_index(_spending(spark, data_dir))
 
 
 def run_provider_share_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim year, the top 1% providers' share of payments and the Herfindahl index."""
     return dist.provider_share_concentration(_spending(spark, data_dir))
 
 
 def run_top_providers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten billing providers with the largest net payments in each claim year."""
     return rankings.top_providers_by_year(_spending(spark, data_dir))
 
 
 def run_top_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cleaned procedure codes with the largest net payments in each claim year."""
     return rankings.top_codes_by_year(_spending(spark, data_dir))
 
 
 def run_provider_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's net payments per year with the change from the calendar year before."""
     return rankings.provider_yoy_growth(_spending(spark, data_dir))
 
 
 def run_provider_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's first and last billing month, active months and gaps between."""
     return rankings.provider_activity_span(_spending(spark, data_dir))
 
 
 def run_servicing_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing provider, distinct servicing providers, self-served and unattributed rows."""
     return rankings.servicing_network_size(_spending(spark, data_dir))
 
 
@@ -244,28 +277,34 @@ def run_servicing_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_provider_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spending row with registry and catalogue attributes, unknown providers and codes kept."""
     return dims.provider_enrichment(
         _spending(spark, data_dir), read_providers(spark, data_dir), read_procedure_codes(spark, data_dir)
     )
 
 
 def run_orphan_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing numbers missing from the provider registry, with their rows and payments."""
     return dims.orphan_provider_rows(_spending(spark, data_dir), read_providers(spark, data_dir))
 
 
 def run_unknown_service_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned procedure codes billed but absent from the catalogue, with their volume."""
     return dims.unknown_service_codes(_spending(spark, data_dir), read_procedure_codes(spark, data_dir))
 
 
 def run_state_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, payments and distinct providers per registry state and claim month."""
     return dims.state_monthly_spending(_spending(spark, data_dir), read_providers(spark, data_dir))
 
 
 def run_category_annual_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, claims and payments per catalogue category and claim year."""
     return dims.category_annual_spending(_spending(spark, data_dir), read_procedure_codes(spark, data_dir))
 
 
 def run_spending_rollup_state_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net payments rolled up from state, category and year to a grand total."""
     return dims.spending_rollup_state_category_year(
         _spending(spark, data_dir), read_providers(spark, data_dir), read_procedure_codes(spark, data_dir)
     )
@@ -275,10 +314,12 @@ def run_spending_rollup_state_category_year(spark: SparkSession, data_dir: str)
 
 
 def run_service_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedure codes numbered by descending frequency over all rows, with their counts."""
     return code_index_table(_spending(spark, data_dir))
 
 
 def run_service_code_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's hot slot in the K + 1 wide code indicator block."""
     spending = _spending(spark, data_dir)
     return one_hot_rows(spending, code_indexer().fit(spending))
 
@@ -290,11 +331,13 @@ def run_numeric_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_full_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assembled K + 7 feature vector (unscaled) of every row with complete numeric inputs."""
     assembled = feature_model(spark, data_dir).transform(add_spending_features(_spending(spark, data_dir)))
     return assembled.select("year", "month", "hcpcs_code", as_array("raw_features").alias("features"), LABEL)
 
 
 def run_scaled_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assembled vector divided slot by slot by its sample deviation, without centring."""
     assembled = feature_model(spark, data_dir).transform(add_spending_features(_spending(spark, data_dir)))
     return assembled.select("year", "month", "hcpcs_code", as_array("features").alias("scaled_features"), LABEL)
 
@@ -304,12 +347,14 @@ def _assembled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable 5% sample of assembled rows chosen by a salted hash of the row key."""
     return keyed_sample(_assembled_rows(spark, data_dir)).select(
         "billing_provider_npi_num", "hcpcs_code", "claim_from_month", "year", "month", "u"
     )
 
 
 def run_keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed sample split about 80/20 into training and test rows by a second keyed hash."""
     return keyed_split(keyed_sample(_assembled_rows(spark, data_dir))).select(
         "billing_provider_npi_num", "hcpcs_code", "claim_from_month", "year", "month", "split"
     )
@@ -381,10 +426,12 @@ def forget_fitted() -> None:
 
 
 def run_spending_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling job: fit the four regressors on the keyed training rows; test RMSE and R²."""
     return modeling.model_summary(modeling_run(spark, data_dir))
 
 
 def run_linear_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the linear model on the scaled K + 7 vector."""
     run = modeling_run(spark, data_dir)
     return score(run.models["LinearRegression"], run.data.test, "LinearRegression").select(
         "billing_provider_npi_num", "hcpcs_code", "year", "month", LABEL, "prediction"
@@ -392,51 +439,62 @@ def run_linear_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and test accuracy of the 10-tree regression forest."""
     return modeling.tree_summary(modeling_run(spark, data_dir), "RandomForest")
 
 
 def run_boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and test accuracy of the five-round gradient-boosted trees."""
     return modeling.tree_summary(modeling_run(spark, data_dir), "GBT")
 
 
 def run_decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves, depth, smallest leaf and test accuracy of the single regression tree."""
     return modeling.decision_tree_summary(modeling_run(spark, data_dir))
 
 
 def run_test_set_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row scored by each of the four models."""
     return modeling_run(spark, data_dir).scored_test()
 
 
 def run_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of each model on the test rows."""
     return modeling_run(spark, data_dir).metrics().select("model", "n", "rmse")
 
 
 def run_test_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of determination of each model on the test rows."""
     return modeling_run(spark, data_dir).metrics().select("model", "r2")
 
 
 def run_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE and R² of the four models side by side."""
     return modeling_run(spark, data_dir).metrics().select("model", "rmse", "r2")
 
 
 def run_training_cost_table(spark: SparkSession, data_dir: str, notes: dict[str, str] | None = None) -> DataFrame:
+    """Measured fit seconds against test accuracy per model, written as a CSV report."""
     run = modeling_run(spark, data_dir)
     table = training_cost(spark, run.seconds, run.metrics(), notes)
     return _write_report(spark, table, "training_cost_table", [])
 
 
 def run_top_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten feature slots with the largest absolute linear coefficients, named."""
     run = modeling_run(spark, data_dir)
     return top_coefficients(spark, run.models["LinearRegression"], run.data.names, run.data.codes, 10)
 
 
 def run_top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most important feature slots of each tree model."""
     run = modeling_run(spark, data_dir)
     trees = {m: run.models[m] for m in ("RandomForest", "GBT", "DecisionTree")}
     return top_importances(spark, trees, run.data.names, 10)
 
 
 def run_feature_importance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear |coefficient| and tree importances per feature slot, written as a CSV report."""
     run = modeling_run(spark, data_dir)
     trees = {m: run.models[m] for m in ("DecisionTree", "RandomForest", "GBT")}
     matrix = importance_matrix(spark, run.models["LinearRegression"], trees, run.data.names)
@@ -450,14 +508,17 @@ def _scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 
 def run_monthly_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and predicted log payment per month on the boosted-tree test set (CSV)."""
     return _write_report(spark, monthly_fit_report(_scored(spark, data_dir, "GBT")), "monthly_fit_report", PERIOD)
 
 
 def run_monthly_error_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed percentage gap of predicted and actual monthly means on the boosted-tree test set (CSV)."""
     return _write_report(spark, monthly_error_pct(_scored(spark, data_dir, "GBT")), "monthly_error_pct", PERIOD)
 
 
 def run_monthly_paid_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean dollar payment, mean log prediction and rows per month on the forest test set."""
     return monthly_paid_vs_predicted(_scored(spark, data_dir, "RandomForest"))
 
 
@@ -469,6 +530,7 @@ def run_seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, prediction and residual of each test row under the linear model (CSV)."""
     res = residuals(_scored(spark, data_dir, "LinearRegression"))
     write_csv_report(res, job_dir(spark, "reports", "test_residuals"), single_file=False)
     return res
@@ -480,10 +542,12 @@ def _residuals_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_residual_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows whose linear-model residual lies beyond three deviations."""
     return residual_outliers(_residuals_with_keys(spark, data_dir), 3.0)
 
 
 def run_residuals_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean residual and RMSE of the linear model per stored procedure code."""
     return residuals_by_code(_residuals_with_keys(spark, data_dir))
 
 
@@ -496,26 +560,32 @@ def run_full_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test error of single trees of depth 1 to 5."""
     return modeling.tree_depth_sweep(modeling_data(spark, data_dir))
 
 
 def run_cross_validated_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold keyed cross-validation error of the linear model over the labelled sample."""
     return modeling.cross_validated_linear(modeling_data(spark, data_dir))
 
 
 def run_leakage_free_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models refitted without the payment ratios, compared with the full feature set."""
     return modeling.leakage_free_regression(modeling_run(spark, data_dir))
 
 
 def run_numeric_only_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear baseline on the six unscaled numeric features over the keyed split."""
     return modeling.numeric_only_regression(modeling_data(spark, data_dir))
 
 
 def run_capped_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric-only forest on at most 100,000 sampled rows with its own 80/20 split."""
     return modeling.capped_forest_baseline(modeling_data(spark, data_dir))
 
 
 def run_model_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnostics job: write every model report as CSV; returns what was written."""
     return model_diagnostic_reports(modeling_run(spark, data_dir), job_dir(spark, "reports", "diagnostics"))
 
 
