@@ -56,6 +56,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed versions of a versioned table (folders ``v=<n>`` holding ``_SUCCESS``)."""
     p, fs = _hadoop_path(spark, table_dir)

@@ -165,3 +165,13 @@ def test_older_correction_arriving_late_never_wins(spark, tmp_path):
         pq.write_table(table, inbox / f"spending_corrections_{i}.parquet")
         corrections_upsert(corrections_stream(spark, str(inbox)), str(tmp_path / "table"), ck).awaitTermination()
     assert rows_of(current_upserts(spark, str(tmp_path / "table"))) == []
+
+
+def test_feed_stored_as_a_folder_of_parts(spark, tmp_path, odd_dir):
+    from paidlens.streaming.jobs import run_incremental_spending_ingest
+
+    data = tmp_path / "data"
+    spark.read.parquet(f"{odd_dir}/provider_spending.parquet").repartition(3).write.parquet(
+        str(data / "provider_spending.parquet"))
+    out = run_incremental_spending_ingest(spark, str(data))
+    assert_matches_sql(out, odd_dir, quality.CLEAN_SPENDING_SQL)
