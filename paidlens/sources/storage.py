@@ -1,4 +1,4 @@
-"""Shared storage locations and versioned tables.
+"""Shared storage locations.
 
 Jobs that persist intermediate tables, checkpoints or reports place them
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
@@ -59,26 +59,3 @@ def _hadoop_path(spark: SparkSession, path: str):
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed versions of a versioned table (folders ``v=<n>`` holding ``_SUCCESS``)."""
-    p, fs = _hadoop_path(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version_below(spark: SparkSession, table_dir: str, version: int) -> int | None:
-    older = [v for v in list_versions(spark, table_dir) if v < version]
-    return older[-1] if older else None
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version}"

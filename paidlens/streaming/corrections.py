@@ -1,10 +1,14 @@
 """Streaming merge of the corrections feed into a keyed table, one merge per batch.
 
-The keyed table stores the latest correction of every key, deletes included
-as tombstones, so an older correction that arrives after a newer one (or
-after a newer delete) never overwrites it. Readers see the upserts only.
-Each merge writes a new copy-on-write version keyed by the batch id, which
-makes a replayed batch rebuild the same version.
+The keyed table is a streaming aggregation: per key, the ``max`` of an
+ordered struct (corrected_at, correction_id, action, measures), so the state
+store holds the latest correction of every key, deletes included as
+tombstones. An older correction that arrives after a newer one (or after a
+newer delete) therefore never overwrites it. Each micro-batch merges its
+corrections into that state and appends the merged rows of the keys it
+touched to a change table (one folder per batch id, so a replayed batch
+overwrites itself); readers take the latest row per key and keep upserts.
+Work per batch is proportional to the batch, not to the table.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.sources.spending import CORRECTIONS_SCHEMA
-from paidlens.streaming.tables import merge_version, read_current
+from paidlens.streaming.tables import append_batch, read_appended
 
 CORRECTION_KEY = ["billing_provider_npi_num", "servicing_provider_npi_num", "hcpcs_code", "claim_from_month"]
 MEASURES = ["total_unique_beneficiaries", "total_claims", "total_paid"]
@@ -34,29 +38,33 @@ def latest_per_key(events: DataFrame) -> DataFrame:
     )
 
 
-def _merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    incoming = batch.select(*TABLE_COLUMNS)
-    if prev is None:
-        return latest_per_key(incoming)
-    return latest_per_key(prev.select(*TABLE_COLUMNS).unionByName(incoming))
-
-
 def corrections_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the per-batch merge of corrections into ``table_dir``."""
+    """Start the per-batch merge of corrections; merged rows go to ``<table_dir>/changes``."""
     events = stream.withColumn("action", F.lower(F.trim("action")))
+    merged = latest_per_key(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_version(batch.select(*TABLE_COLUMNS), table_dir, batch_id, _merge)
+        append_batch(batch.select(*TABLE_COLUMNS), f"{table_dir}/changes", batch_id)
 
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = (
+        merged.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def current_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed table: the latest correction of every key seen so far, deletes included."""
+    fields = {f.name: f for f in CORRECTIONS_SCHEMA.fields}
+    changes = read_appended(spark, f"{table_dir}/changes", T.StructType([fields[c] for c in TABLE_COLUMNS]))
+    return latest_per_key(changes)
+
+
 def current_upserts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Keys whose latest correction is an upsert, with that correction's values."""
-    fields = {f.name: f for f in CORRECTIONS_SCHEMA.fields}
-    table = read_current(spark, table_dir, T.StructType([fields[c] for c in TABLE_COLUMNS]))
+    table = current_corrections(spark, table_dir)
     return table.where(F.col("action") == "upsert").select(*CORRECTION_KEY, *MEASURES, "corrected_at", "correction_id")

@@ -1,22 +1,15 @@
 """Idempotent per-batch writes for ``foreachBatch`` sinks.
 
 A micro-batch that is replayed after a failure carries the same batch id,
-so every write below is keyed by that id and overwrites its own output:
-
-* append tables keep one folder per batch (``batch=<id>``);
-* keyed tables are copy-on-write versions (``v=<id>``) built from the latest
-  committed version older than the batch, so a replay rebuilds the same
-  version. A version counts once its ``_SUCCESS`` marker exists.
+so each batch writes its own folder (``batch=<id>``) in overwrite mode: a
+replay replaces its earlier attempt instead of adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from paidlens.sources.storage import latest_version_below, list_versions, version_path
-
 
 def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch into its own folder, replacing a partial earlier attempt."""
@@ -24,25 +17,10 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of an append table (empty with ``schema`` when none)."""
+    """All committed batches of an append table (empty with ``schema`` before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def merge_version(batch: DataFrame, table_dir: str, batch_id: int,
-                  combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Write version ``batch_id`` = combine(latest older version, batch)."""
-    spark = batch.sparkSession
-    prev_v = latest_version_below(spark, table_dir, batch_id)
-    prev = spark.read.parquet(version_path(table_dir, prev_v)) if prev_v is not None else None
-    combine(prev, batch).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-
-
-def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The latest committed version of a keyed table (empty with ``schema`` when none)."""
-    versions = list_versions(spark, table_dir)
-    if not versions:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(table_dir, versions[-1]))
