@@ -145,3 +145,55 @@ SELECT billing_provider_npi_num, count(*) AS num_records,
        count(*) FILTER (WHERE servicing_provider_npi_num IS NULL) AS unattributed_rows
 FROM provider_spending GROUP BY 1
 """
+
+
+def provider_churn_by_year(spending: DataFrame) -> DataFrame:
+    """Per claim year: providers that start, continue and stop billing, and the payments they carry.
+
+    A provider is *new* in a year it bills without having billed the calendar
+    year before, *continuing* when it billed both years, and *stopped* in a
+    year it does not bill after billing the year before (its payments are
+    those of the year before). Only years present in the data are reported.
+    Works on one row per (provider, year), joined with itself shifted by one
+    year.
+    """
+    per = (
+        spending.withColumn("year", claim_year())
+        .where(F.col("year").isNotNull())
+        .groupBy("billing_provider_npi_num", "year")
+        .agg(F.sum("total_paid").alias("paid"))
+    )
+    prev = per.select("billing_provider_npi_num", (F.col("year") + 1).alias("year"), F.col("paid").alias("prev_paid"),
+                      F.lit(True).alias("billed_before"))
+    cur = per.withColumn("billed_now", F.lit(True))
+    both = cur.join(prev, ["billing_provider_npi_num", "year"], "full_outer")
+    years = per.select("year").distinct()
+    both = both.join(years, "year")
+    now, before = F.col("billed_now").isNotNull(), F.col("billed_before").isNotNull()
+    return both.groupBy("year").agg(
+        F.count(F.when(now & ~before, 1)).alias("new_providers"),
+        F.sum(F.when(now & ~before, F.col("paid"))).alias("new_paid"),
+        F.count(F.when(now & before, 1)).alias("continuing_providers"),
+        F.sum(F.when(now & before, F.col("paid"))).alias("continuing_paid"),
+        F.count(F.when(~now & before, 1)).alias("stopped_providers"),
+        F.sum(F.when(~now & before, F.col("prev_paid"))).alias("stopped_prev_paid"),
+    )
+
+
+PROVIDER_CHURN_BY_YEAR_SQL = f"""
+WITH p AS (SELECT billing_provider_npi_num AS prov, {YEAR_SQL} AS year, sum(total_paid) AS paid
+           FROM provider_spending WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1, 2),
+y AS (SELECT DISTINCT year FROM p),
+j AS (SELECT coalesce(c.year, b.year + 1) AS year, c.prov IS NOT NULL AS now, b.prov IS NOT NULL AS before,
+             c.paid, b.paid AS prev_paid
+      FROM p c FULL OUTER JOIN p b ON c.prov = b.prov AND c.year = b.year + 1)
+SELECT j.year,
+       count(*) FILTER (WHERE now AND NOT before) AS new_providers,
+       sum(paid) FILTER (WHERE now AND NOT before) AS new_paid,
+       count(*) FILTER (WHERE now AND before) AS continuing_providers,
+       sum(paid) FILTER (WHERE now AND before) AS continuing_paid,
+       count(*) FILTER (WHERE NOT now AND before) AS stopped_providers,
+       sum(prev_paid) FILTER (WHERE NOT now AND before) AS stopped_prev_paid
+FROM j JOIN y ON j.year = y.year
+GROUP BY j.year
+"""

@@ -248,6 +248,11 @@ def run_provider_share_concentration(spark: SparkSession, data_dir: str) -> Data
     return dist.provider_share_concentration(_spending(spark, data_dir))
 
 
+def run_provider_churn_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim year, providers that start, continue and stop billing, with their payments."""
+    return rankings.provider_churn_by_year(_spending(spark, data_dir))
+
+
 def run_top_providers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten billing providers with the largest net payments in each claim year."""
     return rankings.top_providers_by_year(_spending(spark, data_dir))
