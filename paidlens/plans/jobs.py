@@ -331,7 +331,7 @@ def run_service_code_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_numeric_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled six-slot vectors; evaluating it fails when any numeric input is NULL."""
-    vec = numeric_vector(_spending(spark, data_dir))
+    vec = numeric_vector(_spending(spark, data_dir), check=True)
     return vec.select(as_array("features").alias("features"), LABEL)
 
 

@@ -67,3 +67,18 @@ def test_one_pass_fit_equals_pipeline_fit(spark, odd_dir):
     b = one.transform(feats).select(vector_to_array("features").alias("f")).collect()
     assert len(a) == len(b)
     assert all(np.allclose(x.f, y.f, rtol=1e-12, atol=0.0) for x, y in zip(a[:500], b[:500]))
+
+
+def test_numeric_vector_fails_on_missing_inputs(spark):
+    from paidlens.operators.encoding import MissingFeatureInput, numeric_vector
+
+    # Rows made up for the test; the second has suppressed beneficiaries.
+    rows = [("2020-01", 1, 1, 1.0), ("2020-02", None, 1, 1.0)]
+    df = spark.createDataFrame(rows, "claim_from_month string, total_unique_beneficiaries long, total_claims long, "
+                                     "total_paid double")
+    with pytest.raises(MissingFeatureInput, match="1 rows"):
+        numeric_vector(df, check=True)
+    with pytest.raises(Exception):
+        numeric_vector(df).collect()
+    complete = numeric_vector(df.where("total_unique_beneficiaries IS NOT NULL"), check=True)
+    assert complete.first()["features"].toArray().tolist() == [2020.0, 1.0, 1.0, 1.0, 1.0, 1.0]
