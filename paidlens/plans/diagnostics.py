@@ -21,7 +21,7 @@ from paidlens.operators.evaluation import (
 )
 from paidlens.operators.explain import importance_matrix, training_cost
 from paidlens.plans.modeling import ModelingRun
-from paidlens.sources.reports import write_csv_report
+from paidlens.sources.reports import write_csv_reports
 
 PERIOD = ["year", "month"]
 
@@ -49,14 +49,9 @@ def diagnostic_tables(run: ModelingRun, notes: Mapping[str, str] | None = None)
 def model_diagnostic_reports(run: ModelingRun, out_dir: str, notes: Mapping[str, str] | None = None) -> DataFrame:
     """Write every diagnostic report under ``out_dir``; return (report, path, num_rows) per report."""
     spark = run.data.sample.sparkSession
-    written = []
-    for name, (table, order, single) in diagnostic_tables(run, notes).items():
-        path = write_csv_report(table, f"{out_dir}/{name}", order, single_file=single)
-        written.append((name, path))
-    counts = []
-    for name, path in written:
-        n = spark.read.option("header", True).csv(path).count()
-        counts.append((name, path, n))
+    tables = diagnostic_tables(run, notes)
+    paths = write_csv_reports({f"{out_dir}/{name}": spec for name, spec in tables.items()})
+    counts = [(name, path, spark.read.option("header", True).csv(path).count()) for name, path in zip(tables, paths)]
     return spark.createDataFrame(counts, "report string, path string, num_rows long").withColumn(
         "num_rows", F.col("num_rows").cast("long")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paidlens.operators.features import parse_period
 from paidlens.operators.volume import cumulative_records, flag_high_volume
-from paidlens.sources.reports import write_csv_report
+from paidlens.sources.reports import write_csv_reports
 
 REPORT_FILES = {
     "monthly_record_counts": "dashboard1_data_quality.csv",
@@ -51,11 +51,14 @@ def monthly_volume_reports(spending: DataFrame, out_dir: str, k: float = 2.0) ->
         F.try_divide(F.sum("sum_paid"), F.sum("n_paid")).alias("avg_paid"),
     )
     period = ["year", "month"]
-    write_csv_report(throughput.select(*period, "num_records"), f"{out_dir}/{REPORT_FILES['monthly_record_counts']}", period)
-    write_csv_report(throughput, f"{out_dir}/{REPORT_FILES['monthly_throughput']}", period)
-    write_csv_report(flagged, f"{out_dir}/{REPORT_FILES['volume_anomalies']}", period)
-    write_csv_report(cumulative, f"{out_dir}/{REPORT_FILES['cumulative_records']}", period)
-    write_csv_report(annual, f"{out_dir}/{REPORT_FILES['annual_volume']}", ["year"])
+    monthly.count()  # materialise the shared aggregate once before the concurrent writes read it
+    write_csv_reports({
+        f"{out_dir}/{REPORT_FILES['monthly_record_counts']}": (throughput.select(*period, "num_records"), period, True),
+        f"{out_dir}/{REPORT_FILES['monthly_throughput']}": (throughput, period, True),
+        f"{out_dir}/{REPORT_FILES['volume_anomalies']}": (flagged, period, True),
+        f"{out_dir}/{REPORT_FILES['cumulative_records']}": (cumulative, period, True),
+        f"{out_dir}/{REPORT_FILES['annual_volume']}": (annual, ["year"], True),
+    })
     combined = cumulative_records(flag_high_volume(throughput, k))
     return combined.select(
         "year", "month", "num_records", "unique_providers", "avg_paid", "is_anomaly", "cumulative_records"

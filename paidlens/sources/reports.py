@@ -7,7 +7,8 @@ unless one file is asked for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,15 @@ def write_csv_report(df: DataFrame, path: str, order_by: Sequence[str] = (), sin
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def write_csv_reports(reports: Mapping[str, tuple[DataFrame, Sequence[str], bool]], max_parallel: int = 4) -> list[str]:
+    """Write several reports (path -> (table, sort columns, single file)) as concurrent Spark jobs.
+
+    Small reports leave most of the cluster idle; submitting them together
+    lets the scheduler run their stages side by side. Returns the paths.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(write_csv_report, df, path, order, single)
+                   for path, (df, order, single) in reports.items()]
+        return [f.result() for f in futures]
