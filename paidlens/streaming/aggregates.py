@@ -68,8 +68,12 @@ def start_deltas(periods: DataFrame, period: Sequence[str], out_dir: str, checkp
 
 
 def start_first_sightings(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Append each batch's per-period count of providers seen for the first time."""
+                          available_now: bool = True, results_dir: str | None = None) -> StreamingQuery:
+    """Append each batch's per-period count of providers seen for the first time.
+
+    With ``results_dir`` the report is re-derived from both logs after each
+    batch and replaces the results table (one small row per period).
+    """
     stamped = periods.select(*period, "billing_provider_npi_num").withColumn("seen_at", F.current_timestamp())
     pairs = stamped.groupBy(*period, "billing_provider_npi_num").agg(
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
@@ -79,14 +83,18 @@ def start_first_sightings(periods: DataFrame, period: Sequence[str], out_dir: st
         fresh = batch.where((F.col("first_seen") == F.col("last_seen")) & F.col("billing_provider_npi_num").isNotNull())
         append_batch(fresh.groupBy(*period).agg(F.count(F.lit(1)).alias("new_providers")),
                      f"{out_dir}/first_sightings", batch_id)
+        if results_dir:
+            write_results(read_period_report(batch.sparkSession, period, out_dir), results_dir)
 
     return _writer(pairs, write, f"{checkpoint}/first_sightings", "update", available_now).start()
 
 
 def run_period_report(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str) -> None:
-    """Process everything available: deltas first, then first sightings."""
-    start_deltas(periods, period, out_dir, checkpoint).awaitTermination()
-    start_first_sightings(periods, period, out_dir, checkpoint).awaitTermination()
+    """Process everything available with both queries running side by side."""
+    queries = [start_deltas(periods, period, out_dir, checkpoint),
+               start_first_sightings(periods, period, out_dir, checkpoint)]
+    for q in queries:
+        q.awaitTermination()
 
 
 def _period_fields(period: Sequence[str]) -> list[T.StructField]:
