@@ -188,3 +188,28 @@ def test_linear_model_past_normal_solver_feature_limit(spark):
     model, _ = fit_timed(linear_regression(), vec)
     r = regression_metrics(model.transform(vec), by=None).first()
     assert np.isfinite(r["rmse"]) and r["r2"] > 0.5
+
+
+def _exact_test_rmse(train, test, cols):
+    from paidlens.operators.encoding import as_array
+
+    def matrix(df):
+        pdf = df.select(LABEL, *[as_array(c).alias(c) if c == "features" else F.col(c) for c in cols]).toPandas()
+        parts = [np.vstack(pdf[c].to_numpy()) if c == "features" else pdf[c].to_numpy(dtype=float)[:, None]
+                 for c in cols]
+        x = np.hstack([*parts, np.ones((len(pdf), 1))])
+        return x, pdf[LABEL].to_numpy(dtype=float)
+
+    a, y = matrix(train)
+    at, yt = matrix(test)
+    coef, *_ = np.linalg.lstsq(a, y, rcond=None)
+    return float(np.sqrt(np.mean((yt - at @ coef) ** 2)))
+
+
+def test_linear_fits_within_ten_percent_of_exact_least_squares(spark, small_dir, small_run):
+    data = small_run.data
+    numeric = ["year", "month", "total_unique_beneficiaries", "total_claims", "paid_per_claim", "paid_per_beneficiary"]
+    ours = jobs.run_numeric_only_regression(spark, small_dir).first()["rmse"]
+    assert ours <= 1.1 * _exact_test_rmse(data.train, data.test, numeric)
+    full = {r["model"]: r["rmse"] for r in small_run.metrics().collect()}["LinearRegression"]
+    assert full <= 1.1 * _exact_test_rmse(data.train, data.test, ["features"])
