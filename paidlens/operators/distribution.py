@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paidlens.functions.money import cents, cents_sql, dollars, money_mean
 from paidlens.functions.periods import claim_year, clean_code
 from paidlens.operators.features import YEAR_SQL
 from paidlens.sources.storage import cut_lineage
@@ -141,7 +142,7 @@ def provider_code_peer_outliers(spending: DataFrame, k: float = 3.5, min_peers:
             & F.col("total_paid").isNotNull())
     group = ["hcpcs_code", "year"]
     per_provider = rows.groupBy(*group, "billing_provider_npi_num").agg(
-        F.sum("total_claims").alias("claims"), F.sum("total_paid").alias("paid")
+        F.sum("total_claims").alias("claims"), dollars(F.sum(cents("total_paid"))).alias("paid")
     ).withColumn("paid_per_claim", F.col("paid") / F.col("claims"))
     medians = per_provider.groupBy(*group).agg(
         F.count(F.lit(1)).alias("peers"), F.percentile_approx("paid_per_claim", 0.5, accuracy).alias("peer_median")
@@ -171,30 +172,28 @@ def code_seasonality_index(spending: DataFrame) -> DataFrame:
         F.substring("claim_from_month", 6, 2).try_cast("int").alias("month"), "total_paid",
     ).where(F.col("hcpcs_code").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12)
             & F.col("total_paid").isNotNull())
-    # Amounts carry two decimals; exact decimal sums make the means independent of summation order.
     monthly = rows.groupBy("hcpcs_code", "month").agg(
-        F.count(F.lit(1)).alias("num_records"), F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("paid")
+        F.count(F.lit(1)).alias("num_records"), F.sum(cents("total_paid")).alias("paid_cents")
     )
     w = Window.partitionBy("hcpcs_code")
-    code_avg = F.sum("paid").over(w).cast("double") / F.sum("num_records").over(w)
-    out = monthly.withColumns({"avg_paid": F.col("paid").cast("double") / F.col("num_records"),
-                               "code_avg_paid": code_avg})
+    code_avg = money_mean(F.sum("paid_cents").over(w), F.sum("num_records").over(w))
+    out = monthly.withColumns({"avg_paid": money_mean("paid_cents", "num_records"), "code_avg_paid": code_avg})
     index = F.when(F.col("code_avg_paid") != 0, F.col("avg_paid") / F.col("code_avg_paid"))
     return out.select("hcpcs_code", "month", "num_records", "avg_paid", "code_avg_paid",
                       index.alias("seasonality_index"))
 
 
-CODE_SEASONALITY_INDEX_SQL = """
+CODE_SEASONALITY_INDEX_SQL = f"""
 WITH r AS (SELECT nullif(upper(trim(hcpcs_code)), '') AS hcpcs_code,
                   TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year,
                   TRY_CAST(substring(claim_from_month, 6, 2) AS INTEGER) AS month, total_paid
            FROM provider_spending),
-m AS (SELECT hcpcs_code, month, count(*) AS num_records, sum(CAST(total_paid AS DECIMAL(18, 2))) AS paid FROM r
+m AS (SELECT hcpcs_code, month, count(*) AS num_records, sum({cents_sql("total_paid")}) AS paid FROM r
       WHERE hcpcs_code IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12 AND total_paid IS NOT NULL
       GROUP BY 1, 2),
-c AS (SELECT *, CAST(paid AS DOUBLE) / num_records AS avg_paid,
+c AS (SELECT *, CAST(paid AS DOUBLE) / num_records / 100 AS avg_paid,
              CAST(sum(paid) OVER (PARTITION BY hcpcs_code) AS DOUBLE) / sum(num_records) OVER (PARTITION BY hcpcs_code)
-               AS code_avg_paid
+               / 100 AS code_avg_paid
       FROM m)
 SELECT hcpcs_code, month, num_records, avg_paid, code_avg_paid,
        CASE WHEN code_avg_paid <> 0 THEN avg_paid / code_avg_paid END AS seasonality_index
@@ -216,13 +215,14 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("year", "billing_provider_npi_num")
-        .agg(F.sum("total_paid").alias("paid"))
+        .agg(dollars(F.sum(cents("total_paid"))).alias("paid"))
         .where(F.col("paid") > 0)
         .withColumn("one", F.lit(1))
     )
     ranked = running_total_in_order(per, "year", [F.col("paid").desc(), F.col("billing_provider_npi_num")], "one",
                                     partitions, out="rank")
-    sizes = per.groupBy("year").agg(F.count(F.lit(1)).alias("providers"), F.sum("paid").alias("total_paid"))
+    sizes = per.groupBy("year").agg(F.count(F.lit(1)).alias("providers"),
+                                    dollars(F.sum(cents("paid"))).alias("total_paid"))
     top_n = F.ceil(F.lit(Decimal(top_share)) * F.col("providers"))
     # One row per year, so the broadcast stays small.
     joined = ranked.join(F.broadcast(sizes), "year")
@@ -230,23 +230,25 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
         F.max("providers").alias("providers"),
         F.max("total_paid").alias("total_paid"),
         F.max(top_n).cast("long").alias("top_providers"),
-        (F.sum(F.when(F.col("rank") <= top_n, F.col("paid"))) / F.max("total_paid")).alias("top_paid_share"),
+        (dollars(F.sum(F.when(F.col("rank") <= top_n, cents("paid")))) / F.max("total_paid")).alias("top_paid_share"),
         F.sum(F.pow(F.col("paid") / F.col("total_paid"), 2)).alias("hhi"),
     )
     return out
 
 
-PROVIDER_SHARE_CONCENTRATION_SQL = """
+PROVIDER_SHARE_CONCENTRATION_SQL = f"""
 WITH a AS (SELECT TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year, billing_provider_npi_num,
-                  sum(total_paid) AS paid
+                  CAST(sum({cents_sql("total_paid")}) AS DOUBLE) / 100 AS paid
            FROM provider_spending WHERE TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) IS NOT NULL
            GROUP BY 1, 2),
 p AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY paid DESC, billing_provider_npi_num) AS rank,
-             count(*) OVER (PARTITION BY year) AS providers, sum(paid) OVER (PARTITION BY year) AS total_paid
+             count(*) OVER (PARTITION BY year) AS providers,
+             CAST(sum({cents_sql("paid")}) OVER (PARTITION BY year) AS DOUBLE) / 100 AS total_paid
       FROM a WHERE paid > 0)
 SELECT year, max(providers) AS providers, max(total_paid) AS total_paid,
        max(ceil(0.01 * providers))::BIGINT AS top_providers,
-       sum(paid) FILTER (WHERE rank <= ceil(0.01 * providers)) / max(total_paid) AS top_paid_share,
+       CAST(sum({cents_sql("paid")}) FILTER (WHERE rank <= ceil(0.01 * providers)) AS DOUBLE) / 100
+         / max(total_paid) AS top_paid_share,
        sum((paid / total_paid) ^ 2) AS hhi
 FROM p GROUP BY year
 """

@@ -13,6 +13,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidlens.functions.money import money_avg
 from paidlens.operators.models import LABEL
 
 SCORED_COLUMNS = [
@@ -79,7 +80,7 @@ def monthly_paid_vs_predicted(scored: DataFrame, with_dollar_prediction: bool =
     prediction tends to underestimate the mean payment.
     """
     aggs = [
-        F.avg("total_paid").alias("avg_actual"),
+        money_avg("total_paid").alias("avg_actual"),
         F.avg("prediction").alias("avg_predicted"),
         F.count(F.lit(1)).alias("num_records"),
     ]
@@ -91,7 +92,7 @@ def monthly_paid_vs_predicted(scored: DataFrame, with_dollar_prediction: bool =
 def seasonal_cycle(rows: DataFrame) -> DataFrame:
     """All years pooled by calendar month: mean payment, mean log payment and rows."""
     return rows.groupBy("month").agg(
-        F.avg("total_paid").alias("avg_paid"),
+        money_avg("total_paid").alias("avg_paid"),
         F.avg(LABEL).alias("avg_log_actual"),
         F.count(F.lit(1)).alias("month_count"),
     )

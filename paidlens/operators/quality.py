@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidlens.functions.money import cents, dollars, money_sum, money_sum_sql
 from paidlens.functions.periods import valid_calendar_month
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
 from paidlens.sources.spending import SPENDING_COLUMNS
@@ -54,7 +55,7 @@ def reversal_summary(spending: DataFrame) -> DataFrame:
     return _with_period(spending).groupBy("year").agg(
         F.count(F.lit(1)).alias("num_records"),
         F.count(F.when(paid < 0, 1)).alias("reversal_rows"),
-        F.coalesce(F.sum(F.when(paid < 0, paid)), F.lit(0.0)).alias("reversal_paid"),
+        F.coalesce(dollars(F.sum(F.when(paid < 0, cents(paid)))), F.lit(0.0)).alias("reversal_paid"),
         F.count(F.when(claims == 0, 1)).alias("zero_claim_rows"),
         F.count(F.when(paid == 0, 1)).alias("zero_paid_rows"),
     )
@@ -63,7 +64,7 @@ def reversal_summary(spending: DataFrame) -> DataFrame:
 REVERSAL_SUMMARY_SQL = f"""
 SELECT {YEAR_SQL} AS year, count(*) AS num_records,
        count(*) FILTER (WHERE total_paid < 0) AS reversal_rows,
-       coalesce(sum(total_paid) FILTER (WHERE total_paid < 0), 0.0) AS reversal_paid,
+       coalesce({money_sum_sql("total_paid", "total_paid < 0")}, 0.0) AS reversal_paid,
        count(*) FILTER (WHERE total_claims = 0) AS zero_claim_rows,
        count(*) FILTER (WHERE total_paid = 0) AS zero_paid_rows
 FROM provider_spending GROUP BY 1
@@ -313,8 +314,8 @@ def correction_impact_by_month(latest: DataFrame, corrected: DataFrame) -> DataF
     )
     has_b, has_a = F.col("in_before").isNotNull(), F.col("in_after").isNotNull()
     return joined.groupBy("year", "month").agg(
-        F.sum("paid_before").alias("paid_before"),
-        F.sum("paid_after").alias("paid_after"),
+        money_sum("paid_before").alias("paid_before"),
+        money_sum("paid_after").alias("paid_after"),
         F.count(F.when(has_b & has_a & (F.col("source") == "correction"), 1)).alias("updated_keys"),
         F.count(F.when(~has_b & has_a, 1)).alias("inserted_keys"),
         F.count(F.when(has_b & ~has_a, 1)).alias("deleted_keys"),
@@ -331,7 +332,7 @@ j AS (SELECT coalesce(b.year, a.year) AS year, coalesce(b.month, a.month) AS mon
        AND b.servicing_provider_npi_num IS NOT DISTINCT FROM a.servicing_provider_npi_num
        AND b.hcpcs_code IS NOT DISTINCT FROM a.hcpcs_code AND b.year IS NOT DISTINCT FROM a.year
        AND b.month IS NOT DISTINCT FROM a.month)
-SELECT year, month, sum(paid_before) AS paid_before, sum(paid_after) AS paid_after,
+SELECT year, month, {money_sum_sql("paid_before")} AS paid_before, {money_sum_sql("paid_after")} AS paid_after,
        count(*) FILTER (WHERE in_b AND in_a AND source = 'correction') AS updated_keys,
        count(*) FILTER (WHERE NOT in_b AND in_a) AS inserted_keys,
        count(*) FILTER (WHERE in_b AND NOT in_a) AS deleted_keys

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paidlens.functions.money import cents, cents_sql, dollars, money_sum, money_sum_sql
 from paidlens.functions.periods import claim_month, claim_year, clean_code, month_label, month_ordinal
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL
 
@@ -26,14 +27,14 @@ def top_providers_by_year(spending: DataFrame, k: int = 10) -> DataFrame:
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("year", "billing_provider_npi_num")
-        .agg(F.sum("total_paid").alias("total_paid"), F.count(F.lit(1)).alias("num_records"))
+        .agg(money_sum("total_paid").alias("total_paid"), F.count(F.lit(1)).alias("num_records"))
         .where(F.col("total_paid").isNotNull())
     )
     return _top_by_year(per, "billing_provider_npi_num", k)
 
 
 TOP_PROVIDERS_BY_YEAR_SQL = f"""
-WITH a AS (SELECT {YEAR_SQL} AS year, billing_provider_npi_num, sum(total_paid) AS total_paid,
+WITH a AS (SELECT {YEAR_SQL} AS year, billing_provider_npi_num, {money_sum_sql("total_paid")} AS total_paid,
                   count(*) AS num_records
            FROM provider_spending WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_paid DESC, billing_provider_npi_num) AS rank
@@ -48,7 +49,7 @@ def top_codes_by_year(spending: DataFrame, k: int = 10) -> DataFrame:
         spending.select(claim_year().alias("year"), clean_code("hcpcs_code").alias("hcpcs_code"), "total_paid")
         .where(F.col("year").isNotNull() & F.col("hcpcs_code").isNotNull())
         .groupBy("year", "hcpcs_code")
-        .agg(F.sum("total_paid").alias("total_paid"), F.count(F.lit(1)).alias("num_records"))
+        .agg(money_sum("total_paid").alias("total_paid"), F.count(F.lit(1)).alias("num_records"))
         .where(F.col("total_paid").isNotNull())
     )
     return _top_by_year(per, "hcpcs_code", k)
@@ -56,7 +57,7 @@ def top_codes_by_year(spending: DataFrame, k: int = 10) -> DataFrame:
 
 TOP_CODES_BY_YEAR_SQL = f"""
 WITH a AS (SELECT {YEAR_SQL} AS year, nullif(upper(trim(hcpcs_code)), '') AS hcpcs_code,
-                  sum(total_paid) AS total_paid, count(*) AS num_records
+                  {money_sum_sql("total_paid")} AS total_paid, count(*) AS num_records
            FROM provider_spending GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_paid DESC, hcpcs_code) AS rank
       FROM a WHERE year IS NOT NULL AND hcpcs_code IS NOT NULL AND total_paid IS NOT NULL)
@@ -70,7 +71,7 @@ def provider_yoy_growth(spending: DataFrame) -> DataFrame:
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("billing_provider_npi_num", "year")
-        .agg(F.sum("total_paid").alias("total_paid"))
+        .agg(money_sum("total_paid").alias("total_paid"))
     )
     # At most one row per provider and year, so the window partitions stay small.
     w = Window.partitionBy("billing_provider_npi_num").orderBy("year")
@@ -85,7 +86,7 @@ def provider_yoy_growth(spending: DataFrame) -> DataFrame:
 
 
 PROVIDER_YOY_GROWTH_SQL = f"""
-WITH a AS (SELECT billing_provider_npi_num, {YEAR_SQL} AS year, sum(total_paid) AS total_paid
+WITH a AS (SELECT billing_provider_npi_num, {YEAR_SQL} AS year, {money_sum_sql("total_paid")} AS total_paid
            FROM provider_spending WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1, 2)
 SELECT a.billing_provider_npi_num, a.year, a.total_paid, b.total_paid AS prev_total_paid,
        CASE WHEN a.total_paid IS NOT NULL AND b.total_paid IS NOT NULL AND b.total_paid <> 0
@@ -161,7 +162,7 @@ def provider_churn_by_year(spending: DataFrame) -> DataFrame:
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("billing_provider_npi_num", "year")
-        .agg(F.sum("total_paid").alias("paid"))
+        .agg(F.sum(cents("total_paid")).alias("paid"))
     )
     prev = per.select("billing_provider_npi_num", (F.col("year") + 1).alias("year"), F.col("paid").alias("prev_paid"),
                       F.lit(True).alias("billed_before"))
@@ -172,16 +173,16 @@ def provider_churn_by_year(spending: DataFrame) -> DataFrame:
     now, before = F.col("billed_now").isNotNull(), F.col("billed_before").isNotNull()
     return both.groupBy("year").agg(
         F.count(F.when(now & ~before, 1)).alias("new_providers"),
-        F.sum(F.when(now & ~before, F.col("paid"))).alias("new_paid"),
+        dollars(F.sum(F.when(now & ~before, F.col("paid")))).alias("new_paid"),
         F.count(F.when(now & before, 1)).alias("continuing_providers"),
-        F.sum(F.when(now & before, F.col("paid"))).alias("continuing_paid"),
+        dollars(F.sum(F.when(now & before, F.col("paid")))).alias("continuing_paid"),
         F.count(F.when(~now & before, 1)).alias("stopped_providers"),
-        F.sum(F.when(~now & before, F.col("prev_paid"))).alias("stopped_prev_paid"),
+        dollars(F.sum(F.when(~now & before, F.col("prev_paid")))).alias("stopped_prev_paid"),
     )
 
 
 PROVIDER_CHURN_BY_YEAR_SQL = f"""
-WITH p AS (SELECT billing_provider_npi_num AS prov, {YEAR_SQL} AS year, sum(total_paid) AS paid
+WITH p AS (SELECT billing_provider_npi_num AS prov, {YEAR_SQL} AS year, sum({cents_sql("total_paid")}) AS paid
            FROM provider_spending WHERE {YEAR_SQL} IS NOT NULL GROUP BY 1, 2),
 y AS (SELECT DISTINCT year FROM p),
 j AS (SELECT coalesce(c.year, b.year + 1) AS year, c.prov IS NOT NULL AS now, b.prov IS NOT NULL AS before,
@@ -189,11 +190,11 @@ j AS (SELECT coalesce(c.year, b.year + 1) AS year, c.prov IS NOT NULL AS now, b.
       FROM p c FULL OUTER JOIN p b ON c.prov = b.prov AND c.year = b.year + 1)
 SELECT j.year,
        count(*) FILTER (WHERE now AND NOT before) AS new_providers,
-       sum(paid) FILTER (WHERE now AND NOT before) AS new_paid,
+       CAST(sum(paid) FILTER (WHERE now AND NOT before) AS DOUBLE) / 100 AS new_paid,
        count(*) FILTER (WHERE now AND before) AS continuing_providers,
-       sum(paid) FILTER (WHERE now AND before) AS continuing_paid,
+       CAST(sum(paid) FILTER (WHERE now AND before) AS DOUBLE) / 100 AS continuing_paid,
        count(*) FILTER (WHERE NOT now AND before) AS stopped_providers,
-       sum(prev_paid) FILTER (WHERE NOT now AND before) AS stopped_prev_paid
+       CAST(sum(prev_paid) FILTER (WHERE NOT now AND before) AS DOUBLE) / 100 AS stopped_prev_paid
 FROM j JOIN y ON j.year = y.year
 GROUP BY j.year
 """

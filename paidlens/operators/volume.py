@@ -17,6 +17,7 @@ from paidlens.functions.periods import (
     utc_day_start,
     valid_calendar_month,
 )
+from paidlens.functions.money import money_avg, money_avg_sql, money_sum, money_sum_sql
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
 
 PERIOD = ["year", "month"]
@@ -55,13 +56,13 @@ def monthly_throughput(spending: DataFrame, provider: str = "billing_provider_np
     return _with_period(spending).groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("num_records"),
         F.count_distinct(F.col(provider)).alias("unique_providers"),
-        F.avg(paid).alias("avg_paid"),
+        money_avg(paid).alias("avg_paid"),
     )
 
 
 MONTHLY_THROUGHPUT_SQL = f"""
 SELECT {YEAR_SQL} AS year, {MONTH_SQL} AS month, count(*) AS num_records,
-       count(DISTINCT billing_provider_npi_num) AS unique_providers, avg(total_paid) AS avg_paid
+       count(DISTINCT billing_provider_npi_num) AS unique_providers, {money_avg_sql("total_paid")} AS avg_paid
 FROM provider_spending GROUP BY 1, 2
 """
 
@@ -83,14 +84,14 @@ def annual_volume(spending: DataFrame, paid: str = "total_paid") -> DataFrame:
     """Rows, net payment total and mean payment per claim year."""
     return _with_period(spending).groupBy("year").agg(
         F.count(F.lit(1)).alias("num_records"),
-        F.sum(paid).cast("double").alias("total_paid"),
-        F.avg(paid).alias("avg_paid"),
+        money_sum(paid).alias("total_paid"),
+        money_avg(paid).alias("avg_paid"),
     )
 
 
 ANNUAL_VOLUME_SQL = f"""
-SELECT {YEAR_SQL} AS year, count(*) AS num_records, sum(total_paid) AS total_paid,
-       avg(total_paid) AS avg_paid
+SELECT {YEAR_SQL} AS year, count(*) AS num_records, {money_sum_sql("total_paid")} AS total_paid,
+       {money_avg_sql("total_paid")} AS avg_paid
 FROM provider_spending GROUP BY 1
 """
 
@@ -194,14 +195,14 @@ def daily_load_volume(spending: DataFrame, loaded_at: str = "loaded_at", paid: s
     """Rows, dollars and exact distinct providers per UTC day of load time."""
     return spending.groupBy(utc_day_start(loaded_at).alias("day_start")).agg(
         F.count(F.lit(1)).alias("num_records"),
-        F.sum(paid).alias("total_paid"),
+        money_sum(paid).alias("total_paid"),
         F.count_distinct(F.col(provider)).alias("unique_providers"),
     )
 
 
-DAILY_LOAD_VOLUME_SQL = """
+DAILY_LOAD_VOLUME_SQL = f"""
 SELECT make_timestamp((epoch_us(loaded_at) // 86400000000) * 86400000000) AS day_start,
-       count(*) AS num_records, sum(total_paid) AS total_paid,
+       count(*) AS num_records, {money_sum_sql("total_paid")} AS total_paid,
        count(DISTINCT billing_provider_npi_num) AS unique_providers
 FROM provider_spending GROUP BY 1
 """
@@ -261,7 +262,7 @@ def monthly_paid_change(spending: DataFrame, paid: str = "total_paid") -> DataFr
     with an older one.
     """
     df = _with_period(spending).where(valid_calendar_month())
-    monthly = df.groupBy(*PERIOD).agg(F.sum(paid).alias("total_paid")).withColumn(
+    monthly = df.groupBy(*PERIOD).agg(money_sum(paid).alias("total_paid")).withColumn(
         "ord", month_ordinal("year", "month")
     )
     prev = monthly.select((F.col("ord") + 1).alias("ord"), F.col("total_paid").alias("prev_total_paid"))
@@ -274,7 +275,7 @@ def monthly_paid_change(spending: DataFrame, paid: str = "total_paid") -> DataFr
 
 
 MONTHLY_PAID_CHANGE_SQL = f"""
-WITH m AS (SELECT {YEAR_SQL} AS year, {MONTH_SQL} AS month, sum(total_paid) AS total_paid
+WITH m AS (SELECT {YEAR_SQL} AS year, {MONTH_SQL} AS month, {money_sum_sql("total_paid")} AS total_paid
            FROM provider_spending
            WHERE {YEAR_SQL} IS NOT NULL AND {MONTH_SQL} BETWEEN 1 AND 12 GROUP BY 1, 2),
 o AS (SELECT *, year * 12 + month - 1 AS ord FROM m)

@@ -1,7 +1,7 @@
 """The monthly reporting job: one aggregation of the fact table feeds five CSV reports.
 
 The fact table is scanned once into a per-month aggregate (rows, exact
-distinct providers, payment sum and count). Every report, including the
+distinct providers, payment sum in cents and count). Every report, including the
 annual one, is derived from that aggregate, whose size is the number of
 distinct claim months, so the anomaly statistics and the running total
 never touch raw rows.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidlens.functions.money import cents, dollars, money_mean
 from paidlens.operators.features import parse_period
 from paidlens.operators.volume import cumulative_records, flag_high_volume
 from paidlens.sources.reports import write_csv_reports
@@ -29,7 +30,7 @@ def monthly_aggregate(spending: DataFrame) -> DataFrame:
     return parse_period(spending).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("num_records"),
         F.count_distinct("billing_provider_npi_num").alias("unique_providers"),
-        F.sum("total_paid").alias("sum_paid"),
+        F.sum(cents("total_paid")).alias("paid_cents"),
         F.count("total_paid").alias("n_paid"),
     )
 
@@ -41,14 +42,14 @@ def monthly_volume_reports(spending: DataFrame, out_dir: str, k: float = 2.0) ->
     """
     monthly = monthly_aggregate(spending).cache()
     throughput = monthly.select(
-        "year", "month", "num_records", "unique_providers", F.try_divide("sum_paid", "n_paid").alias("avg_paid")
+        "year", "month", "num_records", "unique_providers", money_mean("paid_cents", "n_paid").alias("avg_paid")
     )
     flagged = flag_high_volume(throughput, k)
     cumulative = cumulative_records(throughput)
     annual = monthly.groupBy("year").agg(
         F.sum("num_records").alias("num_records"),
-        F.sum("sum_paid").alias("total_paid"),
-        F.try_divide(F.sum("sum_paid"), F.sum("n_paid")).alias("avg_paid"),
+        dollars(F.sum("paid_cents")).alias("total_paid"),
+        money_mean(F.sum("paid_cents"), F.sum("n_paid")).alias("avg_paid"),
     )
     period = ["year", "month"]
     monthly.count()  # materialise the shared aggregate once before the concurrent writes read it

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from paidlens.functions.money import cents, dollars, money_mean
 from paidlens.functions.periods import claim_month, claim_year
 from paidlens.streaming.tables import append_batch, read_appended
 
@@ -58,7 +59,7 @@ def start_deltas(periods: DataFrame, period: Sequence[str], out_dir: str, checkp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         deltas = batch.groupBy(*period).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("total_paid").alias("paid_sum"),
+            F.count(F.lit(1)).alias("rows"), F.sum(cents("total_paid")).alias("paid_cents"),
             F.count("total_paid").alias("paid_count"),
         )
         append_batch(deltas, f"{out_dir}/deltas", batch_id)
@@ -106,10 +107,10 @@ def read_period_report(spark: SparkSession, period: Sequence[str], out_dir: str)
     """The report as of the logs written so far: rows, providers, payment total and mean per period."""
     fields = _period_fields(period)
     delta_schema = T.StructType([*fields, T.StructField("rows", T.LongType()),
-                                 T.StructField("paid_sum", T.DoubleType()), T.StructField("paid_count", T.LongType())])
+                                 T.StructField("paid_cents", T.LongType()), T.StructField("paid_count", T.LongType())])
     first_schema = T.StructType([*fields, T.StructField("new_providers", T.LongType())])
     deltas = read_appended(spark, f"{out_dir}/deltas", delta_schema).groupBy(*period).agg(
-        F.sum("rows").alias("num_records"), F.sum("paid_sum").alias("total_paid"),
+        F.sum("rows").alias("num_records"), F.sum("paid_cents").alias("paid_cents"),
         F.sum("paid_count").alias("paid_count"),
     )
     firsts = read_appended(spark, f"{out_dir}/first_sightings", first_schema).groupBy(*period).agg(
@@ -122,8 +123,8 @@ def read_period_report(spark: SparkSession, period: Sequence[str], out_dir: str)
         *keys,
         F.col("num_records"),
         F.coalesce(F.col("unique_providers"), F.lit(0)).cast("long").alias("unique_providers"),
-        F.col("total_paid"),
-        F.try_divide(F.col("total_paid"), F.col("paid_count")).alias("avg_paid"),
+        dollars("paid_cents").alias("total_paid"),
+        money_mean("paid_cents", "paid_count").alias("avg_paid"),
     )
 
 

@@ -111,3 +111,17 @@ def test_strict_parsing_fails_on_text(spark):
     with pytest.raises(Exception, match="not a whole number"):
         parse_period(bad, strict=True).collect()
     assert [r["year"] for r in parse_period(bad).collect()] == [2021, None]
+
+
+def test_money_sums_are_exact_and_order_free(spark):
+    from paidlens.functions.money import money_avg, money_sum
+
+    # Amounts made up for the test: many small cents that float addition would blur.
+    rows = [(0.1,)] * 1000 + [(0.2,)] * 1000 + [(-0.3,)] * 1000 + [(684025436.95,)] + [(None,)]
+    df = spark.createDataFrame(rows, "paid double")
+    a = df.repartition(7).agg(money_sum("paid"), money_avg("paid")).first()
+    b = df.repartition(3).orderBy("paid").agg(money_sum("paid"), money_avg("paid")).first()
+    assert a[0] == b[0] == 684025436.95
+    assert a[1] == b[1] == 684025436.95 / 3001
+    assert spark.createDataFrame([(None,)], "paid double").agg(money_sum("paid"), money_avg("paid")).first() == (
+        None, None)

@@ -13,7 +13,8 @@ from .conftest import duck_for
 
 PER_PROVIDER_SQL = """
 SELECT nullif(upper(trim(hcpcs_code)), '') AS code, TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year,
-       billing_provider_npi_num AS provider, sum(total_claims) AS claims, sum(total_paid) AS paid
+       billing_provider_npi_num AS provider, sum(total_claims) AS claims,
+       CAST(sum(CAST(round(total_paid * 100) AS BIGINT)) AS DOUBLE) / 100 AS paid
 FROM provider_spending
 WHERE total_claims > 0 AND total_paid IS NOT NULL
 GROUP BY 1, 2, 3
