@@ -231,7 +231,9 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
         F.max("total_paid").alias("total_paid"),
         F.max(top_n).cast("long").alias("top_providers"),
         (dollars(F.sum(F.when(F.col("rank") <= top_n, cents("paid")))) / F.max("total_paid")).alias("top_paid_share"),
-        F.sum(F.pow(F.col("paid") / F.col("total_paid"), 2)).alias("hhi"),
+        # Shares squared from exact integer cents: the sum does not depend on addition order.
+        (F.sum(cents("paid").cast("decimal(38,0)") * cents("paid").cast("decimal(38,0)")).cast("double")
+         / F.pow(F.max("total_paid") * 100, 2)).alias("hhi"),
     )
     return out
 
@@ -249,6 +251,7 @@ SELECT year, max(providers) AS providers, max(total_paid) AS total_paid,
        max(ceil(0.01 * providers))::BIGINT AS top_providers,
        CAST(sum({cents_sql("paid")}) FILTER (WHERE rank <= ceil(0.01 * providers)) AS DOUBLE) / 100
          / max(total_paid) AS top_paid_share,
-       sum((paid / total_paid) ^ 2) AS hhi
+       CAST(sum(CAST({cents_sql("paid")} AS HUGEINT) * CAST({cents_sql("paid")} AS HUGEINT)) AS DOUBLE)
+         / ((max(total_paid) * 100) ^ 2) AS hhi
 FROM p GROUP BY year
 """

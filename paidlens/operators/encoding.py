@@ -2,10 +2,12 @@
 
 The feature vector has K + 7 slots: six numeric features, then one indicator
 per code (numbered by descending frequency, ties by code) and a last slot
-for a missing or unseen code. The encoder and scaler are Spark ML stages:
-the code index is fitted on every spending row, the scaler on every
-assembled row, each in one distributed pass; only the K code labels and
-K + 7 deviations reach the driver.
+for a missing or unseen code. The stages are Spark ML transformers: the
+code index is fitted on every spending row and the slot deviations on every
+assembled row. ``fit_feature_model`` fits them as a Pipeline (two passes,
+the second building every K + 7 vector); ``fit_feature_model_one_pass``
+derives the same stages from one rollup aggregation and is what the jobs
+use. Only the K code labels and K + 7 deviations reach the driver.
 """
 
 from __future__ import annotations
