@@ -16,7 +16,7 @@ from paidlens.sources.storage import cut_lineage
 QUANTILES = (("p50", "0.5"), ("p90", "0.9"), ("p99", "0.99"))
 
 
-def running_total_in_order(df: DataFrame, group: str, order: Sequence[str | F.Column], value: str,
+def running_total_in_order(df: DataFrame, group: str | Sequence[str], order: Sequence[str | F.Column], value: str,
                            partitions: int | None = None, out: str = "cum") -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``group`` in ``order`` (inclusive), in parallel.
 
@@ -29,16 +29,18 @@ def running_total_in_order(df: DataFrame, group: str, order: Sequence[str | F.Co
     rows unique within a group for a well-defined result.
     """
     spark = df.sparkSession
+    groups = [group] if isinstance(group, str) else list(group)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    slices = cut_lineage(df.repartitionByRange(n_parts, F.col(group), *order_cols)
+    slices = cut_lineage(df.repartitionByRange(n_parts, *[F.col(g) for g in groups], *order_cols)
                          .withColumn("_slice", F.spark_partition_id()))
-    totals = slices.groupBy("_slice", group).agg(F.sum(value).alias("_t"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
-    # One row per (slice, group): bounded by the partition count times the number of groups.
-    joined = slices.join(F.broadcast(offsets), ["_slice", group])
-    running = Window.partitionBy("_slice", group).orderBy(*order_cols).rowsBetween(
+    totals = slices.groupBy("_slice", *groups).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *groups, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    # One row per (slice, group) that has rows in the slice: a group spans consecutive slices,
+    # so this holds at most partitions + groups rows; it is joined by key, not broadcast.
+    joined = slices.join(offsets, ["_slice", *groups])
+    running = Window.partitionBy("_slice", *groups).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return joined.withColumn(out, F.col("_offset") + F.sum(value).over(running)).drop("_slice", "_offset")
 
@@ -255,3 +257,51 @@ SELECT year, max(providers) AS providers, max(total_paid) AS total_paid,
          / ((max(total_paid) * 100) ^ 2) AS hhi
 FROM p GROUP BY year
 """
+
+
+def code_price_drift(spending: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per cleaned procedure code and claim year: the exact median payment per claim and its yearly change.
+
+    Rows with claims > 0 and a payment count, one ratio per row (repeats
+    count again). The median is the smallest ratio with at least half of the
+    year's ratios at or below it. ``prev_median`` is the code's median of the
+    calendar year before (NULL when that year has none); ``change_pct`` the
+    signed change against it (NULL when missing or 0). Ranks come from the
+    parallel running count, so a code billed on a large share of rows is not
+    ranked in one task.
+    """
+    rows = spending.select(
+        clean_code("hcpcs_code").alias("hcpcs_code"), claim_year().alias("year"),
+        (F.col("total_paid") / F.col("total_claims")).alias("v"),
+    ).where(F.col("hcpcs_code").isNotNull() & F.col("year").isNotNull() & (F.col("total_claims") > 0)
+            & F.col("v").isNotNull())
+    group = ["hcpcs_code", "year"]
+    counts = rows.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_total_in_order(counts, group, ["v"], "c", partitions)
+    sizes = counts.groupBy(*group).agg(F.sum("c").alias("n"))
+    ranked = ranked.join(sizes, group)
+    medians = ranked.groupBy(*group).agg(
+        F.max("n").alias("n"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") / 2), F.col("v"))).alias("median_paid_per_claim"),
+    )
+    # At most one row per code and year, so the per-code window stays small.
+    w = Window.partitionBy("hcpcs_code").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("median_paid_per_claim").over(w))
+    out = medians.withColumn("prev_median", prev)
+    change = F.when(F.col("prev_median").isNotNull() & (F.col("prev_median") != 0),
+                    (F.col("median_paid_per_claim") - F.col("prev_median")) / F.abs("prev_median") * 100.0)
+    return out.select("hcpcs_code", "year", "n", "median_paid_per_claim", "prev_median", change.alias("change_pct"))
+
+
+CODE_PRICE_DRIFT_SQL = """
+WITH r AS (SELECT nullif(upper(trim(hcpcs_code)), '') AS code, TRY_CAST(substring(claim_from_month, 1, 4) AS INTEGER) AS year,
+                  total_paid / total_claims AS v
+           FROM provider_spending WHERE total_claims > 0 AND total_paid IS NOT NULL),
+c AS (SELECT code, year, v, count(*) AS c FROM r WHERE code IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT *, sum(c) OVER (PARTITION BY code, year ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(c) OVER (PARTITION BY code, year) AS n FROM c),
+m AS (SELECT code, year, max(n)::BIGINT AS n, min(v) FILTER (WHERE cum >= ceil(n / 2)) AS med FROM k GROUP BY 1, 2)
+SELECT a.code AS hcpcs_code, a.year, a.n, a.med AS median_paid_per_claim, b.med AS prev_median,
+       CASE WHEN b.med IS NOT NULL AND b.med <> 0 THEN (a.med - b.med) / abs(b.med) * 100 END AS change_pct
+FROM m a LEFT JOIN m b ON a.code = b.code AND b.year = a.year - 1
+"""

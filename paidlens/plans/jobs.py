@@ -238,6 +238,11 @@ def run_provider_code_peer_outliers(spark: SparkSession, data_dir: str) -> DataF
     return dist.provider_code_peer_outliers(_spending(spark, data_dir))
 
 
+def run_code_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code's exact median payment per claim per year and its change from the year before."""
+    return dist.code_price_drift(_spending(spark, data_dir))
+
+
 def run_code_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's calendar-month mean payment relative to its overall mean."""
     return dist.code_seasonality_index(_spending(spark, data_dir))

@@ -56,6 +56,7 @@ CASES = [
     (jobs.run_cumulative_records, volume.CUMULATIVE_RECORDS_SQL),
     (jobs.run_restatement_audit, quality.RESTATEMENT_AUDIT_SQL),
     (jobs.run_provider_churn_by_year, rankings.PROVIDER_CHURN_BY_YEAR_SQL),
+    (jobs.run_code_price_drift, distribution.CODE_PRICE_DRIFT_SQL),
     (jobs.run_code_seasonality_index, distribution.CODE_SEASONALITY_INDEX_SQL),
     (jobs.run_provider_share_concentration, distribution.PROVIDER_SHARE_CONCENTRATION_SQL),
     (jobs.run_correction_impact_by_month, quality.CORRECTION_IMPACT_BY_MONTH_SQL),
