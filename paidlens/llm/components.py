@@ -1,0 +1,40 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paidlens.sources.storage import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b); component is the smallest node reached.
+
+    Alternates two rewritings until nothing changes: each node's larger
+    neighbours are linked to its smallest one, then its smaller neighbours
+    are. Every round is a minimum per node and a join, so a node with very
+    many links never has to fit into one task.
+    """
+    edges = cut_lineage(_ordered(links).distinct())
+    mark = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = cut_lineage(_ordered(large).distinct())
+        lowest = large.groupBy("b").agg(F.min("a").alias("low"))
+        near = large.join(lowest, "b")
+        small = near.select("a", F.col("low").alias("b")).union(near.select(F.col("b").alias("a"), F.col("low").alias("b")))
+        edges = cut_lineage(_ordered(small).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == mark:
+            break
+        mark = now
+    members = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return members.union(members.select("component", "component").distinct().toDF("node", "component")).distinct()
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    """Links with the smaller end as a and no loops."""
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
