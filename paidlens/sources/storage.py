@@ -8,30 +8,30 @@ never on a machine-local temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder, the same in every session.
 
-    On a cluster an unset folder is an error. A ``local`` session without
-    one gets a scratch folder of its own, since all its tasks share a disk.
+    Reads ``spark.checkpoint.dir``. Where only a running session's checkpoint
+    folder is set, this is the folder above it, since Spark adds one of a
+    random name for each session. On a cluster an unset folder is an error. A
+    ``local`` session without one gets a scratch folder of its own, since all
+    its tasks share a disk.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
+    context = spark.sparkContext
+    root, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not root and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        # A single-machine session has no shared storage to name; its own scratch folder serves.
         root = tempfile.mkdtemp(prefix="paidlens-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,6 +49,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Cuts the lineage as ``cut_lineage`` does, in compressed columns, so later
+    steps read only what they need.
+    """
+    path = job_dir(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
