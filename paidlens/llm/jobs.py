@@ -46,9 +46,11 @@ def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without runs of lines that an earlier place has already."""
+    """Lines of every document that repeat an earlier run of lines, and a digest of the text left."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_removed", _hex_sha256("text").alias("kept_sha256")
+    )
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
