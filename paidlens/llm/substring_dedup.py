@@ -30,6 +30,7 @@ from paidlens.sources.storage import stored
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 4
+SLICE_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -46,7 +47,7 @@ IS_BLANK = np.isin(np.arange(256), np.frombuffer(BLANKS.encode(), np.uint8))
 BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, to undo the place of a run."""
     powers, back = np.full(size, BASE, np.uint64), np.full(size, INVERSE, np.uint64)
@@ -124,7 +125,7 @@ def _corpus_runs(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 words = read_words(part.column("_text").cast(pa.binary()).to_pylist())
                 found = anchored_runs(words.hashes, words.counts, window)
                 ids = part.column("_doc").to_numpy()[found["text"]]
@@ -142,7 +143,7 @@ def _contested_windows(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in slices(batch, "_packed"):
+            for part in slices(batch, "_packed", SLICE_BYTES // 2):
                 words = read_words([unpack.decompress(t) for t in part.column("_packed").to_pylist()])
                 bounds = np.concatenate([[0], np.cumsum(words.counts)])
                 spans = [
@@ -167,22 +168,34 @@ def _contested_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def confirm_passages(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
-    """(doc, start, last, first): runs of windows that also start in document ``first`` or earlier in ``doc``."""
+    """(doc, start, last, first): runs of windows that also start in document ``first`` or earlier in ``doc``.
+
+    Runs whose anchor occurs once are unique. Where an anchor always has the
+    same run around it, or the run itself recurs, its later places are known
+    as a whole. The first places of the differing runs around one anchor may
+    still share single windows; only those are compared window by window.
+    """
     runs = _corpus_runs(docs, window)
+    later = (F.col("doc") > F.col("first")) | F.col("again")
     groups = runs.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("doc").alias("first"), F.min("phrase").alias("low"), F.max("phrase").alias("high")
     )
     groups = groups.where("n > 1").select("anchor", "first", (F.col("low") == F.col("high")).alias("alike"))
-    later = (F.col("doc") > F.col("first")) | F.col("again")
-    met = runs.drop("phrase").join(groups, "anchor").where(~F.col("alike") | later)
-    met = stored(met.select("doc", "start", "last", "first", "alike"), "passages")
-    contested = met.where("not alike").groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("_runs"))
-    windows = packed.join(contested.withColumnRenamed("doc", "_doc"), "_doc").select("_doc", "_packed", "_runs")
+    met = runs.join(groups, "anchor").where(~F.col("alike") | later).drop("anchor")
+    met = stored(met, "anchored_runs")
+    varied = met.where("not alike").drop("first")
+    recurring = varied.groupBy("phrase").agg(F.min("doc").alias("first"))
+    varied = stored(varied.join(recurring, "phrase").drop("phrase", "alike"), "varied_runs")
+    single = varied.where(~later).groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("_runs"))
+    windows = packed.select("_doc", "_packed").join(single.withColumnRenamed("doc", "_doc"), "_doc")
     windows = stored(_contested_windows(windows, window), "windows")
     seen = windows.groupBy("content").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n")
-    single = windows.join(seen, "content").where(later)
-    return met.where("alike").select("doc", "start", "last", "first").union(
-        single.select("doc", "start", F.col("start").alias("last"), "first")
+    shared = windows.join(seen, "content").where(later)
+    columns = ["doc", "start", "last", "first"]
+    return (
+        met.where("alike").select(columns)
+        .union(varied.where(later).select(columns))
+        .union(shared.withColumn("last", F.col("start")).select(columns))
     )
 
 
@@ -216,11 +229,14 @@ def locate_repeats(words: Words, ids: list[int], passages: list[list[dict] | Non
     """For each text, which words lie in a later occurrence of the slice's passages."""
     text = spell(words.hashes)
     bounds = np.concatenate([[0], np.cumsum(words.counts)]).tolist()
-    automaton = ahocorasick.Automaton()
+    earliest: dict[str, int] = {}
     for at, own, found in zip(bounds, ids, passages):
         for start, last, first in joined_passages(found or [], own):
             phrase = text[3 * (at + start) : 3 * (at + last + window)]
-            automaton.add_word(phrase, (len(phrase) // 3, first, at + start))
+            earliest[phrase] = min(first, earliest.get(phrase, first))
+    automaton = ahocorasick.Automaton()
+    for number, (phrase, first) in enumerate(earliest.items()):
+        automaton.add_word(phrase, (len(phrase) // 3, first, number))
     automaton.make_automaton()
     covered = []
     for at, end, own in zip(bounds, bounds[1:], ids):
@@ -258,7 +274,7 @@ def drop_repeated_passages(
     keyed = docs.select(order_id(id_col).alias("_doc"), F.col(text_col).alias("_text"))
 
     def pack():
-        press = zstandard.ZstdCompressor(level=1)
+        press = zstandard.ZstdCompressor(level=3)
         return lambda texts: [[None if t is None else press.compress(t.encode()) for t in texts]]
 
     field = T.StructType([T.StructField("_packed", T.BinaryType())])
@@ -276,7 +292,7 @@ def drop_repeated_passages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in slices(batch, "_packed", 1 << 20):
+            for part in slices(batch, "_packed", SLICE_BYTES // 2):
                 texts = [t and unpack.decompress(t) for t in part.column("_packed").to_pylist()]
                 words = read_words(texts)
                 ids, passages = part.column("_doc").to_pylist(), part.column("_passages").to_pylist()
