@@ -143,7 +143,7 @@ def _contested_windows(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in slices(batch, "_packed", SLICE_BYTES // 2):
+            for part in slices(batch, "_packed", SLICE_BYTES // 4):
                 words = read_words([unpack.decompress(t) for t in part.column("_packed").to_pylist()])
                 bounds = np.concatenate([[0], np.cumsum(words.counts)])
                 spans = [
@@ -174,6 +174,9 @@ def confirm_passages(docs: DataFrame, packed: DataFrame, window: int) -> DataFra
     same run around it, or the run itself recurs, its later places are known
     as a whole. The first places of the differing runs around one anchor may
     still share single windows; only those are compared window by window.
+
+    Each table of groups is stored before it is joined, so that Spark can
+    split the rows of a very frequent key over several tasks.
     """
     runs = _corpus_runs(docs, window)
     later = (F.col("doc") > F.col("first")) | F.col("again")
@@ -181,15 +184,17 @@ def confirm_passages(docs: DataFrame, packed: DataFrame, window: int) -> DataFra
         F.count("*").alias("n"), F.min("doc").alias("first"), F.min("phrase").alias("low"), F.max("phrase").alias("high")
     )
     groups = groups.where("n > 1").select("anchor", "first", (F.col("low") == F.col("high")).alias("alike"))
+    groups = stored(groups, "anchors")
     met = runs.join(groups, "anchor").where(~F.col("alike") | later).drop("anchor")
     met = stored(met, "anchored_runs")
     varied = met.where("not alike").drop("first")
-    recurring = varied.groupBy("phrase").agg(F.min("doc").alias("first"))
+    recurring = stored(varied.groupBy("phrase").agg(F.min("doc").alias("first")), "phrases")
     varied = stored(varied.join(recurring, "phrase").drop("phrase", "alike"), "varied_runs")
     single = varied.where(~later).groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("_runs"))
     windows = packed.select("_doc", "_packed").join(single.withColumnRenamed("doc", "_doc"), "_doc")
     windows = stored(_contested_windows(windows, window), "windows")
     seen = windows.groupBy("content").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n")
+    seen = stored(seen, "shared_windows")
     shared = windows.join(seen, "content").where(later)
     columns = ["doc", "start", "last", "first"]
     return (
@@ -292,7 +297,7 @@ def drop_repeated_passages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in slices(batch, "_packed", SLICE_BYTES // 2):
+            for part in slices(batch, "_packed", SLICE_BYTES // 4):
                 texts = [t and unpack.decompress(t) for t in part.column("_packed").to_pylist()]
                 words = read_words(texts)
                 ids, passages = part.column("_doc").to_pylist(), part.column("_passages").to_pylist()
