@@ -91,7 +91,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, text_col:
     )
     known = read_cache(spark, cache_dir).where(F.col("tokenizer") == version)
     texts = docs.select(content.alias("digest"), normalised(text_col).alias("content"))
-    misses = texts.join(known, "digest", "left_anti").groupBy("digest").agg(F.first("content").alias("content"))
+    texts = texts.groupBy("digest").agg(F.first("content").alias("content"))
+    misses = texts.join(known, "digest", "left_anti")
     field = T.StructType([T.StructField("n_tokens", T.LongType())])
     counted = with_text_columns(misses, "content", field, _count_words(share_file(spark, tokenizer_path), version))
     counted.select("digest", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_dir)
