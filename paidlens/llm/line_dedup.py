@@ -19,16 +19,16 @@ WINDOW_LINES = 3
 # consecutive non-blank lines that also starts earlier.
 REPEATED_LINES_SQL = """
 WITH lines AS (
-    SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY at) AS at, line
+    SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY place) AS place, line
     FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
-                 generate_subscripts(string_split(text, chr(10)), 1) AS at FROM documents)
+                 generate_subscripts(string_split(text, chr(10)), 1) AS place FROM documents)
     WHERE regexp_matches(line, '[^ \\t-\\r]')
 ), windows AS (
-    SELECT a.doc_id, a.at, row_number() OVER (PARTITION BY a.line, b.line, c.line ORDER BY a.doc_id, a.at) AS nth
-    FROM lines a JOIN lines b ON b.doc_id = a.doc_id AND b.at = a.at + 1
-                 JOIN lines c ON c.doc_id = a.doc_id AND c.at = a.at + 2
+    SELECT a.doc_id, a.place, row_number() OVER (PARTITION BY a.line, b.line, c.line ORDER BY a.doc_id, a.place) AS nth
+    FROM lines a JOIN lines b ON b.doc_id = a.doc_id AND b.place = a.place + 1
+                 JOIN lines c ON c.doc_id = a.doc_id AND c.place = a.place + 2
 ), removed AS (
-    SELECT DISTINCT doc_id, at + step AS at FROM windows, (VALUES (0), (1), (2)) steps(step) WHERE nth > 1
+    SELECT DISTINCT doc_id, place + step AS place FROM windows, (VALUES (0), (1), (2)) steps(step) WHERE nth > 1
 )
 SELECT d.doc_id, coalesce(n, 0) AS n_lines, coalesce(r, 0) AS n_removed
 FROM documents d
