@@ -26,10 +26,14 @@ MODEL_ORDER = ["LinearRegression", "DecisionTree", "RandomForest", "GBT"]
 
 
 def linear_regression(max_iter: int = 10, reg_param: float = 0.0, features: str = "features",
-                      label: str = LABEL) -> LinearRegression:
-    """Least squares with intercept, no penalty, at most ``max_iter`` iterations."""
+                      label: str = LABEL, solver: str = "l-bfgs") -> LinearRegression:
+    """Least squares with intercept, no penalty, at most ``max_iter`` iterations.
+
+    The solver is named, since Spark's own choice changes with the number of
+    features. ``normal`` is exact and suits a few independent features.
+    """
     return LinearRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg_param,
-                            elasticNetParam=0.0, fitIntercept=True)
+                            elasticNetParam=0.0, fitIntercept=True, solver=solver)
 
 
 def decision_tree(depth: int = 5, bins: int = 32, min_rows: int = 10, seed: int = 42,

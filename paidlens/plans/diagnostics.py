@@ -42,7 +42,7 @@ def diagnostic_tables(run: ModelingRun, notes: Mapping[str, str] | None = None)
         "feature_importance.csv": (matrix.orderBy("slot").drop("slot"), [], True),
         "dashboard4_scalability.csv": (training_cost(spark, run.seconds, run.metrics(), notes), [], True),
         "residuals.csv": (residuals(lr), [], False),
-        "seasonal_cycle.csv": (seasonal_cycle(test), ["month"], True),
+        "seasonal_cycle.csv": (seasonal_cycle(run.data.sample.where(F.col("split") == "test")), ["month"], True),
     }
 
 

@@ -12,7 +12,6 @@ job still works on its own.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +54,7 @@ from paidlens.sources.spending import (
     read_providers,
     read_spending,
 )
-from paidlens.sources.storage import job_dir
+from paidlens.sources.storage import cut_lineage, data_tag, file_state, job_dir
 
 PERIOD = ["year", "month"]
 
@@ -64,9 +63,11 @@ def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spending(spark, data_dir)
 
 
-def _write_report(spark: SparkSession, df: DataFrame, name: str, order: list[str]) -> DataFrame:
-    write_csv_report(df, job_dir(spark, "reports", name), order)
-    return df
+def _write_report(spark: SparkSession, data_dir: str, df: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Compute a report once, write it as CSV and return the computed rows."""
+    report = cut_lineage(df)
+    write_csv_report(report, job_dir(spark, "reports", data_tag(data_dir), name), order)
+    return report
 
 
 # ------------------------------------------------------------------ loading and parsing
@@ -102,17 +103,17 @@ def run_native_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_monthly_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per claim month, written as a single sorted CSV report (a data-quality monitor)."""
-    return _write_report(spark, volume.monthly_record_counts(_spending(spark, data_dir)), "monthly_record_counts", PERIOD)
+    return _write_report(spark, data_dir, volume.monthly_record_counts(_spending(spark, data_dir)), "monthly_record_counts", PERIOD)
 
 
 def run_monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact distinct billing providers and mean payment per claim month, written as a CSV report."""
-    return _write_report(spark, volume.monthly_throughput(_spending(spark, data_dir)), "monthly_throughput", PERIOD)
+    return _write_report(spark, data_dir, volume.monthly_throughput(_spending(spark, data_dir)), "monthly_throughput", PERIOD)
 
 
 def run_annual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, net payments and mean payment per claim year, written as a CSV report."""
-    return _write_report(spark, volume.annual_volume(_spending(spark, data_dir)), "annual_volume", ["year"])
+    return _write_report(spark, data_dir, volume.annual_volume(_spending(spark, data_dir)), "annual_volume", ["year"])
 
 
 def run_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +123,19 @@ def run_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly throughput with months above mean + 2 deviations flagged, written as a CSV report."""
-    return _write_report(spark, volume.volume_anomalies(_spending(spark, data_dir)), "volume_anomalies", PERIOD)
+    return _write_report(spark, data_dir, volume.volume_anomalies(_spending(spark, data_dir)), "volume_anomalies", PERIOD)
 
 
 def run_cumulative_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly throughput with a running total of rows across months, written as a CSV report."""
     monthly = volume.monthly_throughput(_spending(spark, data_dir))
-    return _write_report(spark, volume.cumulative_records(monthly), "cumulative_records", PERIOD)
+    return _write_report(spark, data_dir, volume.cumulative_records(monthly), "cumulative_records", PERIOD)
 
 
 def run_monthly_volume_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scan feeding the five monthly volume CSV reports; returns the combined monthly table."""
     spending = run_load_spending_table(spark, data_dir)
-    return monthly_volume_reports(spending, job_dir(spark, "reports", "monthly_volume"))
+    return monthly_volume_reports(spending, job_dir(spark, "reports", data_tag(data_dir), "monthly_volume"))
 
 
 def run_approx_monthly_unique_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def run_reversal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_validate_and_quarantine_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every row; write valid rows to a clean table and the rest, with reason, to quarantine."""
     checked = quality.validate_spending(_spending(spark, data_dir))
-    out = job_dir(spark, "tables", "validated_spending")
+    out = job_dir(spark, "tables", data_tag(data_dir), "validated_spending")
     quality.write_validated(checked, f"{out}/clean", f"{out}/quarantine")
     return quality.read_validated(spark, f"{out}/clean", f"{out}/quarantine")
 
@@ -198,7 +199,7 @@ def run_apply_spending_corrections(spark: SparkSession, data_dir: str) -> DataFr
     merged = quality.apply_corrections(
         quality.latest_row_per_key(_spending(spark, data_dir)), read_corrections(spark, data_dir)
     )
-    path = job_dir(spark, "tables", "corrected_spending")
+    path = job_dir(spark, "tables", data_tag(data_dir), "corrected_spending")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -392,13 +393,15 @@ def run_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ modelling
 
 
-_FEATURES: dict[tuple[str, str], PipelineModel] = {}
-_DATA: dict[tuple[str, str], modeling.ModelingData] = {}
-_RUNS: dict[tuple[str, str], modeling.ModelingRun] = {}
+_FEATURES: dict[tuple, PipelineModel] = {}
+_DATA: dict[tuple, modeling.ModelingData] = {}
+_RUNS: dict[tuple, modeling.ModelingRun] = {}
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+def _key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names a session and the present files of a data folder; new data never meets models of the old."""
+    state = file_state(spark, f"{data_dir.rstrip('/')}/provider_spending.parquet")
+    return spark.sparkContext.applicationId, data_tag(data_dir), state
 
 
 def feature_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -487,7 +490,7 @@ def run_training_cost_table(spark: SparkSession, data_dir: str, notes: dict[str,
     """Measured fit seconds against test accuracy per model, written as a CSV report."""
     run = modeling_run(spark, data_dir)
     table = training_cost(spark, run.seconds, run.metrics(), notes)
-    return _write_report(spark, table, "training_cost_table", [])
+    return _write_report(spark, data_dir, table, "training_cost_table", [])
 
 
 def run_top_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,7 +511,7 @@ def run_feature_importance_matrix(spark: SparkSession, data_dir: str) -> DataFra
     run = modeling_run(spark, data_dir)
     trees = {m: run.models[m] for m in ("DecisionTree", "RandomForest", "GBT")}
     matrix = importance_matrix(spark, run.models["LinearRegression"], trees, run.data.names)
-    write_csv_report(matrix.orderBy("slot").drop("slot"), job_dir(spark, "reports", "feature_importance_matrix"))
+    write_csv_report(matrix.orderBy("slot").drop("slot"), job_dir(spark, "reports", data_tag(data_dir), "feature_importance_matrix"))
     return matrix.drop("slot")
 
 
@@ -519,12 +522,12 @@ def _scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 def run_monthly_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean actual and predicted log payment per month on the boosted-tree test set (CSV)."""
-    return _write_report(spark, monthly_fit_report(_scored(spark, data_dir, "GBT")), "monthly_fit_report", PERIOD)
+    return _write_report(spark, data_dir, monthly_fit_report(_scored(spark, data_dir, "GBT")), "monthly_fit_report", PERIOD)
 
 
 def run_monthly_error_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed percentage gap of predicted and actual monthly means on the boosted-tree test set (CSV)."""
-    return _write_report(spark, monthly_error_pct(_scored(spark, data_dir, "GBT")), "monthly_error_pct", PERIOD)
+    return _write_report(spark, data_dir, monthly_error_pct(_scored(spark, data_dir, "GBT")), "monthly_error_pct", PERIOD)
 
 
 def run_monthly_paid_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,13 +539,13 @@ def run_seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal means over the test rows (every test row, labelled or not)."""
     data = modeling_data(spark, data_dir)
     test_rows = data.sample.where(F.col("split") == "test")
-    return _write_report(spark, seasonal_cycle(test_rows), "seasonal_cycle", ["month"])
+    return _write_report(spark, data_dir, seasonal_cycle(test_rows), "seasonal_cycle", ["month"])
 
 
 def run_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, prediction and residual of each test row under the linear model (CSV)."""
     res = residuals(_scored(spark, data_dir, "LinearRegression"))
-    write_csv_report(res, job_dir(spark, "reports", "test_residuals"), single_file=False)
+    write_csv_report(res, job_dir(spark, "reports", data_tag(data_dir), "test_residuals"), single_file=False)
     return res
 
 
@@ -564,7 +567,7 @@ def run_residuals_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_full_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every assembled row with the boosted trees and write the scored table."""
     scored = modeling.full_table_scoring(_spending(spark, data_dir), modeling_run(spark, data_dir), "GBT")
-    path = job_dir(spark, "tables", "scored_spending")
+    path = job_dir(spark, "tables", data_tag(data_dir), "scored_spending")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -596,7 +599,7 @@ def run_capped_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_model_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnostics job: write every model report as CSV; returns what was written."""
-    return model_diagnostic_reports(modeling_run(spark, data_dir), job_dir(spark, "reports", "diagnostics"))
+    return model_diagnostic_reports(modeling_run(spark, data_dir), job_dir(spark, "reports", data_tag(data_dir), "diagnostics"))
 
 
 __all__ = [n for n in dir() if n.startswith("run_")] + ["feature_model", "modeling_run", "modeling_data", "forget_fitted"]

@@ -136,6 +136,7 @@ def prepare_modeling_data(spending: DataFrame, fraction: float = 0.05, train_fra
 
 
 def train_models(data: ModelingData, estimators: Mapping[str, Estimator] | None = None) -> ModelingRun:
+    data.sample.count()  # fills the cache, so that the first timed fit does not pay for it
     models, seconds = fit_all(dict(estimators or default_estimators()), data.train)
     return ModelingRun(data, models, seconds)
 
@@ -222,7 +223,7 @@ def numeric_only_regression(data: ModelingData, numeric: Sequence[str] = NUMERIC
     vec = VectorAssembler(inputCols=list(numeric), outputCol="numeric_features", handleInvalid="error")
     rows = vec.transform(data.labelled)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    m, _ = fit_timed(linear_regression(features="numeric_features"), train)
+    m, _ = fit_timed(linear_regression(features="numeric_features", solver="normal"), train)
     r = regression_metrics(score(m, test, "LinearRegressionNumeric", keep=[LABEL]), by=None).first()
     n_train = train.count()
     return spark.createDataFrame([("LinearRegressionNumeric", n_train, r["n"], r["rmse"], r["r2"])],

@@ -80,11 +80,11 @@ def check_roles(df: DataFrame, roles: Mapping[str, T.DataType], names: Mapping[s
     ``names`` maps a role to the column that plays it when the file uses other
     names (for example upper-case ones).
     """
-    names = names or {}
-    fields = {f.name: f.dataType for f in df.schema.fields}
+    names = names or {}  # upper and lower case are not told apart
+    fields = {f.name.lower(): f.dataType for f in df.schema.fields}
     problems = []
     for role, wanted in roles.items():
-        column = names.get(role, role)
+        column = names.get(role, role).lower()
         if column not in fields:
             problems.append(f"missing column {column!r} for role {role}")
         elif not _readable_as(fields[column], wanted):
@@ -118,8 +118,16 @@ def load_spending_table(spark: SparkSession, path: str, names: Mapping[str, str]
 
 
 def read_spending(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All eight columns of ``provider_spending`` after the role check."""
+    """All eight columns of ``provider_spending`` after the role check.
+
+    A published file may lack the servicing provider and the load time; they
+    are then null.
+    """
     df = read_table(spark, base_dir, "provider_spending")
+    present = {c.lower() for c in df.columns}
+    for column, kind in (("servicing_provider_npi_num", "string"), ("loaded_at", "timestamp")):
+        if column not in present:
+            df = df.withColumn(column, F.lit(None).cast(kind))
     roles = dict(SPENDING_ROLES)
     roles["servicing_provider_npi_num"] = T.StringType()
     roles["loaded_at"] = T.TimestampType()

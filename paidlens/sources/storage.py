@@ -7,6 +7,8 @@ never on a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -40,6 +42,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "paidlens", *parts])
 
 
+def data_tag(data_dir: str) -> str:
+    """A short name for a data folder, so that outputs of different folders never meet.
+
+    An address such as ``hdfs://...`` is taken as it is; a local path counts
+    from the root, whatever the working directory.
+    """
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -67,6 +79,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and change time of a table's files; differs once the table has changed."""
+    place, store = _hadoop_path(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in store.listStatus(place)))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -8,14 +8,11 @@ already processed are not read again, so the result stays the same.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from paidlens.sources.spending import SPENDING_SCHEMA
-from paidlens.sources.storage import job_dir
+from paidlens.sources.storage import data_tag, job_dir
 from paidlens.streaming.aggregates import (
     DAY_PERIOD,
     MONTH_PERIOD,
@@ -54,8 +51,7 @@ DAILY_REPORT_SCHEMA = T.StructType(
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", name, tag)
+    return job_dir(spark, "streams", name, data_tag(data_dir))
 
 
 def run_incremental_spending_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paidlens.sources.spending import CORRECTIONS_SCHEMA, SPENDING_SCHEMA
 from paidlens.sources.storage import is_directory
 
+# Bounds a micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 64
+
 
 def _stream(spark: SparkSession, schema, source_dir: str, file_glob: str | None,
             max_files_per_trigger: int | None, table: str) -> DataFrame:
@@ -29,13 +32,13 @@ def _stream(spark: SparkSession, schema, source_dir: str, file_glob: str | None,
 
 
 def spending_stream(spark: SparkSession, source_dir: str, file_glob: str | None = "provider_spending*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Arriving spending files as a stream of the eight declared columns."""
     return _stream(spark, SPENDING_SCHEMA, source_dir, file_glob, max_files_per_trigger, "provider_spending")
 
 
 def corrections_stream(spark: SparkSession, source_dir: str,
                        file_glob: str | None = "spending_corrections*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Arriving correction files as a stream of the declared corrections columns."""
     return _stream(spark, CORRECTIONS_SCHEMA, source_dir, file_glob, max_files_per_trigger, "spending_corrections")

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
+from paidlens.operators import volume
 from paidlens.plans import jobs
+from paidlens.sources.spending import read_spending
 
 
 def plan_of(df) -> str:
@@ -26,7 +28,7 @@ def read_columns(plan: str, table: str) -> set[str]:
 
 
 def test_monthly_throughput_reads_three_columns_and_combines_map_side(spark, small_dir):
-    plan = plan_of(jobs.run_monthly_throughput(spark, small_dir))
+    plan = plan_of(volume.monthly_throughput(read_spending(spark, small_dir)))
     assert read_columns(plan, "provider_spending") == {"billing_provider_npi_num", "claim_from_month", "total_paid"}
     assert "partial_count" in plan
 
@@ -58,3 +60,10 @@ def test_state_report_aggregates_before_joining_the_registry(spark, small_dir):
     plan = plan_of(jobs.run_state_monthly_spending(spark, small_dir))
     join_at = plan.index("HashJoin")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_reports_return_the_rows_they_wrote(spark, small_dir):
+    """Reading a report's result again does not scan the spending table."""
+    for run in (jobs.run_monthly_record_counts, jobs.run_monthly_throughput, jobs.run_annual_volume,
+                jobs.run_volume_anomalies, jobs.run_cumulative_records):
+        assert "FileScan" not in plan_of(run(spark, small_dir))
