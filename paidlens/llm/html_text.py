@@ -118,8 +118,9 @@ def fit_tag_weights(pages: DataFrame, html_col: str = "html", sample_pages: int
     content hashes. A tag seen mostly outside the labelled part costs more.
     Without labelled pages the result is empty and all tags cost the same.
     """
-    labelled = pages.select(html_col).where(F.lower(html_col).contains("<article"))
-    sample = labelled.orderBy(F.xxhash64(html_col), html_col).limit(sample_pages)
+    labelled = pages.select(html_col, F.xxhash64(html_col).alias("key")).where(F.lower(html_col).contains("<article"))
+    keys = [r["key"] for r in labelled.select("key").distinct().orderBy("key").limit(sample_pages).collect()]
+    sample = labelled.where(F.col("key").isin(keys)).groupBy("key").agg(F.first(html_col).alias(html_col)).drop("key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
