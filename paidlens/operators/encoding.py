@@ -167,6 +167,22 @@ def numeric_vector(spending: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURE
     return assembler.transform(feats)
 
 
+def numeric_inputs(spending: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, strict: bool = False) -> DataFrame:
+    """Every row with its numeric features as an array and the number of missing inputs.
+
+    ``features`` is NULL as a whole where an input is NULL or NaN. In
+    ``strict`` mode such rows raise :class:`MissingFeatureInput`, which says
+    how many there are.
+    """
+    feats = add_spending_features(spending)
+    values = [F.col(c).cast("double") for c in numeric]
+    gaps = sum((F.when(v.isNull() | F.isnan(v), 1).otherwise(0) for v in values), F.lit(0))
+    rows = feats.withColumn("missing_inputs", gaps.cast("int"))
+    if strict and (missing := rows.where("missing_inputs > 0").count()):
+        raise MissingFeatureInput(f"{missing} rows have a NULL or NaN numeric input among {list(numeric)}")
+    return rows.withColumn("features", F.when(F.col("missing_inputs") == 0, F.array(*values)))
+
+
 def as_array(vec_col: str) -> F.Column:
     return vector_to_array(F.col(vec_col), "float64")
 

@@ -26,7 +26,7 @@ from paidlens.operators.encoding import (
     code_indexer,
     complete_numeric,
     fit_feature_model_one_pass,
-    numeric_vector,
+    numeric_inputs,
     one_hot_rows,
 )
 from paidlens.operators.evaluation import (
@@ -336,9 +336,8 @@ def run_service_code_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_numeric_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unscaled six-slot vectors; evaluating it fails when any numeric input is NULL."""
-    vec = numeric_vector(_spending(spark, data_dir), check=True)
-    return vec.select(as_array("features").alias("features"), LABEL)
+    """The six unscaled numeric features of every row, and how many of them are missing."""
+    return numeric_inputs(_spending(spark, data_dir)).select("features", "missing_inputs", LABEL)
 
 
 def run_full_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:

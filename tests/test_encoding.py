@@ -82,3 +82,16 @@ def test_numeric_vector_fails_on_missing_inputs(spark):
         numeric_vector(df).collect()
     complete = numeric_vector(df.where("total_unique_beneficiaries IS NOT NULL"), check=True)
     assert complete.first()["features"].toArray().tolist() == [2020.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+
+
+def test_numeric_inputs_count_what_is_missing(spark, small_dir):
+    from paidlens.operators.encoding import MissingFeatureInput, numeric_inputs
+    from paidlens.sources.spending import read_spending
+
+    spending = read_spending(spark, small_dir)
+    rows = numeric_inputs(spending).cache()
+    assert rows.count() == spending.count()
+    assert rows.where("(features IS NULL) <> (missing_inputs > 0)").count() == 0
+    incomplete = rows.where("missing_inputs > 0").count()
+    with pytest.raises(MissingFeatureInput, match=f"^{incomplete} rows"):
+        numeric_inputs(spending, strict=True)
