@@ -85,3 +85,8 @@ def utc_day_start(ts: str | Column) -> Column:
     """00:00 UTC of the day holding ``ts``, independent of the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400_000_000)))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of ``ts``, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paidlens.functions.money import cents, dollars, money_sum, money_sum_sql
 from paidlens.functions.periods import valid_calendar_month
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
-from paidlens.sources.spending import SPENDING_COLUMNS
+from paidlens.sources.spending import SPENDING_COLUMNS, SPENDING_SCHEMA
 
 KEY_COLUMNS = ["billing_provider_npi_num", "servicing_provider_npi_num", "hcpcs_code", "year", "month"]
 MEASURES = ["total_unique_beneficiaries", "total_claims", "total_paid"]
@@ -104,18 +105,16 @@ FROM r
 """
 
 
-def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows (with year and month) to ``clean_path``, the rest with reason to ``quarantine_path``."""
-    checked.where("valid").select(*SPENDING_COLUMNS, "year", "month").write.mode("overwrite").parquet(clean_path)
-    checked.where("NOT valid").select(*SPENDING_COLUMNS, "reason").write.mode("overwrite").parquet(quarantine_path)
+def write_validated(checked: DataFrame, path: str) -> None:
+    """Write checked rows in one pass: valid ones below ``valid=true``, the rest with reason below ``valid=false``."""
+    rows = checked.select(*SPENDING_COLUMNS, "year", "month", "reason", "valid")
+    rows.write.mode("overwrite").partitionBy("valid").parquet(path)
 
 
-def read_validated(spark, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Both written parts as one table of the eight columns plus ``valid`` and ``reason``."""
-    clean = spark.read.parquet(clean_path).select(
-        *SPENDING_COLUMNS, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    held = spark.read.parquet(quarantine_path).select(*SPENDING_COLUMNS, F.lit(False).alias("valid"), "reason")
-    return clean.unionByName(held)
+def read_validated(spark, path: str) -> DataFrame:
+    """All written rows: the eight columns plus ``valid`` and ``reason``."""
+    fields = [*SPENDING_SCHEMA.fields, T.StructField("valid", T.BooleanType()), T.StructField("reason", T.StringType())]
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*SPENDING_COLUMNS, "valid", "reason")
 
 
 def drop_repeated_rows(spending: DataFrame) -> DataFrame:
@@ -163,35 +162,35 @@ FROM r WHERE rn = 1
 """
 
 
-def apply_corrections(latest: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merge a corrections feed into the latest spending rows.
+def key_events(spending: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Spending rows and corrections as events on their keys.
 
-    Spending rows and corrections become events on the same key; per key the
-    latest event wins, a correction beats a spending row at the same instant,
-    and the larger ``correction_id`` wins among corrections at one instant.
-    A winning delete removes the key; corrections for unknown keys insert it.
+    ``version`` orders a key's events: later ones first, then corrections
+    before spending rows, the larger ``correction_id``, and the greatest paid,
+    claims and beneficiaries, NULL lowest.
     """
-    feed = latest.select(
-        *KEY_COLUMNS,
-        F.col("loaded_at").alias("event_at"),
-        F.lit(0).alias("priority"),
-        F.lit(None).cast("long").alias("correction_id"),
-        F.lit("feed").alias("source"),
-        F.lit(False).alias("is_delete"),
-        *MEASURES,
+    feed = _spending_key(spending).select(
+        *KEY_COLUMNS, F.col("loaded_at").alias("event_at"), F.lit(0).alias("priority"),
+        F.lit(None).cast("long").alias("correction_id"), *MEASURES,
+        F.lit(False).alias("is_delete"), F.lit("feed").alias("source"),
     )
-    corr = _spending_key(corrections).select(
-        *KEY_COLUMNS,
-        F.col("corrected_at").alias("event_at"),
-        F.lit(1).alias("priority"),
-        F.col("correction_id"),
-        F.lit("correction").alias("source"),
-        (F.lower(F.trim("action")) == "delete").alias("is_delete"),
-        *MEASURES,
+    merged = _spending_key(corrections).select(
+        *KEY_COLUMNS, F.col("corrected_at").alias("event_at"), F.lit(1).alias("priority"), "correction_id", *MEASURES,
+        (F.lower(F.trim("action")) == "delete").alias("is_delete"), F.lit("correction").alias("source"),
     )
-    events = feed.unionByName(corr)
-    best = F.max(F.struct("event_at", "priority", "correction_id", "is_delete", "source", *MEASURES)).alias("w")
-    merged = events.groupBy(*KEY_COLUMNS).agg(best)
+    version = F.struct("event_at", "priority", "correction_id", *reversed(MEASURES), "is_delete", "source")
+    return feed.unionByName(merged).select(*KEY_COLUMNS, version.alias("version"))
+
+
+def apply_corrections(spending: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge a corrections feed into the latest spending rows.
+
+    Per key the latest event wins, a correction beats a spending row at the
+    same instant, and the larger ``correction_id`` wins among corrections at
+    one instant. A winning delete removes the key; corrections for unknown
+    keys insert it. ``spending`` may hold all versions of a key or the latest.
+    """
+    merged = key_events(spending, corrections).groupBy(*KEY_COLUMNS).agg(F.max("version").alias("w"))
     return merged.where(~F.col("w.is_delete")).select(
         *KEY_COLUMNS,
         *[F.col(f"w.{m}").alias(m) for m in MEASURES],
@@ -296,29 +295,23 @@ WHERE f.rf = 1 AND l.rl = 1 AND f.versions > 1
 """
 
 
-def correction_impact_by_month(latest: DataFrame, corrected: DataFrame) -> DataFrame:
+def correction_impact_by_month(spending: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per claim month: net payments before and after corrections, keys updated, inserted and deleted.
 
-    ``latest`` is the latest row per key, ``corrected`` the merge with the
-    corrections feed; they are joined on the key with NULL equal to NULL.
+    One aggregation per key finds both its latest spending row and the event
+    that wins once corrections are merged.
     """
-    before = latest.select(*[F.col(k).alias(f"b_{k}") for k in KEY_COLUMNS],
-                           F.col("total_paid").alias("paid_before"), F.lit(True).alias("in_before"))
-    after = corrected.select(*[F.col(k).alias(f"a_{k}") for k in KEY_COLUMNS],
-                             F.col("total_paid").alias("paid_after"), F.lit(True).alias("in_after"), "source")
-    cond = [F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}")) for k in KEY_COLUMNS]
-    joined = before.join(after, cond, "full_outer").select(
-        F.coalesce("b_year", "a_year").alias("year"),
-        F.coalesce("b_month", "a_month").alias("month"),
-        "paid_before", "paid_after", "in_before", "in_after", "source",
+    version = F.col("version")
+    keys = key_events(spending, corrections).groupBy(*KEY_COLUMNS).agg(
+        F.max(F.when(version["source"] == "feed", version)).alias("before"), F.max(version).alias("after")
     )
-    has_b, has_a = F.col("in_before").isNotNull(), F.col("in_after").isNotNull()
-    return joined.groupBy("year", "month").agg(
-        money_sum("paid_before").alias("paid_before"),
-        money_sum("paid_after").alias("paid_after"),
-        F.count(F.when(has_b & has_a & (F.col("source") == "correction"), 1)).alias("updated_keys"),
-        F.count(F.when(~has_b & has_a, 1)).alias("inserted_keys"),
-        F.count(F.when(has_b & ~has_a, 1)).alias("deleted_keys"),
+    had, has = F.col("before").isNotNull(), ~F.col("after.is_delete")
+    return keys.where(had | has).groupBy("year", "month").agg(
+        money_sum("before.total_paid").alias("paid_before"),
+        money_sum(F.when(has, F.col("after.total_paid"))).alias("paid_after"),
+        F.count_if(had & has & (F.col("after.source") == "correction")).alias("updated_keys"),
+        F.count_if(~had & has).alias("inserted_keys"),
+        F.count_if(had & ~has).alias("deleted_keys"),
     )
 
 

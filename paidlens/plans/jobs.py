@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paidlens.operators import dimensions as dims
 from paidlens.operators import distribution as dist
-from paidlens.operators import quality, rankings, volume
+from paidlens.operators import code_pairs, completion, drivers, eligibility, history, quality, rankings, volume
 from paidlens.operators.encoding import (
     as_array,
     code_index_table,
@@ -177,11 +177,10 @@ def run_reversal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_and_quarantine_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every row; write valid rows to a clean table and the rest, with reason, to quarantine."""
-    checked = quality.validate_spending(_spending(spark, data_dir))
-    out = job_dir(spark, "tables", data_tag(data_dir), "validated_spending")
-    quality.write_validated(checked, f"{out}/clean", f"{out}/quarantine")
-    return quality.read_validated(spark, f"{out}/clean", f"{out}/quarantine")
+    """Check every row; write valid rows and, set aside with a reason, the rest in one pass."""
+    path = job_dir(spark, "tables", data_tag(data_dir), "validated_spending")
+    quality.write_validated(quality.validate_spending(_spending(spark, data_dir)), path)
+    return quality.read_validated(spark, path)
 
 
 def run_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +195,7 @@ def run_latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_apply_spending_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections into the latest spending rows and write the merged table (rerun-safe overwrite)."""
-    merged = quality.apply_corrections(
-        quality.latest_row_per_key(_spending(spark, data_dir)), read_corrections(spark, data_dir)
-    )
+    merged = quality.apply_corrections(_spending(spark, data_dir), read_corrections(spark, data_dir))
     path = job_dir(spark, "tables", data_tag(data_dir), "corrected_spending")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -211,9 +208,37 @@ def run_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim month, net payments before and after the corrections merge and the keys it changed."""
-    latest = quality.latest_row_per_key(_spending(spark, data_dir))
-    corrected = quality.apply_corrections(latest, read_corrections(spark, data_dir))
-    return quality.correction_impact_by_month(latest, corrected)
+    return quality.correction_impact_by_month(_spending(spark, data_dir), read_corrections(spark, data_dir))
+
+
+def run_spending_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every spending key with the time it held, written as a table."""
+    path = job_dir(spark, "tables", data_tag(data_dir), "spending_history")
+    versions = history.spending_history(_spending(spark, data_dir), read_corrections(spark, data_dir))
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_payment_completion_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each claim month was expected to cost in the end, and what it did cost."""
+    return completion.payment_completion_estimate(_spending(spark, data_dir))
+
+
+def run_payment_eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments for months in which the provider was not enrolled or the code not valid."""
+    return eligibility.payment_eligibility_audit(
+        _spending(spark, data_dir), read_providers(spark, data_dir), read_procedure_codes(spark, data_dir)
+    )
+
+
+def run_spending_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change in payments per category, split into volume, price and codes that came or went."""
+    return drivers.spending_change_drivers(_spending(spark, data_dir), read_procedure_codes(spark, data_dir))
+
+
+def run_codes_billed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of procedure codes that providers bill in the same month, with their lift over chance."""
+    return code_pairs.codes_billed_together(_spending(spark, data_dir))
 
 
 # ------------------------------------------------------------------ distributions and rankings

@@ -8,13 +8,32 @@ from __future__ import annotations
 
 import pytest
 
-from paidlens.operators import dimensions, distribution, encoding, features, quality, rankings, sampling, volume
+from paidlens.operators import (
+    code_pairs,
+    completion,
+    dimensions,
+    distribution,
+    drivers,
+    eligibility,
+    encoding,
+    features,
+    history,
+    quality,
+    rankings,
+    sampling,
+    volume,
+)
 from paidlens.plans import jobs
 from paidlens.streaming import jobs as stream_jobs
 
 from .conftest import assert_matches_sql
 
 CASES = [
+    (jobs.run_spending_history, history.SPENDING_HISTORY_SQL),
+    (jobs.run_payment_completion_estimate, completion.PAYMENT_COMPLETION_ESTIMATE_SQL),
+    (jobs.run_payment_eligibility_audit, eligibility.PAYMENT_ELIGIBILITY_AUDIT_SQL),
+    (jobs.run_spending_change_drivers, drivers.SPENDING_CHANGE_DRIVERS_SQL),
+    (jobs.run_codes_billed_together, code_pairs.CODES_BILLED_TOGETHER_SQL),
     (jobs.run_provider_volume_anomalies, volume.PROVIDER_VOLUME_ANOMALIES_SQL),
     (jobs.run_paid_quantiles_by_year, distribution.PAID_QUANTILES_BY_YEAR_SQL),
     (jobs.run_code_unit_cost_stats, distribution.CODE_UNIT_COST_STATS_SQL),
@@ -73,6 +92,6 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__.removeprefix("run_") for c in CASES[:12]])
+@pytest.mark.parametrize("job,sql", CASES[:17], ids=[c[0].__name__.removeprefix("run_") for c in CASES[:17]])
 def test_matches_sql_at_small_scale(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
