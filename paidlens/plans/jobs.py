@@ -41,7 +41,7 @@ from paidlens.operators.evaluation import (
 )
 from paidlens.operators.explain import importance_matrix, top_coefficients, top_importances, training_cost
 from paidlens.operators.features import add_spending_features, claim_period_parse, spending_features
-from paidlens.operators.models import LABEL
+from paidlens.operators.models import LABEL, MODEL_ORDER, default_estimators
 from paidlens.operators.sampling import keyed_sample, keyed_split, native_sample, ordered_preview, with_keyed_unit
 from paidlens.plans import modeling
 from paidlens.plans.diagnostics import model_diagnostic_reports
@@ -445,12 +445,16 @@ def modeling_data(spark: SparkSession, data_dir: str) -> modeling.ModelingData:
     return _DATA[key]
 
 
-def modeling_run(spark: SparkSession, data_dir: str) -> modeling.ModelingRun:
-    """The four fitted models for ``data_dir``, fitted once per session."""
-    key = _key(spark, data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = modeling.train_models(modeling_data(spark, data_dir))
-    return _RUNS[key]
+def modeling_run(spark: SparkSession, data_dir: str, *names: str) -> modeling.ModelingRun:
+    """The named models (all four by default) for ``data_dir``, each fitted once per session."""
+    names = names or tuple(MODEL_ORDER)
+    run = _RUNS.setdefault(_key(spark, data_dir), modeling.ModelingRun(modeling_data(spark, data_dir), {}, {}))
+    missing = {n: e for n, e in default_estimators().items() if n in names and n not in run.models}
+    if missing:
+        fresh = modeling.train_models(run.data, missing)
+        run.models.update(fresh.models)
+        run.seconds.update(fresh.seconds)
+    return modeling.ModelingRun(run.data, {n: run.models[n] for n in names}, {n: run.seconds[n] for n in names})
 
 
 def forget_fitted() -> None:
@@ -469,7 +473,7 @@ def run_spending_model_training(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_linear_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the linear model on the scaled K + 7 vector."""
-    run = modeling_run(spark, data_dir)
+    run = modeling_run(spark, data_dir, "LinearRegression")
     return score(run.models["LinearRegression"], run.data.test, "LinearRegression").select(
         "billing_provider_npi_num", "hcpcs_code", "year", "month", LABEL, "prediction"
     )
@@ -477,17 +481,17 @@ def run_linear_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape and test accuracy of the 10-tree regression forest."""
-    return modeling.tree_summary(modeling_run(spark, data_dir), "RandomForest")
+    return modeling.tree_summary(modeling_run(spark, data_dir, "RandomForest"), "RandomForest")
 
 
 def run_boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape and test accuracy of the five-round gradient-boosted trees."""
-    return modeling.tree_summary(modeling_run(spark, data_dir), "GBT")
+    return modeling.tree_summary(modeling_run(spark, data_dir, "GBT"), "GBT")
 
 
 def run_decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaves, depth, smallest leaf and test accuracy of the single regression tree."""
-    return modeling.decision_tree_summary(modeling_run(spark, data_dir))
+    return modeling.decision_tree_summary(modeling_run(spark, data_dir, "DecisionTree"))
 
 
 def run_test_set_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,15 +523,14 @@ def run_training_cost_table(spark: SparkSession, data_dir: str, notes: dict[str,
 
 def run_top_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten feature slots with the largest absolute linear coefficients, named."""
-    run = modeling_run(spark, data_dir)
+    run = modeling_run(spark, data_dir, "LinearRegression")
     return top_coefficients(spark, run.models["LinearRegression"], run.data.names, run.data.codes, 10)
 
 
 def run_top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most important feature slots of each tree model."""
-    run = modeling_run(spark, data_dir)
-    trees = {m: run.models[m] for m in ("RandomForest", "GBT", "DecisionTree")}
-    return top_importances(spark, trees, run.data.names, 10)
+    run = modeling_run(spark, data_dir, "RandomForest", "GBT", "DecisionTree")
+    return top_importances(spark, run.models, run.data.names, 10)
 
 
 def run_feature_importance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,7 +543,7 @@ def run_feature_importance_matrix(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _scored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    run = modeling_run(spark, data_dir)
+    run = modeling_run(spark, data_dir, model)
     return score(run.models[model], run.data.test, model)
 
 
@@ -590,7 +593,7 @@ def run_residuals_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_full_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every assembled row with the boosted trees and write the scored table."""
-    scored = modeling.full_table_scoring(_spending(spark, data_dir), modeling_run(spark, data_dir), "GBT")
+    scored = modeling.full_table_scoring(_spending(spark, data_dir), modeling_run(spark, data_dir, "GBT"), "GBT")
     path = job_dir(spark, "tables", data_tag(data_dir), "scored_spending")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -230,6 +230,22 @@ def numeric_only_regression(data: ModelingData, numeric: Sequence[str] = NUMERIC
                                  "model string, train_rows long, test_rows long, rmse double, r2 double")
 
 
+def lowest_rows(rows: DataFrame, unit: str, ties: Sequence[str], n: int, ranges: int = 100_000) -> DataFrame:
+    """The ``n`` rows with the smallest ``unit``, a number in [0, 1), ties by the columns ``ties``.
+
+    Rows are counted per range of ``unit``; only the range that holds the
+    last of them is sorted.
+    """
+    place = F.floor(F.col(unit) * ranges)
+    before = 0
+    for r in rows.groupBy(place.alias("place")).count().orderBy("place").toLocalIterator():
+        if before + r["count"] > n:
+            last = rows.where(place == r["place"]).orderBy(unit, *ties).limit(n - before)
+            return rows.where(place < r["place"]).union(last)
+        before += r["count"]
+    return rows
+
+
 def capped_forest_baseline(data: ModelingData, max_rows: int = 100_000, trees: int = 10, depth: int = 5,
                            seed: int = 42, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Numeric-only forest on at most ``max_rows`` sampled rows (lowest ``u``), own 80/20 keyed split.
@@ -238,7 +254,7 @@ def capped_forest_baseline(data: ModelingData, max_rows: int = 100_000, trees: i
     baseline's definition; the rows stay distributed throughout.
     """
     spark = data.sample.sparkSession
-    capped = data.labelled.orderBy("u", *SAMPLE_KEY).limit(max_rows)
+    capped = lowest_rows(data.labelled, "u", SAMPLE_KEY, max_rows)
     capped = keyed_split(capped, 0.8, seed, salt="baseline")
     vec = VectorAssembler(inputCols=list(numeric), outputCol="numeric_features", handleInvalid="error")
     rows = cut_lineage(vec.transform(capped).select("numeric_features", LABEL, "split"))

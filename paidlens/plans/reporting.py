@@ -16,6 +16,9 @@ from paidlens.functions.money import cents, dollars, money_mean
 from paidlens.operators.features import parse_period
 from paidlens.operators.volume import cumulative_records, flag_high_volume
 from paidlens.sources.reports import write_csv_reports
+from paidlens.sources.storage import cut_lineage
+
+PERIOD = ["year", "month"]
 
 REPORT_FILES = {
     "monthly_record_counts": "dashboard1_data_quality.csv",
@@ -35,32 +38,35 @@ def monthly_aggregate(spending: DataFrame) -> DataFrame:
     )
 
 
-def monthly_volume_reports(spending: DataFrame, out_dir: str, k: float = 2.0) -> DataFrame:
-    """Write the five volume reports under ``out_dir`` and return the combined monthly table.
-
-    Each report is one CSV file with a header, replaced on rerun.
-    """
-    monthly = monthly_aggregate(spending).cache()
-    throughput = monthly.select(
-        "year", "month", "num_records", "unique_providers", money_mean("paid_cents", "n_paid").alias("avg_paid")
-    )
-    flagged = flag_high_volume(throughput, k)
-    cumulative = cumulative_records(throughput)
+def volume_tables(monthly: DataFrame, k: float = 2.0) -> dict[str, tuple[DataFrame, list[str], bool]]:
+    """Report file -> (table, sort columns, single file), all from the monthly aggregate."""
+    throughput = monthly_rows(monthly)
     annual = monthly.groupBy("year").agg(
         F.sum("num_records").alias("num_records"),
         dollars(F.sum("paid_cents")).alias("total_paid"),
         money_mean(F.sum("paid_cents"), F.sum("n_paid")).alias("avg_paid"),
     )
-    period = ["year", "month"]
-    monthly.count()  # materialise the shared aggregate once before the concurrent writes read it
-    write_csv_reports({
-        f"{out_dir}/{REPORT_FILES['monthly_record_counts']}": (throughput.select(*period, "num_records"), period, True),
-        f"{out_dir}/{REPORT_FILES['monthly_throughput']}": (throughput, period, True),
-        f"{out_dir}/{REPORT_FILES['volume_anomalies']}": (flagged, period, True),
-        f"{out_dir}/{REPORT_FILES['cumulative_records']}": (cumulative, period, True),
-        f"{out_dir}/{REPORT_FILES['annual_volume']}": (annual, ["year"], True),
-    })
-    combined = cumulative_records(flag_high_volume(throughput, k))
-    return combined.select(
-        "year", "month", "num_records", "unique_providers", "avg_paid", "is_anomaly", "cumulative_records"
-    )
+    tables = {
+        "monthly_record_counts": throughput.select(*PERIOD, "num_records"),
+        "monthly_throughput": throughput,
+        "volume_anomalies": flag_high_volume(throughput, k),
+        "cumulative_records": cumulative_records(throughput),
+        "annual_volume": annual,
+    }
+    return {REPORT_FILES[name]: (t, [c for c in PERIOD if c in t.columns], True) for name, t in tables.items()}
+
+
+def monthly_rows(monthly: DataFrame) -> DataFrame:
+    """The throughput report: rows, distinct providers and mean payment per month."""
+    return monthly.select(*PERIOD, "num_records", "unique_providers", money_mean("paid_cents", "n_paid").alias("avg_paid"))
+
+
+def monthly_volume_reports(spending: DataFrame, out_dir: str, k: float = 2.0) -> DataFrame:
+    """Write the five volume reports under ``out_dir`` and return the combined monthly table.
+
+    Each report is one CSV file with a header, replaced on rerun.
+    """
+    monthly = cut_lineage(monthly_aggregate(spending))
+    write_csv_reports({f"{out_dir}/{name}": spec for name, spec in volume_tables(monthly, k).items()})
+    combined = cumulative_records(flag_high_volume(monthly_rows(monthly), k))
+    return combined.select(*PERIOD, "num_records", "unique_providers", "avg_paid", "is_anomaly", "cumulative_records")

@@ -117,13 +117,12 @@ def load_spending_table(spark: SparkSession, path: str, names: Mapping[str, str]
     return conform(spark.read.parquet(path), SPENDING_ROLES, names)
 
 
-def read_spending(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All eight columns of ``provider_spending`` after the role check.
+def spending_rows(df: DataFrame) -> DataFrame:
+    """``df`` as the eight columns of the spending feed, after the role check.
 
-    A published file may lack the servicing provider and the load time; they
-    are then null.
+    Upper and lower case of column names are not told apart. A published file
+    may lack the servicing provider and the load time; they are then null.
     """
-    df = read_table(spark, base_dir, "provider_spending")
     present = {c.lower() for c in df.columns}
     for column, kind in (("servicing_provider_npi_num", "string"), ("loaded_at", "timestamp")):
         if column not in present:
@@ -131,8 +130,12 @@ def read_spending(spark: SparkSession, base_dir: str) -> DataFrame:
     roles = dict(SPENDING_ROLES)
     roles["servicing_provider_npi_num"] = T.StringType()
     roles["loaded_at"] = T.TimestampType()
-    checked = conform(df, roles)
-    return checked.select(*SPENDING_COLUMNS)
+    return conform(df, roles).select(*SPENDING_COLUMNS)
+
+
+def read_spending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table ``provider_spending`` of a data folder as :func:`spending_rows`."""
+    return spending_rows(read_table(spark, base_dir, "provider_spending"))
 
 
 def read_providers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ def file_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ..
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in store.listStatus(place)))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -9,9 +9,10 @@ already processed are not read again, so the result stays the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.sources.spending import SPENDING_SCHEMA
+from paidlens.sources.spending import SPENDING_SCHEMA, read_spending
 from paidlens.sources.storage import data_tag, job_dir
 from paidlens.streaming.aggregates import (
     DAY_PERIOD,
@@ -25,6 +26,7 @@ from paidlens.streaming.aggregates import (
 )
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
+from paidlens.streaming.screening import SCREENED_SCHEMA, has_payment_model, save_payment_model, screen_payments
 from paidlens.streaming.sources import corrections_stream, spending_stream
 from paidlens.streaming.tables import read_appended
 
@@ -50,6 +52,10 @@ DAILY_REPORT_SCHEMA = T.StructType(
 )
 
 
+# Payments loaded before this instant train the screening model; later ones are screened.
+SCREENED_FROM = "2024-01-01T00:00:00Z"
+
+
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return job_dir(spark, "streams", name, data_tag(data_dir))
 
@@ -94,3 +100,14 @@ def run_streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> Data
     q = corrections_upsert(corrections_stream(spark, data_dir), f"{base}/table", f"{base}/_checkpoint")
     q.awaitTermination()
     return current_upserts(spark, f"{base}/table")
+
+
+def run_arriving_payment_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on earlier loads once, then score arriving payments and flag unusual ones; return the scored table."""
+    base = _stream_dir(spark, "arriving_payment_screening", data_dir)
+    arrived = F.col("loaded_at") >= F.lit(SCREENED_FROM).cast("timestamp")
+    if not has_payment_model(spark, f"{base}/model"):
+        save_payment_model(read_spending(spark, data_dir).where(~arrived), f"{base}/model")
+    stream = spending_stream(spark, data_dir).where(arrived)
+    screen_payments(stream, f"{base}/model", f"{base}/table", f"{base}/_checkpoint").awaitTermination()
+    return read_appended(spark, f"{base}/table", SCREENED_SCHEMA)
