@@ -2,7 +2,8 @@
 
 A page is read as a row of words and tags. Words score positive and tags
 negative, the more so the less often they occur inside the main text of
-labelled pages. The contiguous region with the largest sum is the main text.
+labelled pages; tags inside an article element cost least. The contiguous
+region with the largest sum is the main text.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ BLOCKS = {
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Tags and texts of a page in order: (tag or "", text, whether it lies in a marked side part)."""
     stack: list[tuple[str, bool]] = []
-    aside, at = 0, 0
+    aside, at, held = 0, 0, False
     for token in TOKEN.finditer(page):
         if token.start() > at:
             yield "", page[at : token.start()], aside > 0
@@ -69,9 +70,11 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
                         break
             yield "/" + name, "", aside > 0
             continue
-        if name in HOLDERS and aside:
-            # The main text never lies inside a side part: that one was left open.
-            stack, aside = [], 0
+        if name in HOLDERS:
+            if aside and not held:
+                # The main text never lies inside a side part: that one was left open.
+                stack, aside = [], 0
+            held = True
         marked = name in ASIDE_TAGS or name == "header" and not any(n in HOLDERS for n, _ in stack)
         if not marked and name not in ("html", "body", *HOLDERS):
             marked = any(ASIDE.search(" ".join(filter(None, found))) for found in NAMED.findall(token[4] or ""))
@@ -85,10 +88,14 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, one to a line."""
-    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+    best, best_span, total, start, within = 0.0, (0, 0), 0.0, 0, 0
     items = list(read_page(page))
     for place, (tag, text, aside) in enumerate(items):
-        score = -weights.get(tag.lstrip("/"), UNSEEN_PENALTY) if tag else WORD_SCORE * len(text.split())
+        name = tag.lstrip("/")
+        if name in HOLDERS:
+            within += 1 if tag == name else -1
+        penalty = LEAST_PENALTY if within > 0 else weights.get(name, UNSEEN_PENALTY)
+        score = -penalty if tag else WORD_SCORE * len(text.split())
         if aside:
             score = min(score, 0.0) if tag else 0.0
         if total <= 0:

@@ -221,6 +221,15 @@ def test_main_text_leaves_out_side_parts(spark):
     assert [got[i]["text"] for i in range(1, 7)] == [expected, expected, "", "", "plain words", "open tag"]
 
 
+def test_main_text_keeps_short_last_blocks_and_leaves_out_comments():
+    page = (
+        "<div class=menu><a>Home</a><main><article><h2>Title</h2><p>Some words here.</p><ul><li><i>One</i></li><li><i>Two</i></li></ul>"
+        "</article><section class='comments'><article><p>A reader wrote very many words here, more than the text.</p></article>"
+        "</section></main>"
+    )
+    assert html_text.main_text(page, {}) == "Title\nSome words here.\nOne\nTwo"
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(3)
     table = {i: rng.integers(-3, 4, 6) / 7 for i in range(120)}
