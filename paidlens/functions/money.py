@@ -18,8 +18,11 @@ def _col(c: str | Column) -> Column:
 
 
 def cents(amount: str | Column) -> Column:
-    """A dollar amount as whole cents (long); NULL stays NULL."""
-    return F.round(_col(amount).cast("double") * 100).cast("long")
+    """A dollar amount as whole cents (long); NULL stays NULL, an amount finer than a cent fails the job."""
+    exact = _col(amount).cast("double") * 100
+    whole = F.round(exact)
+    finer = F.raise_error(F.concat(F.lit("payment is finer than a cent: "), _col(amount).cast("string")))
+    return F.when(F.abs(exact - whole) > 0.01 + F.abs(exact) * 1e-15, finer.cast("long")).otherwise(whole.cast("long"))
 
 
 def dollars(cents_value: str | Column) -> Column:

@@ -60,7 +60,7 @@ def paid_quantiles_by_year(spending: DataFrame, quantiles: Sequence[tuple[str, s
     counts = vals.groupBy("year", "v").agg(F.count(F.lit(1)).alias("c"))
     ranked = running_total_in_order(counts, "year", ["v"], "c", partitions)
     # One row per year (a four-digit number), so the broadcast stays small.
-    sizes = counts.groupBy("year").agg(F.sum("c").alias("n"))
+    sizes = ranked.groupBy("year").agg(F.sum("c").alias("n"))
     ranked = ranked.join(F.broadcast(sizes), "year")
     aggs = [F.max("n").alias("n")]
     for name, p in quantiles:
@@ -223,8 +223,8 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
     )
     ranked = running_total_in_order(per, "year", [F.col("paid").desc(), F.col("billing_provider_npi_num")], "one",
                                     partitions, out="rank")
-    sizes = per.groupBy("year").agg(F.count(F.lit(1)).alias("providers"),
-                                    dollars(F.sum(cents("paid"))).alias("total_paid"))
+    sizes = ranked.groupBy("year").agg(F.count(F.lit(1)).alias("providers"),
+                                       dollars(F.sum(cents("paid"))).alias("total_paid"))
     top_n = F.ceil(F.lit(Decimal(top_share)) * F.col("providers"))
     # One row per year, so the broadcast stays small.
     joined = ranked.join(F.broadcast(sizes), "year")
@@ -278,7 +278,7 @@ def code_price_drift(spending: DataFrame, partitions: int | None = None) -> Data
     group = ["hcpcs_code", "year"]
     counts = rows.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("c"))
     ranked = running_total_in_order(counts, group, ["v"], "c", partitions)
-    sizes = counts.groupBy(*group).agg(F.sum("c").alias("n"))
+    sizes = ranked.groupBy(*group).agg(F.sum("c").alias("n"))
     ranked = ranked.join(sizes, group)
     medians = ranked.groupBy(*group).agg(
         F.max("n").alias("n"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from paidlens.functions.money import money_sum
 from paidlens.operators import evaluation, explain
 from paidlens.operators.models import LABEL
 from paidlens.plans.modeling import lowest_rows
@@ -50,6 +51,13 @@ def test_training_cost_carries_notes(spark):
     assert _by(table, "model") == {("GBT",): (2.5, 0.5, 0.9, "best"), ("LR",): (1.0, 1.5, 0.4, "")}
 
 
+def test_amounts_finer_than_a_cent_are_not_rounded_away(spark):
+    amounts = spark.createDataFrame([(0.07,), (-1234567.89,), (None,), (9e9 + 0.01,)], "paid double")
+    assert amounts.select(money_sum("paid")).first()[0] == 8998765432.19
+    with pytest.raises(Exception, match="finer than a cent"):
+        spark.createDataFrame([(1.005,)], "paid double").select(money_sum("paid")).collect()
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 50, 99, 500])
 def test_lowest_rows_equal_a_full_sort(spark, n):
     rows = [((i * 37 % 50) / 1000, str(i)) for i in range(100)]
