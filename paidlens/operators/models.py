@@ -1,10 +1,9 @@
 """The four regressors of log payment, as Spark ML estimators with timed fits.
 
 Defaults are the modelling job's hyperparameters. Trees use Spark's
-distributed histogram training (32 bins per feature); the linear model
-solves the normal equations or, when the design is rank-deficient (the code
-indicators sum to the intercept), falls back to L-BFGS capped at
-``max_iter`` iterations.
+distributed histogram training (32 bins per feature). The linear model is
+solved by L-BFGS in at most ``max_iter`` iterations, since the code indicators
+sum to the intercept and the normal equations have no single solution.
 """
 
 from __future__ import annotations
