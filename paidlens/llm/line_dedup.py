@@ -8,6 +8,8 @@ around them tell how far each match reaches to either side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ LEFT JOIN (SELECT doc_id, count(*) AS r FROM removed GROUP BY doc_id) USING (doc
 """
 
 
-def _full_lines(text: Column) -> Column:
-    """The lines of a text that hold a word, each with its place among all lines."""
-    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at")))
-    return F.filter(lines, lambda x: x["line"].rlike("[^ \\t-\\r]"))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once per row, also where inner functions read it for every element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _full_lines(lines: Column) -> Column:
+    """Places, from 0, of the lines that hold a word."""
+    return F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike("[^ \\t-\\r]"), at)))
 
 
 def repeated_line_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -51,10 +57,15 @@ def repeated_line_windows(docs: DataFrame, id_col: str, text_col: str, window: i
     keyed = docs.select(
         order_id(id_col).alias("_id"),
         F.xxhash64(text_col).alias("_hash"),
-        F.transform(_full_lines(F.col(text_col)), lambda x: F.xxhash64(x["line"])).alias("lines"),
+        F.transform(
+            F.filter(F.split(text_col, "\n"), lambda line: line.rlike("[^ \\t-\\r]")), lambda line: F.xxhash64(line)
+        ).alias("lines"),
     ).where(F.size("lines") >= window)
-    spans = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (window - 1)), lambda at: F.slice("lines", at, F.lit(window))
+    spans = _bound(
+        F.col("lines"),
+        lambda lines: F.transform(
+            F.sequence(F.lit(0), F.size(lines) - window), lambda at: F.array(*[lines[at + k] for k in range(window)])
+        ),
     )
     each = keyed.select("_id", "_hash", F.posexplode(spans).alias("at", "span")).select(
         "_id",
@@ -94,13 +105,16 @@ def drop_repeated_lines(
     joined = joined.join(runs, ["_id", "_hash"], "left")
     steps = F.sequence(F.lit(0), F.lit(window - 1))
     gone = F.array_distinct(F.flatten(F.transform("_starts", lambda s: F.transform(steps, lambda k: s + k))))
-    full = _full_lines(F.col(text_col))
-    places = F.transform(gone, lambda g: F.element_at(full["at"], (g + 1).cast("int")))
-    kept = F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains(F.col("_places"), at))
-    cut = joined.withColumn("_places", F.when(F.col("_starts").isNotNull(), places))
-    text = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return cut.select(
+
+    def kept_text(lines: Column) -> Column:
+        places = _bound(_full_lines(lines), lambda full: F.transform(gone, lambda g: full[g]))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+
+    lines = F.split(text_col, "\n")
+    text = F.when(F.col("_starts").isNull(), F.col(text_col)).otherwise(_bound(lines, kept_text))
+    return joined.select(
         *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in names],
-        F.coalesce(F.size(full), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long").alias("n_removed"),
+        F.coalesce(F.size(_full_lines(lines)), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("_starts").isNull(), 0).otherwise(F.size(gone)).cast("long").alias("n_removed"),
     )
