@@ -10,6 +10,7 @@ row per length, and gives exactly what placing every piece in turn would.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.llm.bpe import SPLIT_PATTERN, safe_parts, share_file
+from paidlens.llm.bpe import SPLIT_PATTERN, encode, share_file
 from paidlens.llm.columns import with_text_columns
 from paidlens.sources.storage import cut_lineage
 
@@ -165,6 +166,15 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_with_specials(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text of any length, in which special strings stand for their own ids."""
+    specials = sorted(encoding.special_tokens_set, key=len, reverse=True)
+    ids: list[int] = []
+    for part in re.split(f"({'|'.join(map(re.escape, specials))})", text) if specials else [text]:
+        ids += [encoding.encode_single_token(part)] if part in encoding.special_tokens_set else encode(encoding, part)
+    return ids
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -200,15 +210,13 @@ def token_pieces(
 
     def compute():
         encoding = byte_level_encoding(place())
+        names = [p.name for p in parts]
 
-        def encode(text: str) -> np.ndarray:
-            ids: list[int] = []
-            for part in safe_parts(text):
-                ids += encoding.encode(part, allowed_special="all")
-            return np.array([*ids, end_id], "<u4")
+        def pieces(text: str) -> list[dict]:
+            ids = np.array([*encode_with_specials(encoding, text), end_id], "<u4")
+            return [dict(zip(names, row)) for row in cut(ids)]
 
-        names = [p.name for p in parts]
-        return lambda texts: [[[dict(zip(names, row)) for row in cut(encode(t or ""))] for t in texts]]
+        return lambda texts: [[pieces(t or "") for t in texts]]
 
     field = T.StructType([T.StructField("_pieces", T.ArrayType(T.StructType(parts)))])
     made = with_text_columns(docs, text_col, field, compute, keep_text=False)

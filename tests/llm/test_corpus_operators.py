@@ -96,6 +96,16 @@ def test_packing_is_gapless_and_cuts_only_long_documents(docs, texts):
         assert all(r["ids_crc32"] == zlib.crc32(bytes(r["ids"])) for r in own)
 
 
+def test_long_blanks_and_special_strings_encode_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    library, encoding = Tokenizer.from_file(path), packing.byte_level_encoding(path)
+    special = sorted(encoding.special_tokens_set)
+    for text in (" " * 1_200_000 + "a", "a  ".join(["", *special, "  b"]), "".join(special * 2), "x" * 30_000 + " \n y"):
+        assert packing.encode_with_specials(encoding, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_as_many_sequences_as_placing_piece_by_piece():
     lengths = random.Random(1).choices(range(1, 101), k=3_000)
     rooms = []
@@ -121,6 +131,14 @@ def test_repeated_line_runs(spark):
     ])
 
 
+def test_line_runs_of_long_documents(spark):
+    """Work grows with the lines of a document, not with their square: this would take hours otherwise."""
+    lines = [f"line {i}" for i in range(100_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines, "end"]))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(got)[2] == {"doc_id": 2, "text": "new\nend", "n_lines": 100_002, "n_removed": 100_000}
+
+
 def test_repeated_passages_match_comparing_all_windows(docs, texts):
     got, seen = by_id(substring_dedup.drop_repeated_passages(docs)), set()
     for i, text in enumerate(texts):
