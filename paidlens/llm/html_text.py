@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,9 +27,10 @@ TAG_SCALE = 4.0
 LEAST_PENALTY = 0.05
 UNSEEN_PENALTY = 1.0
 
+# A tag also ends where the next one begins or the page ends, so that malformed pages are read in one pass.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe|select|math|object|canvas)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -53,6 +55,7 @@ BLOCKS = {
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Tags and texts of a page in order: (tag or "", text, whether it lies in a marked side part)."""
     stack: list[tuple[str, bool]] = []
+    opened: Counter[str] = Counter()  # names in the stack
     aside, at, held = 0, 0, False
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -62,9 +65,10 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
         if not name:
             continue
         if token[2]:
-            if any(name == open_name for open_name, _ in stack):
+            if opened[name]:
                 while stack:
                     open_name, marked = stack.pop()
+                    opened[open_name] -= 1
                     aside -= marked
                     if open_name == name:
                         break
@@ -74,12 +78,14 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
             if aside and not held:
                 # The main text never lies inside a side part: that one was left open.
                 stack, aside = [], 0
+                opened.clear()
             held = True
-        marked = name in ASIDE_TAGS or name == "header" and not any(n in HOLDERS for n, _ in stack)
+        marked = name in ASIDE_TAGS or name == "header" and not any(opened[n] for n in HOLDERS)
         if not marked and name not in ("html", "body", *HOLDERS):
             marked = any(ASIDE.search(" ".join(filter(None, found))) for found in NAMED.findall(token[4] or ""))
         if name not in VOID and not (token[4] or "").endswith("/"):
             stack.append((name, marked))
+            opened[name] += 1
             aside += marked
         yield name, "", aside > 0
     if at < len(page):
@@ -101,7 +107,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if total <= 0:
             total, start = 0.0, place
         total += score
-        if total > best:
+        if total > 0 and total >= best:  # of equal regions the longer, so that a last word in bold stays
             best, best_span = total, (start, place + 1)
     blocks: list[str] = []
     block: list[str] = []

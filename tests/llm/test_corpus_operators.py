@@ -248,6 +248,16 @@ def test_main_text_keeps_short_last_blocks_and_leaves_out_comments():
     assert html_text.main_text(page, {}) == "Title\nSome words here.\nOne\nTwo"
 
 
+def test_malformed_pages_are_read_in_one_pass():
+    """Made-up broken markup; reading it again from each tag would take hours."""
+    size = 100_000
+    assert html_text.main_text("<p>Some text" + "<a " * size, {}) == "Some text"
+    assert html_text.main_text("<p>Some text" + '<a b=" ' * size, {}) == "Some text"
+    assert html_text.main_text("<p>Some text" + "<!" * size, {}) == "Some text"
+    assert html_text.main_text("<li>Some more words of <b>text</b>" * size, {}).count("words of text") == size
+    assert html_text.main_text("<p title='a > b'>It's about <i class=x>one</i> text only</p>", {}) == "It's about one text only"
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(3)
     table = {i: rng.integers(-3, 4, 6) / 7 for i in range(120)}
