@@ -2,27 +2,26 @@
 
 Each report is per period (claim month, or UTC load day) with rows, payment
 sum and mean, and the exact number of distinct billing providers. Exact
-distinct counts cannot be a streaming aggregate, so the work is split into
-two queries over the same feed, each doing O(batch) work per micro-batch:
-
-* **deltas**: a stateless query that appends, per batch, each period's row
-  count, payment sum and payment count;
-* **first sightings**: a streaming aggregation keyed by (period, provider)
-  whose state records the batch times a pair was first and last seen; in
-  update mode a batch emits only the pairs it contained, so pairs with
-  first == last are new, and their count per period is appended.
-
-Both logs hold one row per (batch, touched period), and the report is their
-per-period sum. Copies of one provider's rows combine map-side before the
-stateful shuffle. No watermark is set, so no row is dropped for arriving
-late. Writes are keyed by batch id, so a replayed batch overwrites itself.
+distinct counts cannot be a streaming aggregate, so every row is counted
+twice in one stateful aggregation:
+
+* under (period, batch time), whose group holds what this micro-batch adds;
+* under (period, provider), whose state records the batch times the pair was
+  first and last seen. In update mode a batch emits only the pairs it
+  contained, so pairs with first == last are new.
+
+Each batch appends both as one small log row per touched period, then replaces
+the results table by the log's per-period sum, so the table is right after
+every batch. Rows of one provider, or of one period, combine map-side before
+the shuffle. No watermark is set, so no row is dropped for arriving late.
+Writes are keyed by batch id, so a replayed batch overwrites itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,58 +43,36 @@ def daily_periods(stream: DataFrame) -> DataFrame:
     return stream.withColumn("day_start", F.window("loaded_at", "1 day").start)
 
 
-def _writer(df: DataFrame, fn, checkpoint: str, mode: str | None, available_now: bool):
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if mode:
-        w = w.outputMode(mode)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w
-
-
-def start_deltas(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append each batch's per-period rows, payment sum and payment count."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy(*period).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(cents("total_paid")).alias("paid_cents"),
-            F.count("total_paid").alias("paid_count"),
-        )
-        append_batch(deltas, f"{out_dir}/deltas", batch_id)
-
-    rows = periods.select(*period, "total_paid")
-    return _writer(rows, write, f"{checkpoint}/deltas", None, available_now).start()
-
-
-def start_first_sightings(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
-                          available_now: bool = True, results_dir: str | None = None) -> StreamingQuery:
-    """Append each batch's per-period count of providers seen for the first time.
-
-    With ``results_dir`` the report is re-derived from both logs after each
-    batch and replaces the results table (one small row per period).
-    """
-    stamped = periods.select(*period, "billing_provider_npi_num").withColumn("seen_at", F.current_timestamp())
-    pairs = stamped.groupBy(*period, "billing_provider_npi_num").agg(
-        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+def start_period_report(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start keeping the log and the results table below ``out_dir`` current; returns the running query."""
+    provider = F.struct(F.col("billing_provider_npi_num").alias("provider"), F.lit(None).cast("timestamp").alias("batch_time"))
+    batch = F.struct(F.lit(None).cast("string").alias("provider"), F.current_timestamp().alias("batch_time"))
+    both = F.when(F.col("billing_provider_npi_num").isNull(), F.array(batch)).otherwise(F.array(batch, provider))
+    counted = periods.select(
+        *period, cents("total_paid").alias("paid"), F.current_timestamp().alias("seen_at"), F.inline(both)
+    )
+    groups = counted.groupBy(*period, "provider", "batch_time").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("paid").alias("paid_cents"), F.count("paid").alias("paid_count"),
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where((F.col("first_seen") == F.col("last_seen")) & F.col("billing_provider_npi_num").isNotNull())
-        append_batch(fresh.groupBy(*period).agg(F.count(F.lit(1)).alias("new_providers")),
-                     f"{out_dir}/first_sightings", batch_id)
-        if results_dir:
-            write_results(read_period_report(batch.sparkSession, period, out_dir), results_dir)
-
-    return _writer(pairs, write, f"{checkpoint}/first_sightings", "update", available_now).start()
-
+    def write(updated: DataFrame, batch_id: int) -> None:
+        added, new = F.col("provider").isNull(), F.col("first_seen") == F.col("last_seen")
+        log = updated.groupBy(*period).agg(
+            F.sum(F.when(added, F.col("rows"))).alias("rows"),
+            F.sum(F.when(added, F.col("paid_cents"))).alias("paid_cents"),
+            F.sum(F.when(added, F.col("paid_count"))).alias("paid_count"),
+            F.count_if(~added & new).alias("new_providers"),
+        )
+        append_batch(log, f"{out_dir}/log", batch_id)
+        report = read_period_log(updated.sparkSession, period, f"{out_dir}/log")
+        report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/results")
 
-def run_period_report(periods: DataFrame, period: Sequence[str], out_dir: str, checkpoint: str) -> None:
-    """Process everything available with both queries running side by side."""
-    queries = [start_deltas(periods, period, out_dir, checkpoint),
-               start_first_sightings(periods, period, out_dir, checkpoint)]
-    for q in queries:
-        q.awaitTermination()
+    writer = groups.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _period_fields(period: Sequence[str]) -> list[T.StructField]:
@@ -103,41 +80,32 @@ def _period_fields(period: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(p, kinds[p]) for p in period]
 
 
-def read_period_report(spark: SparkSession, period: Sequence[str], out_dir: str) -> DataFrame:
-    """The report as of the logs written so far: rows, providers, payment total and mean per period."""
-    fields = _period_fields(period)
-    delta_schema = T.StructType([*fields, T.StructField("rows", T.LongType()),
-                                 T.StructField("paid_cents", T.LongType()), T.StructField("paid_count", T.LongType())])
-    first_schema = T.StructType([*fields, T.StructField("new_providers", T.LongType())])
-    deltas = read_appended(spark, f"{out_dir}/deltas", delta_schema).groupBy(*period).agg(
-        F.sum("rows").alias("num_records"), F.sum("paid_cents").alias("paid_cents"),
-        F.sum("paid_count").alias("paid_count"),
-    )
-    firsts = read_appended(spark, f"{out_dir}/first_sightings", first_schema).groupBy(*period).agg(
-        F.sum("new_providers").alias("unique_providers")
-    )
-    cond = [deltas[p].eqNullSafe(firsts[p]) for p in period]
-    joined = deltas.join(firsts, cond, "left")
-    keys: list[Column] = [deltas[p].alias(p) for p in period]
-    return joined.select(
-        *keys,
-        F.col("num_records"),
-        F.coalesce(F.col("unique_providers"), F.lit(0)).cast("long").alias("unique_providers"),
+def read_period_log(spark: SparkSession, period: Sequence[str], log_dir: str) -> DataFrame:
+    """Rows, providers, payment total and mean per period, summed over the batches logged so far."""
+    counts = [T.StructField(c, T.LongType()) for c in ("rows", "paid_cents", "paid_count", "new_providers")]
+    log = read_appended(spark, log_dir, T.StructType([*_period_fields(period), *counts]))
+    sums = log.groupBy(*period).agg(*[F.sum(c.name).alias(c.name) for c in counts])
+    return sums.select(
+        *period,
+        F.col("rows").alias("num_records"),
+        F.col("new_providers").alias("unique_providers"),
         dollars("paid_cents").alias("total_paid"),
         money_mean("paid_cents", "paid_count").alias("avg_paid"),
     )
 
 
+def _read_results(spark: SparkSession, period: Sequence[str], out_dir: str) -> DataFrame:
+    """The results table as of the last batch; empty before the first."""
+    kinds = {"num_records": T.LongType(), "unique_providers": T.LongType(), "total_paid": T.DoubleType(), "avg_paid": T.DoubleType()}
+    schema = T.StructType([*_period_fields(period), *(T.StructField(c, kind) for c, kind in kinds.items())])
+    return read_appended(spark, f"{out_dir}/results", schema)
+
+
 def monthly_throughput_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_period_report(spark, MONTH_PERIOD, out_dir).select(
+    return _read_results(spark, MONTH_PERIOD, out_dir).select(
         "year", "month", "num_records", "unique_providers", "avg_paid")
 
 
 def daily_load_volume_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_period_report(spark, DAY_PERIOD, out_dir).select(
+    return _read_results(spark, DAY_PERIOD, out_dir).select(
         "day_start", "num_records", "total_paid", "unique_providers")
-
-
-def write_results(report: DataFrame, results_dir: str) -> None:
-    """Replace the results table with the current report (one row per period, small)."""
-    report.write.mode("overwrite").parquet(results_dir)

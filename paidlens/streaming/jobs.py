@@ -21,8 +21,7 @@ from paidlens.streaming.aggregates import (
     daily_periods,
     monthly_periods,
     monthly_throughput_report,
-    run_period_report,
-    write_results,
+    start_period_report,
 )
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
@@ -33,24 +32,6 @@ from paidlens.streaming.tables import read_appended
 CLEAN_SCHEMA = T.StructType(
     [*SPENDING_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 )
-MONTHLY_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("num_records", T.LongType()),
-        T.StructField("unique_providers", T.LongType()),
-        T.StructField("avg_paid", T.DoubleType()),
-    ]
-)
-DAILY_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("day_start", T.TimestampType()),
-        T.StructField("num_records", T.LongType()),
-        T.StructField("total_paid", T.DoubleType()),
-        T.StructField("unique_providers", T.LongType()),
-    ]
-)
-
 
 # Payments loaded before this instant train the screening model; later ones are screened.
 SCREENED_FROM = "2024-01-01T00:00:00Z"
@@ -79,19 +60,17 @@ def run_streaming_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_streaming_monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed while keeping the monthly throughput report current; return the report."""
     base = _stream_dir(spark, "streaming_monthly_throughput", data_dir)
-    run_period_report(monthly_periods(spending_stream(spark, data_dir)), MONTH_PERIOD, base, f"{base}/_checkpoint")
-    report = monthly_throughput_report(spark, base)
-    write_results(report, f"{base}/results")
-    return spark.read.schema(MONTHLY_REPORT_SCHEMA).parquet(f"{base}/results")
+    feed = monthly_periods(spending_stream(spark, data_dir))
+    start_period_report(feed, MONTH_PERIOD, base, f"{base}/_checkpoint").awaitTermination()
+    return monthly_throughput_report(spark, base)
 
 
 def run_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into per-UTC-day load volume; return the report."""
     base = _stream_dir(spark, "daily_load_volume", data_dir)
-    run_period_report(daily_periods(spending_stream(spark, data_dir)), DAY_PERIOD, base, f"{base}/_checkpoint")
-    report = daily_load_volume_report(spark, base)
-    write_results(report, f"{base}/results")
-    return spark.read.schema(DAILY_REPORT_SCHEMA).parquet(f"{base}/results")
+    feed = daily_periods(spending_stream(spark, data_dir))
+    start_period_report(feed, DAY_PERIOD, base, f"{base}/_checkpoint").awaitTermination()
+    return daily_load_volume_report(spark, base)
 
 
 def run_streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

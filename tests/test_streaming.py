@@ -22,9 +22,7 @@ from paidlens.streaming.aggregates import (
     daily_periods,
     monthly_periods,
     monthly_throughput_report,
-    run_period_report,
-    start_deltas,
-    start_first_sightings,
+    start_period_report,
 )
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
@@ -107,19 +105,20 @@ def test_dedup_ingest_restart(spark, arrivals, odd_dir):
 
 def _run_report_in_waves(spark, periods_of, period, inbox, release, tmp):
     base, ck = str(tmp / "report"), str(tmp / "ck")
+    _run_in_waves(lambda: start_period_report(periods_of(spending_stream(spark, inbox, max_files_per_trigger=1)),
+                                              period, base, ck), release, ck)
+    return base
 
-    def stream():
-        return periods_of(spending_stream(spark, inbox, max_files_per_trigger=1))
 
-    release(0, 2)
-    start_deltas(stream(), period, base, ck).awaitTermination()
-    start_first_sightings(stream(), period, base, ck).awaitTermination()
-    for part in ("deltas", "first_sightings"):
-        _drop_last_commit(f"{ck}/{part}")
-    release(2, PARTS)
-    run_period_report(stream(), period, base, ck)
-    run_period_report(stream(), period, base, ck)
-    return base
+def test_results_table_is_right_after_each_batch(spark, arrivals):
+    inbox, release, tmp = arrivals
+    base, ck = str(tmp / "report"), str(tmp / "ck")
+    for part in range(PARTS):
+        release(part, part + 1)
+        feed = monthly_periods(spending_stream(spark, inbox, max_files_per_trigger=1))
+        start_period_report(feed, MONTH_PERIOD, base, ck).awaitTermination()
+        expected = volume.monthly_throughput(spark.read.schema(SPENDING_SCHEMA).parquet(f"{inbox}/provider_spending*"))
+        assert rows_of(spark.read.parquet(f"{base}/results").select(expected.columns)) == rows_of(expected)
 
 
 def test_monthly_throughput_restart(spark, arrivals, odd_dir):
