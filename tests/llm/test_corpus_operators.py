@@ -131,6 +131,19 @@ def test_repeated_line_runs(spark):
     ])
 
 
+def test_long_repeated_lines_need_no_third(spark):
+    long, half, other = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in [("a", 20), ("b", 12), ("c", 19)])
+    rows = [
+        (1, f"{long}\n{half}\nshort\nx"), (2, long), (3, f"new\n{half}\n\n{other}"), (4, f"{half}\n{other}\nend"),
+        (5, f"{other}\nshort"), (6, f"{long}\n{half}\nshort\ny"), (7, f"{half}\nnew"),
+    ]
+    got = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    left = {i: (row["text"], row["n_removed"]) for i, row in got.items()}
+    assert left == {
+        1: (rows[0][1], 0), 2: ("", 1), 3: (rows[2][1], 0), 4: ("end", 2), 5: (rows[4][1], 0), 6: ("y", 3), 7: (rows[6][1], 0),
+    }
+
+
 def test_line_runs_of_long_documents(spark):
     """Work grows with the lines of a document, not with their square: this would take hours otherwise."""
     lines = [f"line {i}" for i in range(100_000)]
