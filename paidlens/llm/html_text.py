@@ -29,20 +29,24 @@ UNSEEN_PENALTY = 1.0
 
 # A tag also ends where the next one begins or the page ends, so that malformed pages are read in one pass.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe|select|math|object|canvas)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe|select|canvas)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Names by which pages mark what is not their main text.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|cookies?|consent|notice|alert|popup|modal"
+ASIDE_NAMES = (
+    r"(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|cookies?|consent|notice|alert|popup|modal"
     r"|side-?bar|widget|comments?|replies|disqus|related|recommended|share|sharing|social|newsletter|subscribe|signup"
     r"|breadcrumbs?|menu|nav|navbar|navigation|pagination|pager|toolbar|footer|masthead|search|login|copyright|complementary"
-    r"|contentinfo|site-header|page-header|topbar)(?:$|[\s_-])",
-    re.I,
+    r"|contentinfo|site-header|page-header|topbar)"
 )
+ASIDE = re.compile(rf"(?:^|[\s_-]){ASIDE_NAMES}(?:$|[\s_-])", re.I)
+# Inside the main text such a word can be part of a topic, as in "related-work"; there the whole name must say it.
+LAYOUT_NAMES = r"(?:area|bar|block|box|buttons?|container|form|items?|links?|list|posts?|section|wrapper)"
+WHOLE_ASIDE = re.compile(rf"{ASIDE_NAMES}(?:[_-]+(?:{ASIDE_NAMES}|{LAYOUT_NAMES}))*", re.I)
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "head", "title", "button", "dialog", "menu", "label", "fieldset"}
+ASIDE_TAGS |= {"annotation", "annotation-xml"}  # the source of a formula, which pages do not show
 HOLDERS = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {
@@ -52,6 +56,14 @@ BLOCKS = {
 }
 
 
+def names_aside(attributes: str, inside: bool) -> bool:
+    """Whether an element's names mark a side part. Inside the main text ids do not count: they often repeat headings."""
+    found = [(kind.lower(), "".join(value)) for kind, *value in NAMED.findall(attributes)]
+    if inside:
+        return any(WHOLE_ASIDE.fullmatch(name) for kind, value in found if kind != "id" for name in value.split())
+    return any(ASIDE.search(value) for _, value in found)
+
+
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Tags and texts of a page in order: (tag or "", text, whether it lies in a marked side part)."""
     stack: list[tuple[str, bool]] = []
@@ -80,9 +92,10 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
                 stack, aside = [], 0
                 opened.clear()
             held = True
-        marked = name in ASIDE_TAGS or name == "header" and not any(opened[n] for n in HOLDERS)
+        inside = any(opened[n] for n in HOLDERS)
+        marked = name in ASIDE_TAGS or name == "header" and not inside
         if not marked and name not in ("html", "body", *HOLDERS):
-            marked = any(ASIDE.search(" ".join(filter(None, found))) for found in NAMED.findall(token[4] or ""))
+            marked = names_aside(token[4] or "", inside)
         if name not in VOID and not (token[4] or "").endswith("/"):
             stack.append((name, marked))
             opened[name] += 1
@@ -98,7 +111,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     items = list(read_page(page))
     for place, (tag, text, aside) in enumerate(items):
         name = tag.lstrip("/")
-        if name in HOLDERS:
+        if name in HOLDERS or name == "math":  # a formula has a tag for every sign
             within += 1 if tag == name else -1
         penalty = LEAST_PENALTY if within > 0 else weights.get(name, UNSEEN_PENALTY)
         score = -penalty if tag else WORD_SCORE * len(text.split())

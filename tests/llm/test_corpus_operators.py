@@ -261,6 +261,24 @@ def test_main_text_keeps_short_last_blocks_and_leaves_out_comments():
     assert html_text.main_text(page, {}) == "Title\nSome words here.\nOne\nTwo"
 
 
+def test_main_text_keeps_sections_named_after_their_topic():
+    """Made-up pages."""
+    kept = ["id=related-work", "id='search'", 'class="search-algorithms"', 'class="text notice-period"', "id=social-impact"]
+    dropped = ["class=comments", 'class="wide related-posts"', "role=navigation", "class=share_buttons"]
+    parts = [f"<section {name}><h2>Part {i}</h2><p>It has words.</p></section>" for i, name in enumerate(kept + dropped)]
+    page = f"<div id=search-box>Find</div><article><p>First words.</p>{''.join(parts)}<p>Last words.</p></article>"
+    expected = ["First words.", *(line for i in range(len(kept)) for line in (f"Part {i}", "It has words.")), "Last words."]
+    assert html_text.main_text(page, {}).split("\n") == expected
+
+
+def test_main_text_keeps_formulas_and_embedded_text():
+    """Made-up pages."""
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x{=}1</annotation></math>"
+    body = f"<p>Here {formula} holds for all.</p><object data=a.svg><p>A chart of it.</p></object><p>The end is here.</p>"
+    for page in (f"<article>{body}</article>", body):
+        assert html_text.main_text(page, {}) == "Here x=1 holds for all.\nA chart of it.\nThe end is here."
+
+
 def test_malformed_pages_are_read_in_one_pass():
     """Made-up broken markup; reading it again from each tag would take hours."""
     size = 100_000
