@@ -83,3 +83,13 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
 def order_id(id_col: str) -> Column:
     """Document id for ordering; rows without one come last."""
     return F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """One number per document that sorts by id, then by a hash of the text, so that shared ids stay apart.
+
+    A decimal rather than a struct, since Spark finds the least of numbers by hashing, of structs only by sorting.
+    """
+    wide = T.DecimalType(19, 0)
+    content = F.shiftrightunsigned(F.xxhash64(text_col), 2)
+    return (order_id(id_col).cast(wide) * F.lit(2**62).cast(wide) + content.cast(wide)).cast(T.DecimalType(38, 0))

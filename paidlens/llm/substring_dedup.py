@@ -14,6 +14,7 @@ through it to locate every occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.llm.columns import BLANKS, order_id, slices, with_text_columns
+from paidlens.llm.columns import BLANKS, row_key, slices, with_text_columns
 from paidlens.sources.storage import stored
 
 WINDOW_WORDS = 20
@@ -128,12 +129,12 @@ def _corpus_runs(docs: DataFrame, window: int) -> DataFrame:
             for part in slices(batch, "_text", SLICE_BYTES):
                 words = read_words(part.column("_text").cast(pa.binary()).to_pylist())
                 found = anchored_runs(words.hashes, words.counts, window)
-                ids = part.column("_doc").to_numpy()[found["text"]]
+                ids = part.column("_doc").take(pa.array(found["text"]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), *(pa.array(found[n]) for n in names)], names=["doc", *names]
+                    [ids, *(pa.array(found[n]) for n in names)], names=["doc", *names]
                 )
 
-    schema = "doc long, start long, last long, anchor long, phrase long, again boolean"
+    schema = "doc decimal(38,0), start long, last long, anchor long, phrase long, again boolean"
     return docs.mapInArrow(run, schema)
 
 
@@ -157,14 +158,14 @@ def _contested_windows(docs: DataFrame, window: int) -> DataFrame:
                 starts = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
                 content = run_hashes(words.hashes, starts, starts + window)
                 columns = [
-                    pa.array(part.column("_doc").to_numpy()[text], pa.int64()),
+                    part.column("_doc").take(pa.array(text)),
                     pa.array(starts - bounds[text]),
                     pa.array(content.view(np.int64)),
                     pa.array(seen_before(text, content)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "content", "again"])
 
-    return docs.mapInArrow(run, "doc long, start long, content long, again boolean")
+    return docs.mapInArrow(run, "doc decimal(38,0), start long, content long, again boolean")
 
 
 def confirm_passages(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
@@ -190,7 +191,7 @@ def confirm_passages(docs: DataFrame, packed: DataFrame, window: int) -> DataFra
     varied = met.where("not alike").drop("first")
     recurring = stored(varied.groupBy("phrase").agg(F.min("doc").alias("first")), "phrases")
     varied = stored(varied.join(recurring, "phrase").drop("phrase", "alike"), "varied_runs")
-    single = varied.where(~later).groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("_runs"))
+    single = varied.where(~later).groupBy("doc").agg(F.collect_set(F.struct("start", "last")).alias("_runs"))
     windows = packed.select("_doc", "_packed").join(single.withColumnRenamed("doc", "_doc"), "_doc")
     windows = stored(_contested_windows(windows, window), "windows")
     seen = windows.groupBy("content").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n")
@@ -216,7 +217,7 @@ def spell(words: np.ndarray) -> str:
     return (letters + 1).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def joined_passages(found: list[dict], own: int) -> Iterator[tuple[int, int, int]]:
+def joined_passages(found: list[dict], own: Decimal) -> Iterator[tuple[int, int, Decimal]]:
     """(start, last, first) with neighbouring runs that repeat the same other document made one."""
     held = None
     for start, last, first in sorted((p["start"], p["last"], p["first"]) for p in found):
@@ -230,11 +231,11 @@ def joined_passages(found: list[dict], own: int) -> Iterator[tuple[int, int, int
         yield held
 
 
-def locate_repeats(words: Words, ids: list[int], passages: list[list[dict] | None], window: int) -> list[np.ndarray]:
+def locate_repeats(words: Words, ids: list[Decimal], passages: list[list[dict] | None], window: int) -> list[np.ndarray]:
     """For each text, which words lie in a later occurrence of the slice's passages."""
     text = spell(words.hashes)
     bounds = np.concatenate([[0], np.cumsum(words.counts)]).tolist()
-    earliest: dict[str, int] = {}
+    earliest: dict[str, Decimal] = {}
     for at, own, found in zip(bounds, ids, passages):
         for start, last, first in joined_passages(found or [], own):
             phrase = text[3 * (at + start) : 3 * (at + last + window)]
@@ -272,22 +273,23 @@ def drop_repeated_passages(
     if the same words start in a document with a smaller id or before it in
     the same document. All windows are judged on the texts as given. Null
     texts stay null and have no words; shorter texts are left alone. Rows
-    without an id come last, and rows that share an id never remove words
-    from each other. Existing columns n_words and n_removed are replaced.
+    without an id come last, and rows that share an id are ordered by a hash
+    of their text. Rows that repeat both count as one document and stay alike.
+    Existing columns n_words and n_removed are replaced.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    keyed = docs.select(order_id(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    keyed = docs.select(row_key(id_col, text_col).alias("_doc"), F.col(text_col).alias("_text"))
 
     def pack():
         press = zstandard.ZstdCompressor(level=3)
         return lambda texts: [[None if t is None else press.compress(t.encode()) for t in texts]]
 
     field = T.StructType([T.StructField("_packed", T.BinaryType())])
-    whole = docs.select(*names, order_id(id_col).alias("_doc"))
+    whole = docs.select(*names, row_key(id_col, text_col).alias("_doc"))
     packed = with_text_columns(whole, text_col, field, pack, keep_text=False)
     passages = confirm_passages(keyed, packed.where(F.col("_packed").isNotNull()), window)
     found = passages.groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_list(F.struct("start", "last", "first")).alias("_passages")
+        F.collect_set(F.struct("start", "last", "first")).alias("_passages")
     )
     joined = packed.join(found, "_doc", "left")
     others = [c for c in names if c != text_col]

@@ -165,6 +165,23 @@ def test_repeated_passages_match_comparing_all_windows(docs, texts):
         assert words_of(row["text"]) == [w for p, w in enumerate(words) if p not in covered]
 
 
+def test_repeated_passages_of_rows_with_missing_and_shared_ids(spark):
+    words = lambda kind, n: " ".join(f"{kind}{i}" for i in range(n))
+    passage, inner, varied = words("p", 30), words("q", 30), words("v", 25)
+    rows = [
+        (1, f"{passage} {words('a', 5)}"), (None, f"{words('b', 40)} {passage}"), (None, words("c", 90)), (None, words("d", 45)),
+        (5, f"{words('e', 3)} {inner}"), (5, f"{inner} {words('f', 60)}"), (5, words("g", 50)),
+        (7, f"x1 {varied} y1"), (7, f"x1 {varied} y1"), (8, f"x2 {varied} y2"), (None, None), (None, "short"),
+    ]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    left = Counter((r["doc_id"], (r["text"] or "").strip()) for r in got)
+    certain = [(i, t or "") for i, t in rows if not (t and (inner in t or t.startswith(("b0", "x2"))))]
+    assert not Counter(certain) - left
+    assert left[None, words("b", 40)] == left[8, "x2 y2"] == 1
+    assert sum(r["n_removed"] for r in got) == 30 + 30 + 25
+    assert sum(inner in text for _, text in left) == 1
+
+
 def test_byte_pair_round_trip(docs, texts):
     path = tokenizer("byte_bpe_multi_50k.tiktoken")
     encoding = bpe.load_encoding(path)
