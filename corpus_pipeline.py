@@ -39,9 +39,9 @@ def passage_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in full training sequences."""
+    """Tokenise the documents and place their pieces, token ids included, in full training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs.select("doc_id", "text"), tokenizer, with_ids=False))
+    return packing.pack(packing.token_pieces(docs.select("doc_id", "text"), tokenizer))
 
 
 STAGES = [

@@ -12,21 +12,23 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paidlens.llm.bpe import SPLIT_PATTERN, encode, share_file
 from paidlens.llm.columns import with_text_columns
-from paidlens.sources.storage import cut_lineage
+from paidlens.sources.storage import stored
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-BUCKETS = 64
 
 
 class RoomTree:
@@ -99,6 +101,28 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+def numbered_by_length(rows: DataFrame, capacity: int) -> DataFrame:
+    """``rows`` with their partition, ``part``, and their number among its rows of the same ``len``.
+
+    Rows, which can hold all token ids, are numbered where they lie and never sent to other tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            lengths = batch.column("len").to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            ranked = lengths[order]
+            nth = np.empty(len(lengths), np.int64)
+            nth[order] = np.arange(len(lengths)) - np.searchsorted(ranked, ranked) + seen[ranked]
+            seen += np.bincount(lengths, minlength=capacity + 1)
+            added = [pa.array(np.full(len(lengths), part, np.int32)), pa.array(nth)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "part", "nth"])
+
+    added = [T.StructField("part", T.IntegerType()), T.StructField("nth", T.LongType())]
+    return rows.mapInArrow(run, T.StructType([*rows.schema, *added]))
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "length") -> DataFrame:
     """``pieces`` with the sequence_id and offset where best-fit decreasing places each.
 
@@ -110,22 +134,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     usable = F.col(length_col).between(1, capacity)
     row = F.struct(*[F.col(f"`{c}`") for c in names])
-    shares = F.lit(max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    rows = cut_lineage(
-        pieces.where(usable).select(
-            row.alias("row"),
-            F.col(length_col).cast("int").alias("len"),
-            F.pmod(F.monotonically_increasing_id(), shares).alias("share"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-    )
-    counts = rows.groupBy("len", "share").count()
-    before = F.sum("count").over(Window.partitionBy("len").orderBy("share")) - F.col("count")
-    starts = counts.select("len", "share", before.alias("before"))
-    number = F.row_number().over(Window.partitionBy("len", "share").orderBy("place")) - 1
-    numbered = rows.withColumn("number", number).join(starts, ["len", "share"])
-    numbered = numbered.select("row", "len", (F.col("number") + F.col("before")).alias("number"))
-    totals = {r["len"]: r["count"] for r in rows.groupBy("len").count().collect()}  # one row per length
+    rows = pieces.where(usable).select(row.alias("row"), F.col(length_col).cast("int").alias("len"))
+    rows = stored(numbered_by_length(rows, capacity), "pieces", compression="zstd")
+    counts = stored(rows.groupBy("len", "part").count(), "piece_counts")
+    before = F.sum("count").over(Window.partitionBy("len").orderBy("part")) - F.col("count")
+    starts = counts.select("len", "part", before.alias("before"))  # one row per length and partition
+    numbered = rows.join(F.broadcast(starts), ["len", "part"])
+    numbered = numbered.select("row", "len", (F.col("nth") + F.col("before")).alias("number"))
+    totals = {r["len"]: r["n"] for r in counts.groupBy("len").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(
         best_fit_plan(totals, capacity),
         "plan_len int, first long, last long, each long, sequence long, at long",

@@ -17,6 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paidlens.llm import (
     bpe, html_text, line_dedup, packing, quality, simhash, substring_dedup, token_counts, topk, warc,
 )
@@ -96,6 +97,22 @@ def test_packing_is_gapless_and_cuts_only_long_documents(docs, texts):
         assert all(r["ids_crc32"] == zlib.crc32(bytes(r["ids"])) for r in own)
 
 
+def test_pipeline_ends_with_the_ids_of_every_sequence(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, f"Text {i} " + "has words " * (400 * i)) for i in range(4)], "doc_id long, text string")
+    encoding, sequences = packing.byte_level_encoding(path), {}
+    rows = corpus_pipeline.sequence_packing(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    for r in rows:
+        sequence = sequences.setdefault(r["sequence_id"], [])
+        assert r["offset"] == len(sequence)
+        sequence += np.frombuffer(r["ids"], "<u4").tolist()
+    assert max(map(len, sequences.values())) <= packing.SEQUENCE_TOKENS
+    for d in docs.collect():
+        pieces = sorted((r for r in rows if r["doc_id"] == d["doc_id"]), key=lambda r: r["piece"])
+        ids = [i for r in pieces for i in sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]]]
+        assert encoding.decode(ids[:-1]) == d["text"] and ids[-1] == packing.END_ID
+
+
 def test_long_blanks_and_special_strings_encode_as_the_library_does():
     from tokenizers import Tokenizer
 
