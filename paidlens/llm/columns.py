@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +31,18 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+def under_plain_names(df: DataFrame, used: Sequence[str], operator: Callable[..., DataFrame]) -> DataFrame:
+    """``operator(df, *used)`` while the columns of ``df`` have other names, which cannot clash or hold a dot.
+
+    Columns that the operator adds replace those of the same name.
+    """
+    plain = {c: f"column{n}_" for n, c in enumerate(df.columns)}
+    done = operator(df.toDF(*plain.values()), *(plain[c] for c in used))
+    added = [c for c in done.columns if c not in plain.values()]
+    kept = [F.col(plain[c]).alias(c) for c in df.columns if plain[c] in done.columns and c not in added]
+    return done.select(*kept, *added)
+
+
 def with_text_columns(
     df: DataFrame,
     text_col: str,
@@ -47,8 +59,8 @@ def with_text_columns(
     """
     new = {f.name for f in fields}
     kept = [c for c in df.columns if c not in new and (keep_text or c != text_col)]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("_text_read"))
-    text, out_names = "_text_read", kept
+    out_names, text = [f"column{n}_" for n in range(len(kept))], "text_read_"
+    source = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, out_names)], F.col(f"`{text_col}`").alias(text))
     schema = T.StructType([source.schema[c] for c in out_names] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +74,7 @@ def with_text_columns(
                     names=[*out_names, *(f.name for f in fields)],
                 )
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*kept, *(f.name for f in fields))
 
 
 def _arrow_type(kind: T.DataType) -> pa.DataType:

@@ -13,7 +13,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidlens.llm import bpe, html_text, line_dedup, packing, quality, simhash, substring_dedup, token_counts, topk, warc
+from paidlens.llm import (
+    bpe,
+    html_text,
+    lexical_search,
+    line_dedup,
+    packing,
+    periodic_runs,
+    personal_data,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    topk,
+    warc,
+)
 from paidlens.llm.columns import BLANK_RUN
 from paidlens.sources.storage import job_dir
 
@@ -105,3 +119,47 @@ def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return topk.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def _spans_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the patterns find, and all spans."""
+    marked = personal_data.mark_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    found = marked.withColumn("by_pattern", F.filter("personal_data", lambda s: s["by_pattern"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_pattern", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(_spans_text(F.col("by_pattern")), 256).alias("base_sha256"),
+        _spans_text(F.col("personal_data")).alias("spans"),
+    )
+
+
+def run_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the strongest, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_periodic_runs(docs.select("doc_id", "text"))
+    run, best = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")), F.col("strongest_run")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[best[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", run), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def run_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periodic runs of every document as it stands."""
+    return summarise_periodic_runs(_table(spark, data_dir, "documents"))

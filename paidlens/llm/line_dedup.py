@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.llm.columns import order_id
+from paidlens.llm.columns import order_id, under_plain_names
 
 WINDOW_LINES = 3
 WINDOW_WORDS = 20
@@ -137,9 +137,17 @@ def drop_repeated_lines(
     rows that repeat both id and text count as one document and stay alike.
     Existing columns with the names of the counts are replaced.
     """
+
+    def drop(plain: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        return _without_repeated_lines(plain, id_col, text_col, window, least_words)
+
+    return under_plain_names(docs, (id_col, text_col), drop)
+
+
+def _without_repeated_lines(docs: DataFrame, id_col: str, text_col: str, window: int, least_words: int) -> DataFrame:
     windows = repeated_line_windows(docs, id_col, text_col, window, least_words)
     runs = windows.groupBy("_id", "_hash").agg(F.collect_set(F.struct("at", "size")).alias("_runs"))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    names = docs.columns
     joined = docs.select(*names, order_id(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"))
     joined = joined.join(runs, ["_id", "_hash"], "left")
     gone = F.array_distinct(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.llm.columns import order_id, with_text_columns
+from paidlens.llm.columns import order_id, under_plain_names, with_text_columns
 from paidlens.llm.components import connected_components
 from paidlens.sources.storage import cut_lineage
 
@@ -132,6 +132,10 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     An id names one document: rows that repeat a kept id stay with it.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    kept = groups.select(order_id(id_col).alias("_kept"), "component_id").where("_kept = component_id")
-    return docs.join(kept.select("_kept").distinct(), order_id(id_col) == F.col("_kept"), "left_semi")
+
+    def keep(plain: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        groups = near_duplicate_groups(plain, id_col, text_col, **options)
+        kept = groups.select(order_id(id_col).alias("_kept"), "component_id").where("_kept = component_id")
+        return plain.join(kept.select("_kept").distinct(), order_id(id_col) == F.col("_kept"), "left_semi")
+
+    return under_plain_names(docs, (id_col, text_col), keep)

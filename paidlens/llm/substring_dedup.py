@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.llm.columns import BLANKS, row_key, slices, with_text_columns
+from paidlens.llm.columns import BLANKS, row_key, slices, under_plain_names, with_text_columns
 from paidlens.sources.storage import stored
 
 WINDOW_WORDS = 20
@@ -277,7 +277,15 @@ def drop_repeated_passages(
     of their text. Rows that repeat both count as one document and stay alike.
     Existing columns n_words and n_removed are replaced.
     """
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+
+    def drop(plain: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        return _without_repeated_passages(plain, id_col, text_col, window)
+
+    return under_plain_names(docs, (id_col, text_col), drop)
+
+
+def _without_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    names = docs.columns
     keyed = docs.select(row_key(id_col, text_col).alias("_doc"), F.col(text_col).alias("_text"))
 
     def pack():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paidlens.llm.bpe import share_file
-from paidlens.llm.columns import BLANK_RUN, with_text_columns
+from paidlens.llm.columns import BLANK_RUN, under_plain_names, with_text_columns
 from paidlens.sources.storage import is_directory
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
@@ -79,15 +79,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, text_col:
 
     Texts are joined to the cache by the digest of their normalised content
     and the tokenizer's version. Each distinct miss is encoded once and
-    appended to ``cache_dir``. A null text counts as an empty one. Existing
-    columns named digest, n_bytes or n_tokens are replaced.
+    appended to ``cache_dir``. A null text counts as an empty one. Repeated
+    rows are each returned; an empty table gives an empty result. Existing
+    columns named n_bytes or n_tokens are replaced.
     """
+
+    def count(plain: DataFrame, text_col: str) -> DataFrame:
+        return _counted(plain, tokenizer_path, cache_dir, text_col)
+
+    return under_plain_names(docs, [text_col], count)
+
+
+def _counted(docs: DataFrame, tokenizer_path: str, cache_dir: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     version = tokenizer_version(tokenizer_path)
-    kept = [c for c in docs.columns if c not in ("digest", "n_bytes", "n_tokens")]
     content = F.sha2(normalised(text_col), 256)
     keyed = docs.select(
-        *kept, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), content.alias("digest")
+        "*", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), content.alias("digest")
     )
     known = read_cache(spark, cache_dir).where(F.col("tokenizer") == version)
     texts = docs.select(content.alias("digest"), normalised(text_col).alias("content"))

@@ -23,6 +23,8 @@ from paidlens.llm import (
 )
 from paidlens.llm.components import connected_components
 
+# Names that operators use themselves, or that need quoting.
+CLASHING = ("kept", "n_words", "_id", "_hash", "_doc", "digest", "a.b")
 DOCS = "doc_id long, text string, n_words string, ids string"
 
 
@@ -113,6 +115,52 @@ def test_pipeline_ends_with_the_ids_of_every_sequence(spark):
         assert encoding.decode(ids[:-1]) == d["text"] and ids[-1] == packing.END_ID
 
 
+def test_other_columns_survive_whatever_their_names(spark, tmp_path):
+    """Made-up columns named like those that the operators add or use inside."""
+    body = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, f"{body} {i}\nline {i}", *(f"{name} {i}" for name in CLASHING)) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in CLASHING))
+    results = [
+        line_dedup.drop_repeated_lines(docs), substring_dedup.drop_repeated_passages(docs), quality.measure_repetition(docs),
+        token_counts.count_tokens(docs, tokenizer("word_bpe_49k.json"), str(tmp_path / "cache")), simhash.keep_one_per_group(docs),
+        packing.pack(packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"))),
+    ]
+    for n, result in enumerate(results):
+        replaced = {"n_words", "kept"} if n in (1, 2) else set()
+        for row in result.collect():
+            assert all(row[name] == f"{name} {row['doc_id']}" for name in CLASHING if name not in replaced), n
+
+
+def test_pipeline_keeps_columns_and_packs_what_is_left(spark, tmp_path):
+    """Made-up documents: exact and near copies, shared passages, junk, a null text, repeated rows."""
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared, long = prose(60), prose(3000)
+    texts = [f"{prose(50)}\n{prose(30)}" for _ in range(30)] + [long, long, f"{shared} {prose(80)}", f"{prose(90)} {shared}"]
+    texts += [None, "", "too short", "again " * 100, texts[0], texts[1]]
+    rows = [(i, t, *(f"{name} {i}" for name in CLASHING)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in CLASHING))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer("byte_bpe_50k.json")
+    step = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        step = stage(spark, step, str(tmp_path)).cache()
+        assert step.columns == docs.columns, name
+        for row in step.collect():
+            assert all(row[c] == f"{c} {row['doc_id']}" for c in CLASHING), name
+    left = {r["doc_id"]: r["text"] for r in step.collect()}
+    assert {i for i, text in left.items() if text} == set(range(31)) | {32, 33}
+    assert all(left[i] == texts[i] for i in [*range(31), 32])
+    assert shared not in left[33] and left[33].split() == texts[33].split()[:90]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == set(left)
+    encoding = packing.byte_level_encoding(tokenizer("byte_bpe_50k.json"))
+    for doc, text in left.items():
+        pieces = sorted((r for r in packed if r["doc_id"] == doc), key=lambda r: r["piece"])
+        ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces])
+        assert encoding.decode(ids[:-1].tolist()) == text
+
+
 def test_long_blanks_and_special_strings_encode_as_the_library_does():
     from tokenizers import Tokenizer
 
