@@ -15,17 +15,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from paidlens.llm import line_dedup, packing, quality, simhash, substring_dedup
+from paidlens.llm.columns import under_plain_names
 from paidlens.sources.storage import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are long enough and do not mostly repeat themselves."""
-    return quality.measure_repetition(docs).where("kept").select(*docs.columns)
+    return under_plain_names(
+        docs, ["text"], lambda plain, text: quality.measure_repetition(plain, text).where("kept").select(*plain.columns)
+    )
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete runs of lines that an earlier place has already."""
-    return line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    return under_plain_names(
+        docs, ["doc_id", "text"], lambda plain, *used: line_dedup.drop_repeated_lines(plain, *used).select(*plain.columns)
+    )
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +40,9 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def passage_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete words of passages that an earlier place has already."""
-    return substring_dedup.drop_repeated_passages(docs).select(*docs.columns)
+    return under_plain_names(
+        docs, ["doc_id", "text"], lambda plain, *used: substring_dedup.drop_repeated_passages(plain, *used).select(*plain.columns)
+    )
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
