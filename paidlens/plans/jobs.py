@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from paidlens.operators import dimensions as dims
 from paidlens.operators import distribution as dist
-from paidlens.operators import code_pairs, completion, drivers, eligibility, history, quality, rankings, volume
+from paidlens.operators import code_bundles, code_pairs, completion, drivers, eligibility, history, networks, payment_shifts
+from paidlens.operators import peer_groups, prices, provider_sketches, quality, rankings, registry_matches, volume
 from paidlens.operators.encoding import (
     as_array,
     code_index_table,
@@ -43,7 +44,7 @@ from paidlens.operators.explain import importance_matrix, top_coefficients, top_
 from paidlens.operators.features import add_spending_features, claim_period_parse, spending_features
 from paidlens.operators.models import LABEL, MODEL_ORDER, default_estimators
 from paidlens.operators.sampling import keyed_sample, keyed_split, native_sample, ordered_preview, with_keyed_unit
-from paidlens.plans import modeling
+from paidlens.plans import modeling, upkeep
 from paidlens.plans.diagnostics import model_diagnostic_reports
 from paidlens.plans.reporting import monthly_volume_reports
 from paidlens.sources.reports import write_csv_report
@@ -58,6 +59,9 @@ from paidlens.sources.storage import cut_lineage, data_tag, file_state, job_dir
 
 PERIOD = ["year", "month"]
 
+# The monthly report is first published from what was loaded or corrected before this instant.
+PUBLISHED_BEFORE = "2025-07-01T00:00:00Z"
+
 
 def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spending(spark, data_dir)
@@ -629,4 +633,54 @@ def run_model_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFram
     return model_diagnostic_reports(modeling_run(spark, data_dir), job_dir(spark, "reports", data_tag(data_dir), "diagnostics"))
 
 
+# ------------------------------------------------------------------ upkeep and provider analysis
+
+
+def run_refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly report once, then work out only the claim months again that later loads and corrections touch."""
+    folder = job_dir(spark, "tables", data_tag(data_dir), "monthly_report")
+    spending, corrections = _spending(spark, data_dir), read_corrections(spark, data_dir)
+    if not upkeep.is_published(spark, folder):
+        upkeep.publish_monthly_report(spending, corrections, folder, PUBLISHED_BEFORE)
+    upkeep.refresh_monthly_report(spending, corrections, folder)
+    return upkeep.read_monthly_report(spark, folder)
+
+
+def run_providers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one sketch of the billing providers per claim month, and answer every period from the sketches."""
+    path = job_dir(spark, "tables", data_tag(data_dir), "provider_sketches")
+    provider_sketches.monthly_provider_sketches(_spending(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(path)
+    return provider_sketches.providers_in_any_period(spark.read.parquet(path))
+
+
+def run_provider_billing_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of providers tied together by billing for each other, and how tightly knit each one's surroundings are."""
+    return networks.provider_billing_networks(_spending(spark, data_dir))
+
+
+def run_providers_registered_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers with a very similar name to another one in the same state, which may be the same provider."""
+    return registry_matches.providers_registered_twice(read_providers(spark, data_dir))
+
+
+def run_price_since_last_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's price against the provider's last earlier price for the same code."""
+    return prices.price_since_last_bill(_spending(spark, data_dir))
+
+
+def run_provider_payment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a provider's payments moved to a lasting new level."""
+    return payment_shifts.provider_payment_shifts(_spending(spark, data_dir))
+
+
+def run_codes_billed_in_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more codes that providers regularly bill in the same month."""
+    return code_bundles.codes_billed_in_bundles(_spending(spark, data_dir))
+
+
+def run_provider_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing providers grouped by the mix of codes they bill."""
+    return peer_groups.provider_peer_groups(_spending(spark, data_dir))
+
+
 __all__ = [n for n in dir() if n.startswith("run_")] + ["feature_model", "modeling_run", "modeling_data", "forget_fitted"]

@@ -90,6 +90,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none where it doesn't exist."""
+    place, store = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(place) if f.isDirectory()] if store.exists(place) else []
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

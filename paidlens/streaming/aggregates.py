@@ -12,7 +12,8 @@ twice in one stateful aggregation:
 
 Each batch appends both as one small log row per touched period, then replaces
 the results table by the log's per-period sum, so the table is right after
-every batch. Rows of one provider, or of one period, combine map-side before
+every batch. Old batches of the log are folded into one summary, so a batch
+costs the same however many came before. Rows of one provider, or of one period, combine map-side before
 the shuffle. No watermark is set, so no row is dropped for arriving late.
 Writes are keyed by batch id, so a replayed batch overwrites itself.
 """
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.functions.money import cents, dollars, money_mean
 from paidlens.functions.periods import claim_month, claim_year
-from paidlens.streaming.tables import append_batch, read_appended
+from paidlens.streaming.tables import append_to_log, read_appended, read_log
 
 MONTH_PERIOD = ["year", "month"]
 DAY_PERIOD = ["day_start"]
@@ -65,7 +66,7 @@ def start_period_report(periods: DataFrame, period: Sequence[str], out_dir: str,
             F.sum(F.when(added, F.col("paid_count"))).alias("paid_count"),
             F.count_if(~added & new).alias("new_providers"),
         )
-        append_batch(log, f"{out_dir}/log", batch_id)
+        append_to_log(log, f"{out_dir}/log", batch_id, _log_schema(period), lambda log: _summed(log, period))
         report = read_period_log(updated.sparkSession, period, f"{out_dir}/log")
         report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/results")
 
@@ -80,11 +81,20 @@ def _period_fields(period: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(p, kinds[p]) for p in period]
 
 
+COUNTS = ("rows", "paid_cents", "paid_count", "new_providers")
+
+
+def _log_schema(period: Sequence[str]) -> T.StructType:
+    return T.StructType([*_period_fields(period), *(T.StructField(c, T.LongType()) for c in COUNTS)])
+
+
+def _summed(log: DataFrame, period: Sequence[str]) -> DataFrame:
+    return log.groupBy(*period).agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
 def read_period_log(spark: SparkSession, period: Sequence[str], log_dir: str) -> DataFrame:
     """Rows, providers, payment total and mean per period, summed over the batches logged so far."""
-    counts = [T.StructField(c, T.LongType()) for c in ("rows", "paid_cents", "paid_count", "new_providers")]
-    log = read_appended(spark, log_dir, T.StructType([*_period_fields(period), *counts]))
-    sums = log.groupBy(*period).agg(*[F.sum(c.name).alias(c.name) for c in counts])
+    sums = _summed(read_log(spark, log_dir, _log_schema(period)), period)
     return sums.select(
         *period,
         F.col("rows").alias("num_records"),

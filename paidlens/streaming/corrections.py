@@ -1,14 +1,15 @@
 """Streaming merge of the corrections feed into a keyed table, one merge per batch.
 
-The keyed table is a streaming aggregation: per key, the ``max`` of an
-ordered struct (corrected_at, correction_id, action, measures), so the state
-store holds the latest correction of every key, deletes included as
-tombstones. An older correction that arrives after a newer one (or after a
-newer delete) therefore never overwrites it. Each micro-batch merges its
-corrections into that state and appends the merged rows of the keys it
-touched to a change table (one folder per batch id, so a replayed batch
-overwrites itself); readers take the latest row per key and keep upserts.
-Work per batch is proportional to the batch, not to the table.
+Each micro-batch is reduced to its latest correction per key and merged with
+the table as the batch before left it: per key, the ``max`` of an ordered
+struct (corrected_at, correction_id, action, measures). The table therefore
+holds one row per key, deletes included, and an older correction that
+arrives after a newer one (or after a newer delete) never overwrites it. A
+batch that is replayed after a failure starts from the same earlier table, so
+nothing is applied twice.
+
+Where batches are small and the table is large, ``merge_every`` merges
+several batches at once; until then readers merge the few that are waiting.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.sources.spending import CORRECTIONS_SCHEMA
-from paidlens.streaming.tables import append_batch, read_appended
+from paidlens.streaming.tables import append_to_log, read_log
 
 CORRECTION_KEY = ["billing_provider_npi_num", "servicing_provider_npi_num", "hcpcs_code", "claim_from_month"]
 MEASURES = ["total_unique_beneficiaries", "total_claims", "total_paid"]
@@ -39,29 +40,27 @@ def latest_per_key(events: DataFrame) -> DataFrame:
 
 
 def corrections_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start the per-batch merge of corrections; merged rows go to ``<table_dir>/changes``."""
+                       available_now: bool = True, merge_every: int = 1) -> StreamingQuery:
+    """Start the per-batch merge of corrections into the table below ``table_dir``."""
     events = stream.withColumn("action", F.lower(F.trim("action")))
-    merged = latest_per_key(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select(*TABLE_COLUMNS), f"{table_dir}/changes", batch_id)
+        append_to_log(latest_per_key(batch), f"{table_dir}/keys", batch_id, _table_schema(), latest_per_key, merge_every)
 
-    writer = (
-        merged.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _table_schema() -> T.StructType:
+    fields = {f.name: f for f in CORRECTIONS_SCHEMA.fields}
+    return T.StructType([fields[c] for c in TABLE_COLUMNS])
+
+
 def current_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: the latest correction of every key seen so far, deletes included."""
-    fields = {f.name: f for f in CORRECTIONS_SCHEMA.fields}
-    changes = read_appended(spark, f"{table_dir}/changes", T.StructType([fields[c] for c in TABLE_COLUMNS]))
-    return latest_per_key(changes)
+    return latest_per_key(read_log(spark, f"{table_dir}/keys", _table_schema()))
 
 
 def current_upserts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.sources.spending import SPENDING_SCHEMA, read_spending
+from paidlens.sources.spending import SPENDING_SCHEMA, read_providers, read_spending
 from paidlens.sources.storage import data_tag, job_dir
 from paidlens.streaming.aggregates import (
     DAY_PERIOD,
@@ -23,6 +23,7 @@ from paidlens.streaming.aggregates import (
     monthly_throughput_report,
     start_period_report,
 )
+from paidlens.streaming.alerts import load_gaps, provider_silences, watch_activity, watch_deliveries
 from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
 from paidlens.streaming.screening import SCREENED_SCHEMA, has_payment_model, save_payment_model, screen_payments
@@ -90,3 +91,18 @@ def run_arriving_payment_screening(spark: SparkSession, data_dir: str) -> DataFr
     stream = spending_stream(spark, data_dir).where(arrived)
     screen_payments(stream, f"{base}/model", f"{base}/table", f"{base}/_checkpoint").awaitTermination()
     return read_appended(spark, f"{base}/table", SCREENED_SCHEMA)
+
+
+def run_load_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into deliveries per state and claim month; return them with missing and thin ones flagged."""
+    base = _stream_dir(spark, "load_gap_alerts", data_dir)
+    feed, providers = spending_stream(spark, data_dir), read_providers(spark, data_dir)
+    watch_deliveries(feed, providers, base, f"{base}/_checkpoint").awaitTermination()
+    return load_gaps(spark, base)
+
+
+def run_provider_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into each provider's active spans; return one row per silence of 180 days."""
+    base = _stream_dir(spark, "provider_silence_alerts", data_dir)
+    watch_activity(spending_stream(spark, data_dir), base, f"{base}/_checkpoint").awaitTermination()
+    return provider_silences(spark, base)
