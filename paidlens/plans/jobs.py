@@ -19,8 +19,24 @@ from pyspark.sql import functions as F
 
 from paidlens.operators import dimensions as dims
 from paidlens.operators import distribution as dist
-from paidlens.operators import code_bundles, code_pairs, completion, drivers, eligibility, history, networks, payment_shifts
-from paidlens.operators import peer_groups, prices, provider_sketches, quality, rankings, registry_matches, volume
+from paidlens.operators import (
+    code_bundles,
+    code_pairs,
+    completion,
+    drivers,
+    eligibility,
+    forecast,
+    history,
+    networks,
+    payment_shifts,
+    peer_groups,
+    prices,
+    provider_sketches,
+    quality,
+    rankings,
+    registry_matches,
+    volume,
+)
 from paidlens.operators.encoding import (
     as_array,
     code_index_table,
@@ -44,7 +60,7 @@ from paidlens.operators.explain import importance_matrix, top_coefficients, top_
 from paidlens.operators.features import add_spending_features, claim_period_parse, spending_features
 from paidlens.operators.models import LABEL, MODEL_ORDER, default_estimators
 from paidlens.operators.sampling import keyed_sample, keyed_split, native_sample, ordered_preview, with_keyed_unit
-from paidlens.plans import modeling, upkeep
+from paidlens.plans import modeling, publishing, upkeep
 from paidlens.plans.diagnostics import model_diagnostic_reports
 from paidlens.plans.reporting import monthly_volume_reports
 from paidlens.sources.reports import write_csv_report
@@ -646,6 +662,20 @@ def run_refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.read_monthly_report(spark, folder)
 
 
+def run_published_spending_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the published table from the feed and its corrections; return the account of rows and dollars per step."""
+    folder = job_dir(spark, "tables", data_tag(data_dir), "published_spending")
+    return publishing.publish_spending(_spending(spark, data_dir), read_corrections(spark, data_dir), folder)
+
+
+def run_category_spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each category's monthly payments for the coming year and test the method on the last; written as a table."""
+    path = job_dir(spark, "tables", data_tag(data_dir), "category_forecast")
+    found = forecast.category_spending_forecast(_spending(spark, data_dir), read_procedure_codes(spark, data_dir))
+    found.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_providers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of the billing providers per claim month, and answer every period from the sketches."""
     path = job_dir(spark, "tables", data_tag(data_dir), "provider_sketches")
