@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from paidlens.llm.bpe import SPLIT_PATTERN, encode, share_file
 from paidlens.llm.columns import with_text_columns
+from paidlens.operators.joins import broadcast_if_small
 from paidlens.sources.storage import stored
 
 SEQUENCE_TOKENS = 1024
@@ -126,20 +127,23 @@ def numbered_by_length(rows: DataFrame, capacity: int) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "length") -> DataFrame:
     """``pieces`` with the sequence_id and offset where best-fit decreasing places each.
 
-    Lengths must lie between 1 and ``capacity``; other rows, null lengths
-    included, cannot be placed and are left out. Repeated rows are separate
-    pieces. Existing columns named sequence_id or offset are replaced.
+    Lengths must lie between 1 and ``capacity``; any other, a null one
+    included, stops the job, since such a piece has no place. Repeated rows
+    are separate pieces; an empty table gives an empty result. Existing
+    columns named sequence_id or offset are replaced.
     """
     spark = pieces.sparkSession
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    usable = F.col(length_col).between(1, capacity)
+    given = F.col(f"`{length_col}`")
+    wrong = F.concat(F.lit("a piece cannot be placed, its length is "), F.coalesce(given.cast("string"), F.lit("null")))
+    length = F.when(given.between(1, capacity), given.cast("int")).otherwise(F.raise_error(wrong).cast("int"))
     row = F.struct(*[F.col(f"`{c}`") for c in names])
-    rows = pieces.where(usable).select(row.alias("row"), F.col(length_col).cast("int").alias("len"))
+    rows = pieces.select(row.alias("row"), length.alias("len"))
     rows = stored(numbered_by_length(rows, capacity), "pieces", compression="zstd")
     counts = stored(rows.groupBy("len", "part").count(), "piece_counts")
     before = F.sum("count").over(Window.partitionBy("len").orderBy("part")) - F.col("count")
     starts = counts.select("len", "part", before.alias("before"))  # one row per length and partition
-    numbered = rows.join(F.broadcast(starts), ["len", "part"])
+    numbered = rows.join(broadcast_if_small(starts), ["len", "part"])
     numbered = numbered.select("row", "len", (F.col("nth") + F.col("before")).alias("number"))
     totals = {r["len"]: r["n"] for r in counts.groupBy("len").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(

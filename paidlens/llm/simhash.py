@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paidlens.llm.columns import order_id, under_plain_names, with_text_columns
-from paidlens.llm.components import connected_components
+from paidlens.operators.graph import connected_components
 from paidlens.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 3

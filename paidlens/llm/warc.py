@@ -37,6 +37,10 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.array_join(groups, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+# What a revisit record has in common with the one it refers to, as the WARC format names it.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def write_archives(
     pages: DataFrame,
     out_dir: str,
@@ -75,6 +79,7 @@ def write_archives(
         F.concat(F.lit("WARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("id"))),
         F.when(F.col("again"), F.concat(F.lit("WARC-Refers-To: "), name(F.col("latest")))),
+        F.when(F.col("again"), F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.lit(f"WARC-Date: {captured_at}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),

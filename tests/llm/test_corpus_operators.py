@@ -6,11 +6,15 @@ All texts, pages and vectors here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -21,7 +25,7 @@ import corpus_pipeline
 from paidlens.llm import (
     bpe, html_text, line_dedup, packing, quality, simhash, substring_dedup, token_counts, topk, warc,
 )
-from paidlens.llm.components import connected_components
+from paidlens.operators.graph import connected_components
 
 # Names that operators use themselves, or that need quoting.
 CLASHING = ("kept", "n_words", "_id", "_hash", "_doc", "digest", "a.b")
@@ -171,6 +175,19 @@ def test_long_blanks_and_special_strings_encode_as_the_library_does():
         assert packing.encode_with_specials(encoding, text) == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("length", [0, 101, None])
+def test_pieces_without_a_place_stop_the_job(spark, length):
+    with pytest.raises(Exception, match="a piece cannot be placed"):
+        packing.pack(spark.createDataFrame([(1, 5), (2, length)], "doc_id long, length long"), capacity=100)
+
+
+def test_large_tables_of_offsets_are_not_broadcast(spark, monkeypatch):
+    rows = spark.range(3_000, numPartitions=7).select("id", (1 + F.col("id") % 90).alias("length"))
+    small = packing.pack(rows, capacity=100).orderBy("id").collect()
+    monkeypatch.setattr(packing, "broadcast_if_small", lambda table: table.hint("merge"))
+    assert packing.pack(rows, capacity=100).orderBy("id").collect() == small
+
+
 def test_plan_uses_as_many_sequences_as_placing_piece_by_piece():
     lengths = random.Random(1).choices(range(1, 101), k=3_000)
     rooms = []
@@ -313,6 +330,9 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.normalise_archives(spark, str(tmp_path / "streams"), str(tmp_path / "records")) == 5
     got = by_id(warc.read_archives(spark, str(tmp_path / "records")), "page_id")
     latest = {1: 5, 2: 3}
+    whole = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "streams").glob("*.gz"))
+    for record in re.split(rb"(?=WARC/1\.1\r\n)", whole)[1:]:
+        assert (b"WARC-Type: revisit" in record) == (f"WARC-Profile: {warc.REVISIT_PROFILE}".encode() in record)
     for page, _, html in pages:
         payload, row = (html or "").encode(), got[page]
         assert row["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -371,17 +391,27 @@ def test_malformed_pages_are_read_in_one_pass():
     assert html_text.main_text("<p title='a > b'>It's about <i class=x>one</i> text only</p>", {}) == "It's about one text only"
 
 
-def test_vector_search_matches_all_products(spark):
+@pytest.mark.parametrize("slots", ["3", "97"])
+def test_vector_search_matches_all_products(spark, slots):
+    """Made-up vectors, among them very large ones, repeated ids and repeated rows."""
     rng = np.random.default_rng(3)
-    table = {i: rng.integers(-3, 4, 6) / 7 for i in range(120)}
-    rows = [(i, v.tolist()) for i, v in table.items()] + [(500, None), (501, [None] * 6), (502, [float("nan")] * 6), (7, table[7].tolist())]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = topk.top_inner_products(vectors, vectors.where("vec_id % 50 = 0")).collect()
-    whole = {i: np.floor(256 * v).astype(int) for i, v in table.items()}
-    for query in (0, 50, 100):
-        best = sorted((-int(whole[query] @ w), i) for i, w in whole.items() if i != query)[:5]
-        found = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == query)
-        assert found == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    rows = [(i, (rng.integers(-3, 4, 6) / 7).tolist()) for i in range(120)]
+    rows += [(7, rows[7][1]), (50, rows[50][1]), (50, rows[3][1]), (50, rows[4][1]), (130, [1e12, 3.5]), (131, [-1e300] * 6), (150, [3e9] * 6)]
+    rows += [(500, None), (501, [None] * 6), (502, [float("nan")] * 6), (503, [float("inf")] * 6), (None, [9.0] * 6), (600, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", slots)
+    try:
+        got = topk.top_inner_products(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    whole = [(i, [math.floor(Fraction(x) * 256) for x in v]) for i, v in rows if i is not None and i not in (500, 501, 502, 503)]
+    limit, expected = 2**63 - 1, Counter()
+    for at, (query, own) in enumerate(whole):
+        if query % 50 == 0:
+            scores = [(-max(-limit, min(limit, sum(a * b for a, b in zip(own, v)))), i) for n, (i, v) in enumerate(whole) if n != at]
+            expected.update((query, n + 1, i, -s) for n, (s, i) in enumerate(sorted(scores)[:5]))
+    assert Counter(map(tuple, got)) == expected
 
 
 def test_empty_tables(spark, tmp_path):
