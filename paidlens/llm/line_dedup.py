@@ -4,8 +4,10 @@ A window is a run of three lines, or a shorter one of at least twenty words:
 short lines recur by chance, long ones do not. Each window selects the
 smallest of its line hashes as a fingerprint, so two documents that share a
 window always share one.
-Fingerprints that occur at more than one place are matched, and the windows
-around them tell how far each match reaches to either side.
+A fingerprint that occurs at one place only cannot belong to a repeat. Around
+the others whole windows are compared, so that a repeat is found even where
+the earliest place of its fingerprint has other lines around it; neighbouring
+windows add up to runs of any length.
 """
 
 from __future__ import annotations
