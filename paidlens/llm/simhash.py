@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from paidlens.llm.columns import order_id, under_plain_names, with_text_columns
 from paidlens.operators.graph import connected_components
+from paidlens.operators.joins import broadcast_if_small
 from paidlens.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -130,12 +131,15 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents of ``docs`` that have the smallest id of their group.
 
-    An id names one document: rows that repeat a kept id stay with it.
+    An id names one document: rows that repeat a kept id stay with it. Only
+    the ids that go are compared with the documents, so the texts stay where
+    they are unless these ids are too many to send to every task.
     """
 
     def keep(plain: DataFrame, id_col: str, text_col: str) -> DataFrame:
         groups = near_duplicate_groups(plain, id_col, text_col, **options)
-        kept = groups.select(order_id(id_col).alias("_kept"), "component_id").where("_kept = component_id")
-        return plain.join(kept.select("_kept").distinct(), order_id(id_col) == F.col("_kept"), "left_semi")
+        first = F.max(F.col("component_id") == order_id(id_col)).alias("first")
+        gone = cut_lineage(groups.groupBy(order_id(id_col).alias("gone")).agg(first).where(~F.col("first")).select("gone"))
+        return plain.join(broadcast_if_small(gone), order_id(id_col) == F.col("gone"), "left_anti")
 
     return under_plain_names(docs, (id_col, text_col), keep)
