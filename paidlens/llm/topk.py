@@ -79,8 +79,8 @@ class Postings:
         bound = (np.abs(query).max(initial=0.0) * SCALE + 1) * max(len(terms), 1)
         fits = bound < 2.0**62 / self.largest
         if fits.any():
-            for term in terms:
-                scores += _whole(query[term]) * self.weights[term]
+            for term, weight in zip(terms.tolist(), np.floor(query[terms] * SCALE).astype(np.int64).tolist()):
+                scores += weight * self.weights[term]
         for column in np.flatnonzero(~fits):
             exact = sum(_whole(query[term]) * _whole(self.vectors[term, column]) for term in terms)
             scores[column] = max(-LAST_SCORE, min(LAST_SCORE, exact))
@@ -132,8 +132,8 @@ def top_inner_products(
                 own, ids = np.frombuffer(part["q_ids"], "<i8"), np.frombuffer(part["c_ids"], "<i8")
                 postings = Postings(np.frombuffer(part["c_vectors"], "<f8").reshape(-1, len(ids)), ids)
                 found = []
-                for nth, query in enumerate(np.frombuffer(part["q_vectors"], "<f8").reshape(-1, len(own)).T):
-                    itself = int(Postings(query[:, None], own[nth : nth + 1]).scores(query)[0])
+                for nth, query in enumerate(np.frombuffer(part["q_vectors"], "<f8").reshape(-1, len(own)).T.copy()):
+                    itself = min(LAST_SCORE, sum(_whole(x) ** 2 for x in query[np.flatnonzero(query)].tolist()))
                     scores = postings.scores(query)
                     best = best_of_block(scores, ids, top + 1)
                     found += [(part["block"], nth, int(own[nth]), itself, int(ids[b]), int(scores[b])) for b in best]
