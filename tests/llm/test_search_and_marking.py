@@ -64,7 +64,7 @@ def test_patterns_find_what_they_say():
 
 def test_patterns_take_linear_time():
     for text in ("a" * 3_000_000, "1" * 3_000_000, "a@" * 1_000_000, "1." * 1_000_000, "+(" * 1_000_000, "+1" + "(" * 3_000_000):
-        assert personal_data.pattern_spans(text) in ([], [personal_data.Span("ip", 0, 0)][:0]) or text.startswith("1.")
+        assert len(personal_data.pattern_spans(text)) == (250_000 if text.startswith("1.") else 0)
 
 
 @pytest.fixture(scope="module")
