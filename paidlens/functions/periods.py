@@ -65,7 +65,7 @@ def clean_code(code: str | Column = "hcpcs_code") -> Column:
 
     Empty results become NULL so that blank codes never match or group as a code.
     """
-    c = F.upper(F.trim(_col(code)))
+    c = F.upper(F.btrim(_col(code), F.lit(" \t\n\x0b\f\r")))
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
