@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, cents_sql, dollars
+from paidlens.functions.money import cents_sql, dollars, money_units
 from paidlens.functions.periods import claim_month, claim_year, month_ordinal, utc_date
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL
 from paidlens.sources.storage import cut_lineage
@@ -34,7 +34,7 @@ def payment_completion_estimate(spending: DataFrame, first_year: int = 2018, las
     age = F.lit(last_year * 12 + 11) - month_ordinal()
     late = F.when(F.col("loaded_at").isNotNull(), F.greatest(lag, F.lit(0)))
     cells = rows.groupBy("year", "month", age.cast("int").alias("age"), late.alias("lag"))
-    cells = cut_lineage(cells.agg(F.coalesce(F.sum(cents("total_paid")), F.lit(0)).alias("paid")))
+    cells = cut_lineage(cells.agg(F.coalesce(F.sum(money_units("total_paid")), F.lit(0)).alias("paid")))
 
     # A payment of lag l is part of C(m, k) for every k from l on.
     reached = cells.where("lag <= age AND age > 0").withColumn("k", F.explode(F.expr("sequence(greatest(lag - 1, 0), age - 1)")))

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars, money_sum, money_sum_sql
+from paidlens.functions.money import dollars, money_sum, money_sum_sql, money_units
 from paidlens.functions.periods import claim_month, claim_year, clean_code
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL
-from paidlens.operators.joins import broadcast_if_small
+from paidlens.operators.joins import attach_attributes, broadcast_if_small
 
 
 def provider_attributes(providers: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def code_categories(codes: DataFrame) -> DataFrame:
 
 def provider_enrichment(spending: DataFrame, providers: DataFrame, codes: DataFrame) -> DataFrame:
     """Every spending row with registry and catalogue attributes (NULL when unmatched)."""
-    prov = broadcast_if_small(provider_attributes(providers))
+    prov = provider_attributes(providers).withColumnRenamed("npi", "billing_provider_npi_num")
     cats = broadcast_if_small(code_categories(codes))
     rows = spending.select(
         "billing_provider_npi_num", "hcpcs_code", "claim_from_month", "total_paid",
         clean_code("hcpcs_code").alias("code_key"),
     )
-    out = rows.join(prov, rows["billing_provider_npi_num"] == prov["npi"], "left").join(cats, "code_key", "left")
+    out = attach_attributes(rows, prov, "billing_provider_npi_num").join(cats, "code_key", "left")
     return out.select(
         "billing_provider_npi_num", "hcpcs_code", "claim_from_month", "total_paid",
         "entity_type", "state", "specialty", "category",
@@ -106,12 +106,12 @@ def state_monthly_spending(spending: DataFrame, providers: DataFrame) -> DataFra
         "billing_provider_npi_num",
         claim_year().alias("year"),
         claim_month().alias("month"),
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(cents("total_paid")).alias("paid_cents"))
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(money_units("total_paid")).alias("paid_units"))
     prov = broadcast_if_small(provider_attributes(providers).select("npi", "state"))
     joined = per_provider.join(prov, per_provider["billing_provider_npi_num"] == prov["npi"], "left")
     return joined.groupBy("state", "year", "month").agg(
         F.sum("n").alias("num_records"),
-        dollars(F.sum("paid_cents")).alias("total_paid"),
+        dollars(F.sum("paid_units")).alias("total_paid"),
         F.count_distinct("billing_provider_npi_num").alias("unique_providers"),
     )
 
@@ -128,13 +128,13 @@ def category_annual_spending(spending: DataFrame, codes: DataFrame) -> DataFrame
     """Rows, claims and net payments per catalogue category and claim year."""
     per_code = spending.groupBy(clean_code("hcpcs_code").alias("code_key"), claim_year().alias("year")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_claims").alias("claims"),
-        F.sum(cents("total_paid")).alias("paid_cents")
+        F.sum(money_units("total_paid")).alias("paid_units")
     )
     joined = per_code.join(broadcast_if_small(code_categories(codes)), "code_key", "left")
     return joined.groupBy("category", "year").agg(
         F.sum("n").alias("num_records"),
         F.sum("claims").cast("long").alias("total_claims"),
-        dollars(F.sum("paid_cents")).alias("total_paid"),
+        dollars(F.sum("paid_units")).alias("total_paid"),
     )
 
 
@@ -154,7 +154,7 @@ def spending_rollup_state_category_year(spending: DataFrame, providers: DataFram
     """
     per_key = spending.groupBy(
         "billing_provider_npi_num", clean_code("hcpcs_code").alias("code_key"), claim_year().alias("year")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(cents("total_paid")).alias("paid_cents"))
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(money_units("total_paid")).alias("paid_units"))
     prov = broadcast_if_small(provider_attributes(providers).select("npi", "state"))
     cats = broadcast_if_small(code_categories(codes))
     joined = per_key.join(prov, per_key["billing_provider_npi_num"] == prov["npi"], "left").join(
@@ -162,7 +162,7 @@ def spending_rollup_state_category_year(spending: DataFrame, providers: DataFram
     )
     level = F.grouping_id("state", "category", "year")
     rolled = joined.rollup("state", "category", "year").agg(
-        level.alias("gid"), F.sum("n").alias("num_records"), dollars(F.sum("paid_cents")).alias("total_paid")
+        level.alias("gid"), F.sum("n").alias("num_records"), dollars(F.sum("paid_units")).alias("total_paid")
     )
     # grouping_id bits: state=4, category=2, year=1; a rollup only produces 0, 1, 3, 7.
     lvl = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).when(F.col("gid") == 3, 2).otherwise(3)

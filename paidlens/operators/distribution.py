@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, cents_sql, dollars, money_mean
+from paidlens.functions.money import UNITS_PER_DOLLAR, cents_sql, dollars, money_mean, money_units
 from paidlens.functions.periods import claim_year, clean_code
 from paidlens.operators.features import YEAR_SQL
 from paidlens.sources.storage import cut_lineage
@@ -144,7 +144,7 @@ def provider_code_peer_outliers(spending: DataFrame, k: float = 3.5, min_peers:
             & F.col("total_paid").isNotNull())
     group = ["hcpcs_code", "year"]
     per_provider = rows.groupBy(*group, "billing_provider_npi_num").agg(
-        F.sum("total_claims").alias("claims"), dollars(F.sum(cents("total_paid"))).alias("paid")
+        F.sum("total_claims").alias("claims"), dollars(F.sum(money_units("total_paid"))).alias("paid")
     ).withColumn("paid_per_claim", F.col("paid") / F.col("claims"))
     medians = per_provider.groupBy(*group).agg(
         F.count(F.lit(1)).alias("peers"), F.percentile_approx("paid_per_claim", 0.5, accuracy).alias("peer_median")
@@ -175,11 +175,11 @@ def code_seasonality_index(spending: DataFrame) -> DataFrame:
     ).where(F.col("hcpcs_code").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12)
             & F.col("total_paid").isNotNull())
     monthly = rows.groupBy("hcpcs_code", "month").agg(
-        F.count(F.lit(1)).alias("num_records"), F.sum(cents("total_paid")).alias("paid_cents")
+        F.count(F.lit(1)).alias("num_records"), F.sum(money_units("total_paid")).alias("paid_units")
     )
     w = Window.partitionBy("hcpcs_code")
-    code_avg = money_mean(F.sum("paid_cents").over(w), F.sum("num_records").over(w))
-    out = monthly.withColumns({"avg_paid": money_mean("paid_cents", "num_records"), "code_avg_paid": code_avg})
+    code_avg = money_mean(F.sum("paid_units").over(w), F.sum("num_records").over(w))
+    out = monthly.withColumns({"avg_paid": money_mean("paid_units", "num_records"), "code_avg_paid": code_avg})
     index = F.when(F.col("code_avg_paid") != 0, F.col("avg_paid") / F.col("code_avg_paid"))
     return out.select("hcpcs_code", "month", "num_records", "avg_paid", "code_avg_paid",
                       index.alias("seasonality_index"))
@@ -217,14 +217,14 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("year", "billing_provider_npi_num")
-        .agg(dollars(F.sum(cents("total_paid"))).alias("paid"))
+        .agg(dollars(F.sum(money_units("total_paid"))).alias("paid"))
         .where(F.col("paid") > 0)
         .withColumn("one", F.lit(1))
     )
     ranked = running_total_in_order(per, "year", [F.col("paid").desc(), F.col("billing_provider_npi_num")], "one",
                                     partitions, out="rank")
     sizes = ranked.groupBy("year").agg(F.count(F.lit(1)).alias("providers"),
-                                       dollars(F.sum(cents("paid"))).alias("total_paid"))
+                                       dollars(F.sum(money_units("paid"))).alias("total_paid"))
     top_n = F.ceil(F.lit(Decimal(top_share)) * F.col("providers"))
     # One row per year, so the broadcast stays small.
     joined = ranked.join(F.broadcast(sizes), "year")
@@ -232,10 +232,10 @@ def provider_share_concentration(spending: DataFrame, top_share: str = "0.01",
         F.max("providers").alias("providers"),
         F.max("total_paid").alias("total_paid"),
         F.max(top_n).cast("long").alias("top_providers"),
-        (dollars(F.sum(F.when(F.col("rank") <= top_n, cents("paid")))) / F.max("total_paid")).alias("top_paid_share"),
-        # Shares squared from exact integer cents: the sum does not depend on addition order.
-        (F.sum(cents("paid").cast("decimal(38,0)") * cents("paid").cast("decimal(38,0)")).cast("double")
-         / F.pow(F.max("total_paid") * 100, 2)).alias("hhi"),
+        (dollars(F.sum(F.when(F.col("rank") <= top_n, money_units("paid")))) / F.max("total_paid")).alias("top_paid_share"),
+        # Shares squared from exact whole numbers: the sum does not depend on addition order.
+        (F.sum(money_units("paid").cast("decimal(38,0)") * money_units("paid").cast("decimal(38,0)")).cast("double")
+         / F.pow(F.max("total_paid") * UNITS_PER_DOLLAR, 2)).alias("hhi"),
     )
     return out
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, cents_sql, dollars
+from paidlens.functions.money import cents_sql, dollars, money_units
 from paidlens.functions.periods import claim_year, clean_code
 from paidlens.operators.dimensions import code_categories
 from paidlens.operators.features import YEAR_SQL
@@ -22,7 +22,7 @@ def spending_change_drivers(spending: DataFrame, codes: DataFrame) -> DataFrame:
     codes. The three sum to ``paid`` less ``prev_paid``.
     """
     yearly = spending.groupBy(clean_code().alias("code_key"), claim_year().alias("year")).agg(
-        F.coalesce(F.sum(cents("total_paid")), F.lit(0)).alias("paid"),
+        F.coalesce(F.sum(money_units("total_paid")), F.lit(0)).alias("paid"),
         F.coalesce(F.sum("total_claims"), F.lit(0)).alias("claims"),
     )
     yearly = cut_lineage(yearly.where(F.col("year").isNotNull()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars, money_sum_sql
+from paidlens.functions.money import dollars, money_sum_sql, money_units
 from paidlens.functions.periods import (
     claim_month,
     claim_year,
@@ -32,7 +32,7 @@ def payment_eligibility_audit(spending: DataFrame, providers: DataFrame, codes:
         "billing_provider_npi_num", clean_code().alias("hcpcs_code"), claim_year().alias("year"), claim_month().alias("month"), "total_paid"
     ).where(valid_calendar_month())
     monthly = rows.groupBy("billing_provider_npi_num", "hcpcs_code", "year", "month").agg(
-        F.count("*").alias("n"), F.sum(cents("total_paid")).alias("paid")
+        F.count("*").alias("n"), F.sum(money_units("total_paid")).alias("paid")
     )
     enrolled = broadcast_if_small(providers.select(F.col("npi").alias("billing_provider_npi_num"), "enrolled_on"))
     valid = broadcast_if_small(codes.select("hcpcs_code", "effective_from", "terminated_on"))

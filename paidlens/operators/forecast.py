@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars
+from paidlens.functions.money import dollars, money_units
 from paidlens.functions.periods import claim_month, claim_year, clean_code
 from paidlens.operators.dimensions import code_categories
 from paidlens.operators.joins import broadcast_if_small
@@ -16,9 +16,9 @@ def category_months(spending: DataFrame, codes: DataFrame, first_year: int, last
     """(category, year, month, paid) for every month of every category with rows; months without payments have 0."""
     rows = spending.select(clean_code().alias("code_key"), claim_year().alias("year"), claim_month().alias("month"), "total_paid")
     rows = rows.where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
-    per_code = rows.groupBy("code_key", "year", "month").agg(F.sum(cents("total_paid")).alias("cents"))
+    per_code = rows.groupBy("code_key", "year", "month").agg(F.sum(money_units("total_paid")).alias("units"))
     named = per_code.join(broadcast_if_small(code_categories(codes)), "code_key").where("category IS NOT NULL")
-    sums = cut_lineage(named.groupBy("category", "year", "month").agg(dollars(F.coalesce(F.sum("cents"), F.lit(0))).alias("paid")))
+    sums = cut_lineage(named.groupBy("category", "year", "month").agg(dollars(F.coalesce(F.sum("units"), F.lit(0))).alias("paid")))
     year, month = F.sequence(F.lit(first_year), F.lit(last_year)), F.sequence(F.lit(1), F.lit(12))
     every = sums.select("category").distinct().withColumn("year", F.explode(year)).withColumn("month", F.explode(month))
     filled = every.join(sums, ["category", "year", "month"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.functions.money import cents
+from paidlens.functions.money import dollars, money_units
 from paidlens.functions.periods import month_label, month_ordinal, valid_calendar_month
 from paidlens.operators.features import parse_period
 
@@ -53,7 +53,7 @@ def _cuts(series: pd.Series) -> pd.Series:
 
 def _mean(series: Column, start: Column, end: Column) -> Column:
     total = F.aggregate(F.slice(series, start + 1, end - start), F.lit(0).cast("long"), lambda total, paid: total + paid)
-    return total / (end - start) / 100
+    return dollars(total) / (end - start)
 
 
 def provider_payment_shifts(spending: DataFrame, first_year: int = 2018, last_year: int = 2024) -> DataFrame:
@@ -65,7 +65,7 @@ def provider_payment_shifts(spending: DataFrame, first_year: int = 2018, last_ye
     months and has to explain more than the usual ups and downs.
     """
     rows = parse_period(spending).where(valid_calendar_month() & F.col("year").between(first_year, last_year))
-    paid = F.coalesce(F.sum(cents("total_paid")), F.lit(0)).alias("paid")
+    paid = F.coalesce(F.sum(money_units("total_paid")), F.lit(0)).alias("paid")
     months = rows.groupBy("billing_provider_npi_num", month_ordinal().alias("at")).agg(paid)
     held = months.groupBy("billing_provider_npi_num").agg(
         F.map_from_entries(F.collect_list(F.struct("at", "paid"))).alias("held"), F.min("at").alias("first"), F.max("at").alias("last")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars
+from paidlens.functions.money import dollars, money_units
 from paidlens.functions.periods import clean_code, month_label, month_ordinal, valid_calendar_month
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
 
@@ -23,7 +23,7 @@ def price_since_last_bill(spending: DataFrame) -> DataFrame:
     rows = parse_period(spending).withColumn("hcpcs_code", clean_code())
     rows = rows.where(valid_calendar_month() & F.col("hcpcs_code").isNotNull() & F.col("total_paid").isNotNull())
     rows = rows.where("total_claims > 0").withColumn("ordinal", month_ordinal())
-    months = rows.groupBy(*SERIES, "ordinal").agg(F.sum(cents("total_paid")).alias("paid"), F.sum("total_claims").alias("claims"))
+    months = rows.groupBy(*SERIES, "ordinal").agg(F.sum(money_units("total_paid")).alias("paid"), F.sum("total_claims").alias("claims"))
     order = Window.partitionBy(*SERIES).orderBy("ordinal")
     before = F.lag(F.struct("ordinal", (dollars("paid") / F.col("claims")).alias("price"))).over(order)
     months = months.select(*SERIES, "ordinal", before.alias("before"))

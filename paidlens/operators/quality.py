@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paidlens.functions.money import cents, dollars, money_sum, money_sum_sql
+from paidlens.functions.money import dollars, money_sum, money_sum_sql, money_units
 from paidlens.functions.periods import valid_calendar_month
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL, parse_period
 from paidlens.sources.spending import SPENDING_COLUMNS, SPENDING_SCHEMA
@@ -56,7 +56,7 @@ def reversal_summary(spending: DataFrame) -> DataFrame:
     return _with_period(spending).groupBy("year").agg(
         F.count(F.lit(1)).alias("num_records"),
         F.count(F.when(paid < 0, 1)).alias("reversal_rows"),
-        F.coalesce(dollars(F.sum(F.when(paid < 0, cents(paid)))), F.lit(0.0)).alias("reversal_paid"),
+        F.coalesce(dollars(F.sum(F.when(paid < 0, money_units(paid)))), F.lit(0.0)).alias("reversal_paid"),
         F.count(F.when(claims == 0, 1)).alias("zero_claim_rows"),
         F.count(F.when(paid == 0, 1)).alias("zero_paid_rows"),
     )

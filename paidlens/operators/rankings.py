@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, cents_sql, dollars, money_sum, money_sum_sql
+from paidlens.functions.money import cents_sql, dollars, money_sum, money_sum_sql, money_units
 from paidlens.functions.periods import claim_month, claim_year, clean_code, month_label, month_ordinal
 from paidlens.operators.features import MONTH_SQL, YEAR_SQL
 
@@ -162,7 +162,7 @@ def provider_churn_by_year(spending: DataFrame) -> DataFrame:
         spending.withColumn("year", claim_year())
         .where(F.col("year").isNotNull())
         .groupBy("billing_provider_npi_num", "year")
-        .agg(F.sum(cents("total_paid")).alias("paid"))
+        .agg(F.sum(money_units("total_paid")).alias("paid"))
     )
     prev = per.select("billing_provider_npi_num", (F.col("year") + 1).alias("year"), F.col("paid").alias("prev_paid"),
                       F.lit(True).alias("billed_before"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars, money_sum_sql
+from paidlens.functions.money import dollars, money_sum_sql, money_units
 from paidlens.operators.features import YEAR_SQL, parse_period
 from paidlens.operators.quality import (
     APPLY_SPENDING_CORRECTIONS_SQL,
@@ -41,13 +41,13 @@ def publish_spending(spending: DataFrame, corrections: DataFrame, out_dir: str)
     published = spark.read.parquet(f"{out_dir}/published")
 
     def sums(rows: DataFrame, level: str) -> DataFrame:
-        paid = F.coalesce(F.sum(cents("total_paid")), F.lit(0))
-        return rows.groupBy("year").agg(F.count("*").alias("n"), paid.alias("cents")).select(F.lit(level).alias("level"), "*")
+        paid = F.coalesce(F.sum(money_units("total_paid")), F.lit(0))
+        return rows.groupBy("year").agg(F.count("*").alias("n"), paid.alias("units")).select(F.lit(level).alias("level"), "*")
 
     different = valid.groupBy(*SPENDING_COLUMNS, "year").count()
     levels = sums(checked, "received").union(sums(valid, "valid")).union(sums(different, "different"))
     levels = levels.union(sums(kept, "kept")).union(sums(published, "published"))
-    corrected_years = parse_period(corrections).select(F.lit("none").alias("level"), "year", F.lit(0).alias("n"), F.lit(0).alias("cents"))
+    corrected_years = parse_period(corrections).select(F.lit("none").alias("level"), "year", F.lit(0).alias("n"), F.lit(0).alias("units"))
     levels = cut_lineage(levels.union(corrected_years.distinct()))
 
     def total(column: str, level: str):
@@ -57,9 +57,9 @@ def publish_spending(spending: DataFrame, corrections: DataFrame, out_dir: str)
         received, valid, different, kept, published = (total(column, x) for x in ("received", "valid", "different", "kept", "published"))
         return [received, valid - received, different - valid, kept - different, published - kept, published]
 
-    rows = [F.struct(F.lit(s).alias("step"), n.alias("n"), c.alias("cents")) for s, n, c in zip(STEPS, steps("n"), steps("cents"))]
+    rows = [F.struct(F.lit(s).alias("step"), n.alias("n"), c.alias("units")) for s, n, c in zip(STEPS, steps("n"), steps("units"))]
     report = levels.groupBy("year").agg(F.array(*rows).alias("rows")).select("year", F.inline("rows"))
-    report = cut_lineage(report.select("year", "step", F.col("n").alias("num_records"), dollars("cents").alias("total_paid")))
+    report = cut_lineage(report.select("year", "step", F.col("n").alias("num_records"), dollars("units").alias("total_paid")))
     write_csv_report(report, f"{out_dir}/reconciliation.csv", ["year", "step"])
     return report
 

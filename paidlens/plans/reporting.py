@@ -1,7 +1,7 @@
 """The monthly reporting job: one aggregation of the fact table feeds five CSV reports.
 
 The fact table is scanned once into a per-month aggregate (rows, exact
-distinct providers, payment sum in cents and count). Every report, including the
+distinct providers, exact payment sum and count). Every report, including the
 annual one, is derived from that aggregate, whose size is the number of
 distinct claim months, so the anomaly statistics and the running total
 never touch raw rows.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidlens.functions.money import cents, dollars, money_mean
+from paidlens.functions.money import dollars, money_mean, money_units
 from paidlens.operators.features import parse_period
 from paidlens.operators.volume import cumulative_records, flag_high_volume
 from paidlens.sources.reports import write_csv_reports
@@ -33,7 +33,7 @@ def monthly_aggregate(spending: DataFrame) -> DataFrame:
     return parse_period(spending).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("num_records"),
         F.count_distinct("billing_provider_npi_num").alias("unique_providers"),
-        F.sum(cents("total_paid")).alias("paid_cents"),
+        F.sum(money_units("total_paid")).alias("paid_units"),
         F.count("total_paid").alias("n_paid"),
     )
 
@@ -43,8 +43,8 @@ def volume_tables(monthly: DataFrame, k: float = 2.0) -> dict[str, tuple[DataFra
     throughput = monthly_rows(monthly)
     annual = monthly.groupBy("year").agg(
         F.sum("num_records").alias("num_records"),
-        dollars(F.sum("paid_cents")).alias("total_paid"),
-        money_mean(F.sum("paid_cents"), F.sum("n_paid")).alias("avg_paid"),
+        dollars(F.sum("paid_units")).alias("total_paid"),
+        money_mean(F.sum("paid_units"), F.sum("n_paid")).alias("avg_paid"),
     )
     tables = {
         "monthly_record_counts": throughput.select(*PERIOD, "num_records"),
@@ -58,7 +58,7 @@ def volume_tables(monthly: DataFrame, k: float = 2.0) -> dict[str, tuple[DataFra
 
 def monthly_rows(monthly: DataFrame) -> DataFrame:
     """The throughput report: rows, distinct providers and mean payment per month."""
-    return monthly.select(*PERIOD, "num_records", "unique_providers", money_mean("paid_cents", "n_paid").alias("avg_paid"))
+    return monthly.select(*PERIOD, "num_records", "unique_providers", money_mean("paid_units", "n_paid").alias("avg_paid"))
 
 
 def monthly_volume_reports(spending: DataFrame, out_dir: str, k: float = 2.0) -> DataFrame:

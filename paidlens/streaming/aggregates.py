@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paidlens.functions.money import cents, dollars, money_mean
+from paidlens.functions.money import dollars, money_mean, money_units
 from paidlens.functions.periods import claim_month, claim_year
 from paidlens.streaming.tables import append_to_log, read_appended, read_log
 
@@ -51,10 +51,10 @@ def start_period_report(periods: DataFrame, period: Sequence[str], out_dir: str,
     batch = F.struct(F.lit(None).cast("string").alias("provider"), F.current_timestamp().alias("batch_time"))
     both = F.when(F.col("billing_provider_npi_num").isNull(), F.array(batch)).otherwise(F.array(batch, provider))
     counted = periods.select(
-        *period, cents("total_paid").alias("paid"), F.current_timestamp().alias("seen_at"), F.inline(both)
+        *period, money_units("total_paid").alias("paid"), F.current_timestamp().alias("seen_at"), F.inline(both)
     )
     groups = counted.groupBy(*period, "provider", "batch_time").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("paid").alias("paid_cents"), F.count("paid").alias("paid_count"),
+        F.count(F.lit(1)).alias("rows"), F.sum("paid").alias("paid_units"), F.count("paid").alias("paid_count"),
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"),
     )
 
@@ -62,7 +62,7 @@ def start_period_report(periods: DataFrame, period: Sequence[str], out_dir: str,
         added, new = F.col("provider").isNull(), F.col("first_seen") == F.col("last_seen")
         log = updated.groupBy(*period).agg(
             F.sum(F.when(added, F.col("rows"))).alias("rows"),
-            F.sum(F.when(added, F.col("paid_cents"))).alias("paid_cents"),
+            F.sum(F.when(added, F.col("paid_units"))).alias("paid_units"),
             F.sum(F.when(added, F.col("paid_count"))).alias("paid_count"),
             F.count_if(~added & new).alias("new_providers"),
         )
@@ -81,7 +81,7 @@ def _period_fields(period: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(p, kinds[p]) for p in period]
 
 
-COUNTS = ("rows", "paid_cents", "paid_count", "new_providers")
+COUNTS = ("rows", "paid_units", "paid_count", "new_providers")
 
 
 def _log_schema(period: Sequence[str]) -> T.StructType:
@@ -99,8 +99,8 @@ def read_period_log(spark: SparkSession, period: Sequence[str], log_dir: str) ->
         *period,
         F.col("rows").alias("num_records"),
         F.col("new_providers").alias("unique_providers"),
-        dollars("paid_cents").alias("total_paid"),
-        money_mean("paid_cents", "paid_count").alias("avg_paid"),
+        dollars("paid_units").alias("total_paid"),
+        money_mean("paid_units", "paid_count").alias("avg_paid"),
     )
 
 

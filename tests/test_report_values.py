@@ -54,8 +54,14 @@ def test_training_cost_carries_notes(spark):
 def test_amounts_finer_than_a_cent_are_not_rounded_away(spark):
     amounts = spark.createDataFrame([(0.07,), (-1234567.89,), (None,), (9e9 + 0.01,)], "paid double")
     assert amounts.select(money_sum("paid")).first()[0] == 8998765432.19
-    with pytest.raises(Exception, match="finer than a cent"):
-        spark.createDataFrame([(1.005,)], "paid double").select(money_sum("paid")).collect()
+    finer = spark.createDataFrame([(10.005,), (0.1,), (-0.0001,)], "paid double")
+    assert finer.select(money_sum("paid")).first()[0] == 10.1049
+
+
+@pytest.mark.parametrize("odd", ["NaN", "Infinity", "-Infinity"])
+def test_amounts_that_are_no_numbers_are_named(spark, odd):
+    with pytest.raises(Exception, match=f"not a number of dollars: {odd}"):
+        spark.createDataFrame([(1.0,), (float(odd),)], "paid double").select(money_sum("paid")).collect()
 
 
 @pytest.mark.parametrize("n", [0, 1, 7, 50, 99, 500])

@@ -7,11 +7,13 @@ job; the plans combine rows map-side before any shuffle on the hot key.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from paidlens.operators import dimensions, quality, rankings, volume
-from paidlens.operators.joins import broadcast_if_small
+from paidlens.operators.joins import attach_attributes, broadcast_if_small
 from paidlens.plans import jobs
 
 from .conftest import assert_matches_sql
@@ -69,3 +71,21 @@ def test_large_registry_falls_back_to_a_shuffled_join(spark, skewed_dir):
         assert joined.count() == spending.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_providers_are_not_shuffled_to_a_large_registry(spark, skewed_dir):
+    key = "billing_provider_npi_num"
+    spending = spark.read.parquet(f"{skewed_dir}/provider_spending.parquet").select(key, "total_paid")
+    registry = spark.read.parquet(f"{skewed_dir}/providers.parquet").select(F.col("npi").alias(key), "state")
+    registry = registry.where(F.col(key).isNotNull()).dropDuplicates([key])
+    registry = registry.union(spark.createDataFrame([(HOT, "XX")], registry.schema))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = attach_attributes(spending, registry, key, max_rows=10)
+        plan = plan_of(split)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        whole = spending.join(registry, key, "left")
+        assert Counter(map(tuple, split.collect())) == Counter(map(tuple, whole.collect()))
+        assert split.where(F.col("state") == "XX").count() == spending.where(F.col(key) == HOT).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
