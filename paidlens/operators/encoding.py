@@ -151,22 +151,6 @@ class MissingFeatureInput(ValueError):
     """Rows hold NULL or NaN numeric inputs where every input is required."""
 
 
-def numeric_vector(spending: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, check: bool = False) -> DataFrame:
-    """The six numeric features as an unscaled vector; a NULL input fails the job.
-
-    Evaluating the result fails on the first incomplete row. With ``check``
-    one aggregation counts incomplete rows first and raises
-    :class:`MissingFeatureInput` naming how many there are.
-    """
-    feats = add_spending_features(spending)
-    if check:
-        missing = feats.where(~complete_numeric(numeric)).count()
-        if missing:
-            raise MissingFeatureInput(f"{missing} rows have a NULL or NaN numeric input among {list(numeric)}")
-    assembler = VectorAssembler(inputCols=list(numeric), outputCol="features", handleInvalid="error")
-    return assembler.transform(feats)
-
-
 def numeric_inputs(spending: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, strict: bool = False) -> DataFrame:
     """Every row with its numeric features as an array and the number of missing inputs.
 

@@ -12,6 +12,7 @@ job still works on its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -442,10 +443,23 @@ _DATA: dict[tuple, modeling.ModelingData] = {}
 _RUNS: dict[tuple, modeling.ModelingRun] = {}
 
 
+def _forget(keys: Iterable[tuple]) -> None:
+    for key in keys:
+        _FEATURES.pop(key, None)
+        _RUNS.pop(key, None)
+        if key in _DATA:
+            _DATA.pop(key).release()
+
+
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    """Names a session and the present files of a data folder; new data never meets models of the old."""
-    state = file_state(spark, f"{data_dir.rstrip('/')}/provider_spending.parquet")
-    return spark.sparkContext.applicationId, data_tag(data_dir), state
+    """Names a session and the present files of a data folder; new data never meets models of the old.
+
+    What was fitted on earlier files of the folder is dropped.
+    """
+    folder = spark.sparkContext.applicationId, data_tag(data_dir)
+    key = *folder, file_state(spark, f"{data_dir.rstrip('/')}/provider_spending.parquet")
+    _forget([k for k in {*_FEATURES, *_DATA, *_RUNS} if k[:2] == folder and k != key])
+    return key
 
 
 def feature_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -479,11 +493,7 @@ def modeling_run(spark: SparkSession, data_dir: str, *names: str) -> modeling.Mo
 
 def forget_fitted() -> None:
     """Drop shared modelling runs so the next job prepares and fits afresh."""
-    for data in _DATA.values():
-        data.release()
-    _FEATURES.clear()
-    _DATA.clear()
-    _RUNS.clear()
+    _forget({*_FEATURES, *_DATA, *_RUNS})
 
 
 def run_spending_model_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,19 +69,17 @@ def test_one_pass_fit_equals_pipeline_fit(spark, odd_dir):
     assert all(np.allclose(x.f, y.f, rtol=1e-12, atol=0.0) for x, y in zip(a[:500], b[:500]))
 
 
-def test_numeric_vector_fails_on_missing_inputs(spark):
-    from paidlens.operators.encoding import MissingFeatureInput, numeric_vector
+def test_numeric_inputs_fail_where_all_are_required(spark):
+    from paidlens.operators.encoding import MissingFeatureInput, numeric_inputs
 
     # Rows made up for the test; the second has suppressed beneficiaries.
     rows = [("2020-01", 1, 1, 1.0), ("2020-02", None, 1, 1.0)]
     df = spark.createDataFrame(rows, "claim_from_month string, total_unique_beneficiaries long, total_claims long, "
                                      "total_paid double")
     with pytest.raises(MissingFeatureInput, match="1 rows"):
-        numeric_vector(df, check=True)
-    with pytest.raises(Exception):
-        numeric_vector(df).collect()
-    complete = numeric_vector(df.where("total_unique_beneficiaries IS NOT NULL"), check=True)
-    assert complete.first()["features"].toArray().tolist() == [2020.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+        numeric_inputs(df, strict=True)
+    complete = numeric_inputs(df.where("total_unique_beneficiaries IS NOT NULL"), strict=True)
+    assert complete.first()["features"] == [2020.0, 1.0, 1.0, 1.0, 1.0, 1.0]
 
 
 def test_numeric_inputs_count_what_is_missing(spark, small_dir):
@@ -95,3 +93,16 @@ def test_numeric_inputs_count_what_is_missing(spark, small_dir):
     incomplete = rows.where("missing_inputs > 0").count()
     with pytest.raises(MissingFeatureInput, match=f"^{incomplete} rows"):
         numeric_inputs(spending, strict=True)
+
+
+def test_models_of_replaced_files_are_dropped(spark, small_dir, tmp_path):
+    from paidlens.plans import jobs
+
+    source = spark.read.parquet(f"{small_dir}/provider_spending.parquet")
+    target = str(tmp_path / "provider_spending.parquet")
+    held = set(jobs._FEATURES)
+    for rows in (source, source.where("total_claims > 5")):
+        rows.write.mode("overwrite").parquet(target)
+        model = jobs.feature_model(spark, str(tmp_path))
+        assert len(set(jobs._FEATURES) - held) == 1
+        assert jobs.feature_model(spark, str(tmp_path)) is model
