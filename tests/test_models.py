@@ -8,9 +8,12 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from paidlens.operators.encoding import fit_feature_model_one_pass
 from paidlens.operators.evaluation import regression_metrics
+from paidlens.operators.features import add_spending_features
 from paidlens.operators.models import LABEL, decision_tree, fit_timed, gradient_boosted_trees, random_forest
-from paidlens.plans import jobs
+from paidlens.plans import jobs, modeling
+from paidlens.sources.spending import read_spending
 
 
 def test_metrics_example_and_evaluator(spark):
@@ -213,3 +216,17 @@ def test_linear_fits_within_ten_percent_of_exact_least_squares(spark, small_dir,
     assert ours <= 1.1 * _exact_test_rmse(data.train, data.test, numeric)
     full = {r["model"]: r["rmse"] for r in small_run.metrics().collect()}["LinearRegression"]
     assert full <= 1.1 * _exact_test_rmse(data.train, data.test, ["features"])
+
+
+def test_sample_partitions_grow_with_rows_and_slots(spark, small_dir):
+    assert modeling.sample_partitions(1000, 100, least=8) == 8
+    assert modeling.sample_partitions(10_000_000, 4000, least=8) == 299
+
+    spending = read_spending(spark, small_dir)
+    stages = fit_feature_model_one_pass(add_spending_features(spending))
+    whole = modeling.prepare_modeling_data(spending, feature_model=stages)
+    cut = modeling.prepare_modeling_data(spending, feature_model=stages, task_bytes=2**16)
+    assert whole.sample.rdd.getNumPartitions() == 8
+    per_task = 2**16 / 4 / len(cut.names)
+    assert cut.sample.rdd.getNumPartitions() >= cut.sample.count() / per_task > 8
+    assert sorted(map(repr, cut.sample.collect())) == sorted(map(repr, whole.sample.collect()))
