@@ -12,8 +12,9 @@ third of the feed never lands whole in one task). Each distinct row keeps
 the micro-batch times it was first and last seen; in update mode a batch
 emits exactly the rows it contained, and those first seen in this batch
 (first == last) are appended. The seen rows live in the state store inside
-the checkpoint, and the batch time is logged with the offsets, so a
-replayed batch writes the same rows again into its own folder.
+the checkpoint, on disk and not in the executors' memory. The batch time is
+logged with the offsets, so a replayed batch writes the same rows again into
+its own folder.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.operators.quality import validate_spending
 from paidlens.sources.spending import SPENDING_COLUMNS
-from paidlens.streaming.tables import append_batch
+from paidlens.streaming.tables import append_batch, state_on_disk
 
 
 def incremental_ingest(stream: DataFrame, clean_dir: str, quarantine_dir: str, checkpoint: str,
@@ -59,4 +60,5 @@ def dedup_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     writer = seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()

@@ -28,7 +28,7 @@ from paidlens.streaming.corrections import corrections_upsert, current_upserts
 from paidlens.streaming.ingest import dedup_ingest, incremental_ingest
 from paidlens.streaming.jobs import CLEAN_SCHEMA
 from paidlens.streaming.sources import corrections_stream, spending_stream
-from paidlens.streaming.tables import read_appended
+from paidlens.streaming.tables import STATE_STORE, read_appended
 
 from .conftest import assert_matches_sql, rows_of
 
@@ -103,6 +103,15 @@ def test_dedup_ingest_restart(spark, arrivals, odd_dir):
     assert_matches_sql(table, odd_dir, quality.DROP_REPEATED_ROWS_SQL)
 
 
+def test_dedup_keeps_its_state_on_disk(spark, arrivals):
+    inbox, release, tmp = arrivals
+    release(0, 1)
+    setting = spark.conf.get(STATE_STORE)
+    dedup_ingest(spending_stream(spark, inbox), str(tmp / "table"), str(tmp / "ck")).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp / "ck" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE) == setting
+
+
 def _run_report_in_waves(spark, periods_of, period, inbox, release, tmp):
     base, ck = str(tmp / "report"), str(tmp / "ck")
     _run_in_waves(lambda: start_period_report(periods_of(spending_stream(spark, inbox, max_files_per_trigger=1)),
