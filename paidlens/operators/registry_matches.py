@@ -2,7 +2,8 @@
 
 Names are compared by their three-character sequences. Two sets can only be
 similar enough if they share one of their few rarest sequences, so only names
-that do are compared in full, and no match is lost. Equal names are compared
+that do are compared in full, and no match is lost. Where in both names the sequence
+stands, by rarity, rules out most pairs before that. Equal names are compared
 once, however many providers bear them.
 """
 
@@ -31,6 +32,25 @@ def _plain_names(names: pd.Series) -> pd.Series:
     return names.map(plain_name)
 
 
+def likely_pairs(names: DataFrame, percent: int) -> DataFrame:
+    """(state, first, other): pairs of names whose sizes and rarest sequences allow ``percent`` similarity, and all that reach it."""
+    counts = names.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("n"))
+    ranked = names.select("first", F.explode("parts").alias("part")).join(counts, "part")
+    rarest = ranked.groupBy("first").agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("rarest"))
+    size = F.size("parts")
+    needed = size - F.ceil(size * percent / 100).cast("int") + 1
+    keys = names.join(rarest, "first").select(
+        "state", "first", size.alias("size"), F.posexplode(F.slice(F.col("rarest.part"), F.lit(1), needed)).alias("at", "part")
+    )
+    other = keys.select("state", "part", F.col("first").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
+    near = keys.join(other, ["state", "part"]).where("first < other")
+    near = near.where((100 * F.col("other_size") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("other_size")))
+    # From the rarest shared sequence on, the shorter rest of the two names bounds what they share.
+    most = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    near = near.where((100 + percent) * most >= percent * (F.col("size") + F.col("other_size")))
+    return near.select("state", "first", "other").distinct()
+
+
 def providers_registered_twice(providers: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """(npi, match_npi, similarity): each provider's most similar other one in its state, where there is one.
 
@@ -47,18 +67,10 @@ def providers_registered_twice(providers: DataFrame, least: float = LEAST_SIMILA
     bearers = named.groupBy("state", "parts").agg(F.min("npi").alias("first"), F.count("*").alias("bearers"))
     names = stored(bearers, "distinct_names")
 
-    counts = names.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("n"))
-    ranked = names.select("first", F.explode("parts").alias("part")).join(counts, "part")
-    rarest = ranked.groupBy("first").agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("rarest"))
+    near = likely_pairs(names, percent).join(names.select("state", "first", "parts"), ["state", "first"])
+    others = names.select("state", F.col("first").alias("other"), F.col("parts").alias("other_parts"))
+    near = near.join(others, ["state", "other"])
     size = F.size("parts")
-    needed = size - F.ceil(size * percent / 100).cast("int") + 1
-    keys = names.join(rarest, "first").select(
-        "state", "first", "parts", F.explode(F.slice(F.col("rarest.part"), F.lit(1), needed)).alias("part")
-    )
-    other = keys.select("state", "part", F.col("first").alias("other"), F.col("parts").alias("other_parts"))
-    near = keys.join(other, ["state", "part"]).where("first < other")
-    near = near.where((100 * F.size("other_parts") >= percent * size) & (100 * size >= percent * F.size("other_parts")))
-    near = near.drop("part").distinct()
     shared = F.size(F.array_intersect("parts", "other_parts"))
     either = size + F.size("other_parts") - shared
     pairs = near.where(100 * shared >= percent * either).select("first", "other", (shared / either).alias("similarity"))

@@ -107,6 +107,16 @@ def test_registry_matches_equal_comparing_all_pairs(spark):
     assert got == expected and len(got) > 100
 
 
+def test_names_with_too_little_left_in_common_are_not_compared(spark):
+    common = [f"common {n}" for n in range(6)]
+    alike = [[*"abcdefghi", last] for last in "yz"]
+    apart = [[*own, "shared", *common] for own in ("123", "456")]  # 7 of 13 in both, the rarest of them in fourth place
+    rows = [("TX", str(n), parts) for n, parts in enumerate([*alike, *apart])] + [("CA", "4", common)]
+    names = spark.createDataFrame(rows, "state string, first string, parts array<string>")
+    pairs = {(r["first"], r["other"]) for r in registry_matches.likely_pairs(names, 70).collect()}
+    assert pairs == {("0", "1")}
+
+
 def test_prices_match_sql(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         assert_matches_sql(jobs.run_price_since_last_bill(spark, folder), folder, prices.PRICE_SINCE_LAST_BILL_SQL)
