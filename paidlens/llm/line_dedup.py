@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paidlens.llm.columns import order_id, under_plain_names
+from paidlens.sources.storage import stored
 
 WINDOW_LINES = 3
 WINDOW_WORDS = 20
@@ -85,7 +86,9 @@ def _windows_from(lines: Column, at: Column, window: int, least_words: int) -> C
 def repeated_line_windows(docs: DataFrame, id_col: str, text_col: str, window: int, least_words: int) -> DataFrame:
     """(_id, _hash, at, size): windows of lines of a document that also start at an earlier place.
 
-    Documents are ordered by id, then by a hash of their text.
+    Documents are ordered by id, then by a hash of their text. The windows are
+    read several times, so they are stored: cutting and hashing the texts is
+    most of the work.
     """
     keyed = docs.select(
         order_id(id_col).alias("_id"),
@@ -113,6 +116,7 @@ def repeated_line_windows(docs: DataFrame, id_col: str, text_col: str, window: i
         F.xxhash64("span").alias("content"),
         F.xxhash64(F.size("span"), F.reverse("span")).alias("check"),
     )
+    each = stored(each, "line_windows")
     place = F.xxhash64("_id", "_hash", "selected")
     met = each.groupBy("fingerprint").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     met = met.where("low < high").select("fingerprint")

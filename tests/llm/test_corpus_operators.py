@@ -234,6 +234,19 @@ def test_line_runs_of_long_documents(spark):
     assert by_id(got)[2] == {"doc_id": 2, "text": "new\nend", "n_lines": 100_002, "n_removed": 100_000}
 
 
+def test_texts_are_cut_into_line_windows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def text(doc_id):
+        read.add(1)
+        return f"a\nb\nc\n{doc_id}"
+
+    # Not deterministic, so that each reading of a text counts.
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.udf(text).asNondeterministic()("id").alias("text"))
+    windows = line_dedup.repeated_line_windows(docs, "doc_id", "text", 3, 20)
+    assert windows.count() == 39 and read.value == 40
+
+
 def test_repeated_passages_match_comparing_all_windows(docs, texts):
     got, seen = by_id(substring_dedup.drop_repeated_passages(docs)), set()
     for i, text in enumerate(texts):
