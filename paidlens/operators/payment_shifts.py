@@ -17,38 +17,54 @@ PENALTY = 3.0
 
 
 def best_cuts(values: np.ndarray, least: int = LEAST_MONTHS, penalty: float = PENALTY) -> list[int]:
-    """Where to cut a series so that squared deviations from the level of each stretch, plus a cost per cut, are least.
+    """Where to cut one series; see :func:`best_cuts_of_each`."""
+    return best_cuts_of_each(values[np.newaxis], least, penalty)[0]
 
-    The cost of a cut is ``penalty`` x ln(n) x half the mean squared
+
+def best_cuts_of_each(series: np.ndarray, least: int = LEAST_MONTHS, penalty: float = PENALTY) -> list[list[int]]:
+    """Where to cut each series so that squared deviations from the level of each stretch, plus a cost per cut, are least.
+
+    ``series`` has one row per series, all of one length, which are worked on
+    together. The cost of a cut is ``penalty`` x ln(n) x half the mean squared
     difference of neighbours. Stretches have at least ``least`` values. Equal
     sums go to fewer cuts, then to earlier ones.
     """
-    size = len(values)
+    count, size = series.shape
     if size < 2 * least:
-        return []
-    centred = values - values.mean()
-    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (centred, centred**2))
-    cost = penalty * np.log(size) * (np.diff(values) ** 2).mean() / 2
-    slack = 1e-10 * squares[-1]
-    best, cuts, then = np.full(size + 1, np.inf), np.zeros(size + 1, int), np.zeros(size + 1, int)
+        return [[] for _ in range(count)]
+    centred = series - series.mean(axis=1, keepdims=True)
+    sums, squares = (np.pad(np.cumsum(v, axis=1), ((0, 0), (1, 0))) for v in (centred, centred**2))
+    cost = penalty * np.log(size) * (np.diff(series, axis=1) ** 2).mean(axis=1, keepdims=True) / 2
+    slack = 1e-10 * squares[:, -1:]
+    rows = np.arange(count)
+    best, cuts, then = np.full((count, size + 1), np.inf), np.zeros((count, size + 1), int), np.zeros((count, size + 1), int)
     for start in range(size - least, -1, -1):
         ends = np.append(np.arange(start + least, size - least + 1), size)
-        spread = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
-        total = spread + np.where(ends < size, cost + best[ends], 0.0)
-        near = np.flatnonzero(total <= total.min() + slack)
-        fewest = np.where(ends[near] < size, cuts[ends[near]] + 1, 0)
-        pick = near[fewest == fewest.min()][0]
-        best[start], cuts[start], then[start] = total[pick], fewest.min(), ends[pick]
-    found, at = [], int(then[0])
-    while at < size:
+        spread = squares[:, ends] - squares[:, [start]] - (sums[:, ends] - sums[:, [start]]) ** 2 / (ends - start)
+        total = spread + np.where(ends < size, cost + best[:, ends], 0.0)
+        near = total <= total.min(axis=1, keepdims=True) + slack
+        needed = np.where(near, np.where(ends < size, cuts[:, ends] + 1, 0), size)
+        pick = needed.argmin(axis=1)
+        best[:, start], cuts[:, start], then[:, start] = total[rows, pick], needed[rows, pick], ends[pick]
+    return [_followed(row) for row in then.tolist()]
+
+
+def _followed(then: list[int]) -> list[int]:
+    """The cuts of one series, each leading to the next, up to its end."""
+    found, at = [], then[0]
+    while at < len(then) - 1:
         found.append(at)
-        at = int(then[at])
+        at = then[at]
     return found
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _cuts(series: pd.Series) -> pd.Series:
-    return series.map(lambda months: best_cuts(np.asarray(months, float)))
+    found = [
+        pd.Series(best_cuts_of_each(np.stack(alike.to_list()).astype(float)), index=alike.index)
+        for _, alike in series.groupby(series.map(len))
+    ]
+    return pd.concat(found).reindex(series.index) if found else pd.Series([], dtype=object)
 
 
 def _mean(series: Column, start: Column, end: Column) -> Column:

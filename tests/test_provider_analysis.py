@@ -145,6 +145,12 @@ def test_cuts_match_trying_all():
     assert payment_shifts.best_cuts(np.full(40, 7.1)) == []
 
 
+def test_series_of_one_length_are_cut_together():
+    rng = np.random.default_rng(2)
+    series = np.repeat(rng.integers(0, 50, (40, 4)), 6, axis=1) + rng.integers(0, 9, (40, 24)).astype(float)
+    assert payment_shifts.best_cuts_of_each(series) == [brute_cuts(values) for values in series]
+
+
 def test_planted_payment_shift_is_found(spark):
     """Made-up payments: one provider moves to a new level, one has a single odd month, one is steady."""
     months = [f"{2019 + i // 12}-{i % 12 + 1:02d}" for i in range(30)]
