@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paidlens.functions.money import dollars, money_mean, money_units
 from paidlens.functions.periods import claim_month, claim_year
-from paidlens.streaming.tables import append_to_log, read_appended, read_log
+from paidlens.streaming.tables import append_to_log, read_appended, read_log, state_on_disk
 
 MONTH_PERIOD = ["year", "month"]
 DAY_PERIOD = ["day_start"]
@@ -68,12 +68,14 @@ def start_period_report(periods: DataFrame, period: Sequence[str], out_dir: str,
         )
         append_to_log(log, f"{out_dir}/log", batch_id, _log_schema(period), lambda log: _summed(log, period))
         report = read_period_log(updated.sparkSession, period, f"{out_dir}/log")
-        report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/results")
+        # One small file; not coalesced, since one task would then do the summing of all partitions.
+        report.repartition(1).write.mode("overwrite").parquet(f"{out_dir}/results")
 
     writer = groups.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(periods.sparkSession):
+        return writer.start()
 
 
 def _period_fields(period: Sequence[str]) -> list[T.StructField]:

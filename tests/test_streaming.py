@@ -112,6 +112,13 @@ def test_dedup_keeps_its_state_on_disk(spark, arrivals):
     assert spark.conf.get(STATE_STORE) == setting
 
 
+def test_period_report_keeps_its_state_on_disk(spark, arrivals):
+    inbox, release, tmp = arrivals
+    release(0, 1)
+    start_period_report(daily_periods(spending_stream(spark, inbox)), DAY_PERIOD, str(tmp / "report"), str(tmp / "ck")).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp / "ck" / "offsets" / "0").read_text()
+
+
 def _run_report_in_waves(spark, periods_of, period, inbox, release, tmp):
     base, ck = str(tmp / "report"), str(tmp / "ck")
     _run_in_waves(lambda: start_period_report(periods_of(spending_stream(spark, inbox, max_files_per_trigger=1)),
