@@ -230,3 +230,10 @@ def test_sample_partitions_grow_with_rows_and_slots(spark, small_dir):
     per_task = 2**16 / 4 / len(cut.names)
     assert cut.sample.rdd.getNumPartitions() >= cut.sample.count() / per_task > 8
     assert sorted(map(repr, cut.sample.collect())) == sorted(map(repr, whole.sample.collect()))
+
+
+def test_sample_partitions_leave_room_for_boosting(spark, small_dir):
+    """Boosted trees read the bins of a partition three times in one task."""
+    cut = modeling.prepare_modeling_data(read_spending(spark, small_dir), task_bytes=2**17)
+    bins = cut.sample.count() * len(cut.names) * 4
+    assert cut.sample.rdd.getNumPartitions() >= 3 * bins / 2**17 > 8
