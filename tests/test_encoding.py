@@ -106,3 +106,12 @@ def test_models_of_replaced_files_are_dropped(spark, small_dir, tmp_path):
         model = jobs.feature_model(spark, str(tmp_path))
         assert len(set(jobs._FEATURES) - held) == 1
         assert jobs.feature_model(spark, str(tmp_path)) is model
+
+
+def test_vectors_are_built_in_even_shares(spark):
+    from paidlens.operators.encoding import spread_for_vectors
+
+    one_file = spark.range(1000).coalesce(1)
+    spread = spread_for_vectors(one_file, slots=100, task_bytes=100_000)
+    shares = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and sum(shares) == 1000 and max(shares) <= 130
