@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from paidlens.plans.dashboards import DASHBOARDS, export_dashboards
@@ -45,3 +46,22 @@ def test_screening_goes_on_with_the_saved_model(spark, small_dir, tmp_path):
     error, spread = scored.agg(F.sqrt(F.avg(F.col("residual") ** 2)), F.stddev_samp(screening.LABEL)).first()
     assert error < spread
     assert scored.where((F.abs("z") > 3) != (F.col("is_outlier") == 1)).isEmpty()
+
+
+def test_screening_model_stays_narrow_with_many_codes(spark, tmp_path):
+    code, month = F.format_string("C%03d", F.col("id") % 200), F.format_string("2023-%02d", F.col("id") % 12 + 1)
+    paid = F.when(F.col("id") % 200 == 77, 50_000.0).otherwise(10.0)
+    rows = spark.range(4000).select(
+        F.lit("1").alias("billing_provider_npi_num"), code.alias("hcpcs_code"), month.alias("claim_from_month"),
+        F.lit("2023-12-31").cast("timestamp").alias("loaded_at"), F.lit(3).cast("long").alias("total_unique_beneficiaries"),
+        F.lit(5).cast("long").alias("total_claims"), paid.alias("total_paid"),
+    )
+    model_dir = f"{tmp_path}/model"
+    screening.save_payment_model(rows, model_dir)
+    trees = GBTRegressionModel.load(f"{model_dir}/trees")
+    assert trees.numFeatures == len(screening.INPUTS) + 7  # 201 values in groups of 31
+    codes = screening.StringIndexerModel.load(f"{model_dir}/codes")
+    asked = screening.usable_rows(rows.unionByName(rows.limit(1).withColumn("hcpcs_code", F.lit(None).cast("string"))))
+    scored = trees.transform(screening.with_features(asked, codes, trees.getMaxBins()))
+    dear = {r["hcpcs_code"] for r in scored.where("prediction > 9").select("hcpcs_code").distinct().collect()}
+    assert dear == {"C077"}  # one code among many is told apart
