@@ -51,7 +51,7 @@ def test_screening_goes_on_with_the_saved_model(spark, small_dir, tmp_path):
 def test_screening_model_stays_narrow_with_many_codes(spark, tmp_path):
     code, month = F.format_string("C%03d", F.col("id") % 200), F.format_string("2023-%02d", F.col("id") % 12 + 1)
     paid = F.when(F.col("id") % 200 == 77, 50_000.0).otherwise(10.0)
-    rows = spark.range(4000).select(
+    rows = spark.range(40_000).select(  # enough that each tree sees every code
         F.lit("1").alias("billing_provider_npi_num"), code.alias("hcpcs_code"), month.alias("claim_from_month"),
         F.lit("2023-12-31").cast("timestamp").alias("loaded_at"), F.lit(3).cast("long").alias("total_unique_beneficiaries"),
         F.lit(5).cast("long").alias("total_claims"), paid.alias("total_paid"),
